@@ -87,7 +87,7 @@ def pair_quadrants(pairs: DataFrame, p: float = 0.75) -> DataFrame:
 
 def _round_significant(x: Column, digits: int = 9) -> Column:
     """``x`` rounded to ``digits`` significant digits (via scientific text)."""
-    return F.format_string(f"%.{digits - 1}e", x).cast("double")
+    return F.when(x.isNotNull(), F.format_string(f"%.{digits - 1}e", x).cast("double"))
 
 
 def representative_pairs(quadrants: DataFrame) -> DataFrame:
