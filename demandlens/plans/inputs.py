@@ -12,6 +12,9 @@ queries start from it, so they can be checked on an independent engine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.operators.prepare import build_retail, parse_sales
@@ -23,9 +26,28 @@ def raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict
     return load_raw_tables(spark, data_dir, fmt)
 
 
+_PREBUILT: dict[str, DataFrame] = {}
+
+
+@contextmanager
+def prebuilt_merged(data_dir: str, merged: DataFrame) -> Iterator[None]:
+    """Serve ``merged`` (e.g. a written export) as the merged rows of
+    ``data_dir`` while the block runs, so that a multi-analysis run reads the
+    merged table once instead of re-joining the raw exports per analysis."""
+    _PREBUILT[data_dir] = merged
+    try:
+        yield
+    finally:
+        _PREBUILT.pop(data_dir, None)
+
+
 def merged_rows(spark: SparkSession, data_dir: str, with_stores: bool = True,
                 keep_sales_flag: bool = False, fmt: str = "parquet") -> DataFrame:
     """The merged weekly rows built from the exports in ``data_dir``."""
+    prebuilt = _PREBUILT.get(data_dir)
+    if prebuilt is not None and not keep_sales_flag:
+        cols = [c for c in prebuilt.columns if with_stores or c not in ("Type", "Size")]
+        return prebuilt.select(*cols)
     t = raw_tables(spark, data_dir, fmt)
     return build_retail(t["dept_sales"], t["store_features"], t["stores"],
                         with_stores=with_stores, keep_sales_flag=keep_sales_flag)

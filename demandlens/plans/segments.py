@@ -76,14 +76,20 @@ def dept_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return dept_table(merged_rows(spark, data_dir, with_stores=False))
 
 
-DEPT_ORDER = [F.col("mean_sales").desc_nulls_last(), F.col("Dept").asc()]
-DEPT_REVERSE = [F.col("mean_sales").asc_nulls_first(), F.col("Dept").desc()]
+def dept_order() -> list:
+    """Departments by mean sales descending, NULL means last, then Dept."""
+    return [F.col("mean_sales").desc_nulls_last(), F.col("Dept").asc()]
+
+
+def dept_reverse() -> list:
+    """The exact reverse of :func:`dept_order`."""
+    return [F.col("mean_sales").asc_nulls_first(), F.col("Dept").desc()]
 
 
 def dept_ranking(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The ``k`` departments with the highest and lowest mean sales."""
     depts = dept_table(merged_rows(spark, data_dir, with_stores=False))
-    out = two_sided(depts, DEPT_ORDER, DEPT_REVERSE, k, "top", "bottom")
+    out = two_sided(depts, dept_order(), dept_reverse(), k, "top", "bottom")
     return out.select("side", "rank", "Dept", F.col("dept_weeks").cast("long"), "mean_sales",
                       "median_sales", "std_sales", "total_sales", "cv_sales")
 
@@ -96,9 +102,9 @@ def chosen_departments(merged: DataFrame, top: int = 3, bottom: int = 1) -> Data
     most ``top + bottom`` rows.
     """
     means = merged.where(F.col("Dept").isNotNull()).groupBy("Dept").agg(F.avg(X).alias("mean_sales"))
-    first = ranked_top(means, DEPT_ORDER, top).select(
+    first = ranked_top(means, dept_order(), top).select(
         "Dept", F.concat(F.lit("top_"), F.col("rank")).alias("label"))
-    last = ranked_top(means, DEPT_REVERSE, bottom).select(
+    last = ranked_top(means, dept_reverse(), bottom).select(
         "Dept", F.concat(F.lit("bottom_"), F.col("rank")).alias("label"))
     return first.unionByName(last)
 
