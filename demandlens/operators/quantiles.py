@@ -152,7 +152,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     for i, name in enumerate(names):
         v0, v1 = F.col(f"_q_v0_{i}"), F.col(f"_q_v1_{i}")
         pos, r0, r1 = F.col(f"_q_pos_{i}"), F.col(f"_q_r0_{i}"), F.col(f"_q_r1_{i}")
-        outs.append(F.when(r0 == r1, v0).otherwise((r1 - pos) * v0 + (pos - r0) * v1).alias(name))
+        # v0 + (v1 - v0) * t is exact when both values are equal, so repeated
+        # values give repeated quantiles (bin edges then merge as they should).
+        outs.append(F.when(r0 == r1, v0).otherwise(v0 + (v1 - v0) * (pos - r0)).alias(name))
     return picked.select(*by, *outs)
 
 
