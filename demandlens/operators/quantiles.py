@@ -158,21 +158,43 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     return picked.select(*by, *outs)
 
 
-def approx_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
-                     by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles from a mergeable sketch (``percentile_approx``).
+SMALL_GROUP = 1000
+
 
-    The rank error is at most ``n / accuracy``; with the default the result
-    lies within 0.0001 of the requested probability. The sketch is built by
-    partial aggregation, so memory per group is bounded by ``accuracy``.
+def approx_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
+                     by: Sequence[str] = (), accuracy: int = 10000,
+                     small_group: int = SMALL_GROUP) -> DataFrame:
+    """Approximate quantiles: a mergeable sketch for large groups, exact
+    interpolation for small ones.
+
+    ``percentile_approx`` returns one of the input values, with a rank error
+    of at most ``n / accuracy``; that is within one percentile of the exact
+    interpolated quantile once a group has more than a hundred values. Groups
+    of at most ``small_group`` values get the exact interpolated answer from
+    ``percentile`` instead, whose buffer is then bounded by ``small_group``
+    values. The sketch is built by partial aggregation, so memory per group
+    stays bounded by ``accuracy`` however hot the group is.
     """
     by = list(by)
     names = list(probs)
-    arr = F.percentile_approx(F.col(value).cast("double"),
-                              [float(probs[n]) for n in names], accuracy)
-    out = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-           .groupBy(*by).agg(arr.alias("_q_arr")))
-    return out.select(*by, *[F.col("_q_arr")[i].alias(n) for i, n in enumerate(names)])
+    x = F.col(value).cast("double")
+    rows = df.select(*[F.col(b) for b in by], x.alias(_V)).where(
+        F.col(_V).isNotNull() & ~F.isnan(F.col(_V)))
+    sketch = rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_q_n"),
+        F.percentile_approx(_V, [float(probs[n]) for n in names], accuracy).alias("_q_arr"))
+    small = sketch.where(F.col("_q_n") <= small_group).select(*by)
+    if by:
+        small_rows = rows.join(small, on=[rows[b].eqNullSafe(small[b]) for b in by], how="left_semi")
+    else:
+        # One global group: ``small`` has at most one row.
+        small_rows = rows.join(F.broadcast(small.select(F.lit(1).alias("_q_one"))),
+                               on=F.lit(True), how="left_semi")
+    exact = small_rows.groupBy(*by).agg(
+        F.percentile(_V, [float(probs[n]) for n in names]).alias("_q_exact"))
+    out = join_by_keys(sketch, exact, by, how="left")
+    pick = F.coalesce(F.col("_q_exact"), F.col("_q_arr"))
+    return out.select(*by, *[pick[i].alias(n) for i, n in enumerate(names)])
 
 
 def attach_row(df: DataFrame, one_row: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

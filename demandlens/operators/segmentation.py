@@ -16,7 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.expressions import bucket_cv, safe_ratio, threshold_label
-from demandlens.operators.quantiles import attach_row, exact_quantiles, join_by_keys
+from demandlens.operators.quantiles import (
+    approx_quantiles,
+    attach_row,
+    exact_quantiles,
+    join_by_keys,
+)
 from demandlens.operators.stats import group_stats
 from demandlens.session import checkpoint_dir
 
@@ -140,8 +145,7 @@ def stability_tiers(pairs: DataFrame, min_weeks: int = 12, cuts: tuple[float, fl
         raise ValueError(f"unknown cv mode {cv!r}")
     probs = {"cut_low": cuts[0], "cut_high": cuts[1]}
     if approx:
-        q = eligible.agg(F.percentile_approx("cv_sales", [cuts[0], cuts[1]], accuracy).alias("_c"))
-        q = q.select(F.col("_c")[0].alias("cut_low"), F.col("_c")[1].alias("cut_high"))
+        q = approx_quantiles(eligible, "cv_sales", probs, accuracy=accuracy)
     else:
         q = exact_quantiles(eligible, "cv_sales", probs)
     out = attach_row(eligible, q, ["cut_low", "cut_high"])
