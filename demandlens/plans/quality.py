@@ -147,6 +147,17 @@ def extreme_weeks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return out.select("side", "rank", "Store", "Dept", "Date", "Weekly_Sales", "IsHoliday")
 
 
+def rejected_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows whose Date text does not parse, with the raw text, so that
+    the export's quarantine can be inspected and fixed at the source."""
+    from demandlens.operators.prepare import rejected_sales
+    from demandlens.plans.inputs import raw_tables
+
+    rows = rejected_sales(raw_tables(spark, data_dir)["dept_sales"])
+    return rows.select("Store", "Dept", F.col("Date_raw"), "Weekly_Sales",
+                       F.col(SALES_FLAG).alias("IsHoliday"))
+
+
 def quality_checks(merged: DataFrame, rejected_dates: DataFrame) -> DataFrame:
     """All named quality counts of a merged table as ``check, n`` rows.
 
@@ -311,6 +322,10 @@ SELECT * FROM (
   FROM merged WHERE Weekly_Sales IS NOT NULL
   QUALIFY row_number() OVER (ORDER BY Weekly_Sales ASC, Store, Dept, Date) <= 10)""")
 
+REJECTED_SALES_DATES_SQL = with_merged("""
+SELECT Store, Dept, Date_raw, Weekly_Sales, IsHoliday_sales AS IsHoliday
+FROM parsed_sales WHERE Date IS NULL""")
+
 RETAIL_QUALITY_REPORT_SQL = with_merged("""
 SELECT check_name AS check, CAST(n AS BIGINT) AS n FROM (
   SELECT 'n_rows' AS check_name, (SELECT count(*) FROM merged) AS n

@@ -32,6 +32,7 @@ RUN_TABLES: dict[str, Analysis] = {
     "sign_counts": quality.sign_counts,
     "coverage_summary": quality.coverage_summary,
     "extreme_weeks": quality.extreme_weeks,
+    "rejected_sales_dates": quality.rejected_sales_dates,
     "target_profile": demand.target_profile,
     "sign_rates_by_holiday": demand.sign_rates_by_holiday,
     "weekly_trend": demand.weekly_trend,
