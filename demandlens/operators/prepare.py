@@ -10,7 +10,7 @@ deduplicated here because the quality checks count those repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.functions.expressions import (
@@ -23,20 +23,32 @@ from demandlens.sources.schemas import EXPORT_COLUMNS, MARKDOWN_COLUMNS
 SALES_FLAG = "IsHoliday_sales"
 
 
+def project_once(df: DataFrame, cols: list[Column]) -> DataFrame:
+    """Project ``cols`` so that each expression is evaluated once per row.
+
+    Catalyst pushes a filter below a plain projection by inlining the
+    projected expression, so a filter on a parsed date would parse every date
+    twice. Producing the row through a one-element ``inline`` keeps the filter
+    above the parse: the expressions run once, inside the same code-generated
+    stage as the scan.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def parse_sales(raw_sales: DataFrame) -> DataFrame:
     """Typed sales rows with ``Date`` parsed (NULL when unparseable).
 
     Keeps the raw text as ``Date_raw`` and the sales-side holiday flag as
     ``IsHoliday_sales``; Weekly_Sales NaN becomes NULL.
     """
-    return raw_sales.select(
+    return project_once(raw_sales, [
         F.col("Store"),
         F.col("Dept"),
         parse_day_first_date("Date").alias("Date"),
         nan_to_null("Weekly_Sales").alias("Weekly_Sales"),
         F.col("IsHoliday").alias(SALES_FLAG),
         F.col("Date").alias("Date_raw"),
-    )
+    ])
 
 
 def valid_sales(raw_sales: DataFrame) -> DataFrame:
@@ -65,7 +77,7 @@ def parse_features(raw_features: DataFrame) -> DataFrame:
     ]
     cols += [coerce_decimal_text(c).alias(c) for c in MARKDOWN_COLUMNS]
     cols += [F.col("CPI"), F.col("Unemployment"), F.col("IsHoliday")]
-    return raw_features.select(*cols).where(F.col("Date").isNotNull())
+    return project_once(raw_features, cols).where(F.col("Date").isNotNull())
 
 
 def join_sales_features(sales: DataFrame, features: DataFrame) -> DataFrame:

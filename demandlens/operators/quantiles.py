@@ -15,7 +15,7 @@ distributed selection:
 2. range-partition those rows on ``(group, value)``; each partition-group
    block covers a contiguous value interval, and a small per-block table of
    counts gives every block's starting rank;
-3. for each wanted rank pick the block that holds it, rescan only those
+3. attach every wanted rank to the block that holds it, rescan only those
    blocks' values, and take running counts inside each block (bounded by the
    block size, not by the group size);
 4. interpolate.
@@ -76,7 +76,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     dist = vals.groupBy(*by, _V).agg(F.count(F.lit(1)).alias(_W))
 
     # Per-block counts and value intervals over a range partitioning, and the
-    # starting rank of every block within its group.
+    # starting rank of every block within its group. Blocks are identified by
+    # their value interval, so a later rescan does not depend on how the
+    # sampled range bounds fell.
     blocks = (dist.repartitionByRange(blocks_n, *[F.col(b) for b in by], F.col(_V))
               .withColumn("_q_pid", F.spark_partition_id())
               .groupBy("_q_pid", *by)
@@ -89,54 +91,41 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
                   F.lit(0)))
               .withColumn("_q_n", F.sum("_q_bw").over(Window.partitionBy(*by))))
 
-    # The two bracketing ranks of every (group, probability); the first block
-    # of a group (start 0) stands for the group.
+    # Every wanted rank (two per probability), kept on the block that holds it.
     prob_array = F.array(*[
         F.struct(F.lit(name).alias("name"), F.lit(float(probs[name])).alias("p"))
         for name in names])
-    targets = (blocks.where(F.col("_q_start") == 0)
-               .select(*by, "_q_n", F.explode(prob_array).alias("_q_t"))
-               .select(*by, F.col("_q_t.name").alias("_q_name"),
-                       (F.col("_q_t.p") * (F.col("_q_n") - 1)).alias("_q_pos")))
-    targets = (targets
-               .withColumn("_q_r0", F.floor("_q_pos"))
-               .withColumn("_q_r1", F.ceil("_q_pos"))
-               .withColumn("_q_e", F.explode(F.array(
-                   F.struct(F.lit(0).alias("role"), F.col("_q_r0").alias("r")),
-                   F.struct(F.lit(1).alias("role"), F.col("_q_r1").alias("r")))))
-               .select(*by, "_q_name", "_q_pos", "_q_r0", "_q_r1",
-                       F.col("_q_e.role").alias("_q_role"), F.col("_q_e.r").alias("_q_r")))
-    t_r = _with_renamed_keys(targets, by)
-    t_side = F.broadcast(t_r) if not by else t_r
-
-    # Blocks that hold a wanted rank.
-    needed = blocks.join(
-        t_side,
-        on=_and(_keys_equal(blocks, t_r, by),
-                (F.col("_q_r") >= F.col("_q_start"))
-                & (F.col("_q_r") < F.col("_q_start") + F.col("_q_bw"))),
-        how="left_semi").select(*by, "_q_lo", "_q_hi", "_q_start")
-
-    # Rescan only those blocks; running counts stay inside one block.
-    n_r = _with_renamed_keys(needed, by)
-    n_side = F.broadcast(n_r) if not by else n_r
+    wanted = (blocks.select(*by, "_q_lo", "_q_hi", "_q_start", "_q_bw", "_q_n",
+                            F.explode(prob_array).alias("_q_t"))
+              .withColumn("_q_name", F.col("_q_t.name"))
+              .withColumn("_q_pos", F.col("_q_t.p") * (F.col("_q_n") - 1))
+              .withColumn("_q_r0", F.floor("_q_pos"))
+              .withColumn("_q_r1", F.ceil("_q_pos"))
+              .withColumn("_q_e", F.explode(F.array(
+                  F.struct(F.lit(0).alias("role"), F.col("_q_r0").alias("r")),
+                  F.struct(F.lit(1).alias("role"), F.col("_q_r1").alias("r")))))
+              .withColumn("_q_role", F.col("_q_e.role"))
+              .withColumn("_q_r", F.col("_q_e.r"))
+              .where((F.col("_q_r") >= F.col("_q_start"))
+                     & (F.col("_q_r") < F.col("_q_start") + F.col("_q_bw")))
+              .select(*by, "_q_lo", "_q_hi", "_q_start", "_q_name", "_q_pos", "_q_r0", "_q_r1",
+                      "_q_role", "_q_r"))
+
+    # Rescan only the blocks holding a wanted rank; the running count runs per
+    # wanted rank over one block, never over a whole group.
+    w_r = _with_renamed_keys(wanted, by)
+    w_side = F.broadcast(w_r) if not by else w_r
     in_block = dist.join(
-        n_side,
-        on=_and(_keys_equal(dist, n_r, by),
+        w_side,
+        on=_and(_keys_equal(dist, w_r, by),
                 (F.col(_V) >= F.col("_q_lo")) & (F.col(_V) <= F.col("_q_hi"))),
         how="inner").drop(*[_rk(b) for b in by])
-    running = Window.partitionBy(*by, "_q_lo").orderBy(_V).rowsBetween(
+    running = Window.partitionBy(*by, "_q_name", "_q_role").orderBy(_V).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    in_block = (in_block.withColumn("_q_end", F.col("_q_start") + F.sum(_W).over(running))
-                .withColumn("_q_beg", F.col("_q_end") - F.col(_W))
-                .select(*by, _V, "_q_beg", "_q_end"))
-
-    # Value at each wanted rank, then interpolate per probability.
-    hits = in_block.join(
-        t_side,
-        on=_and(_keys_equal(in_block, t_r, by),
-                (F.col("_q_r") >= F.col("_q_beg")) & (F.col("_q_r") < F.col("_q_end"))),
-        how="inner").drop(*[_rk(b) for b in by])
+    end_rank = F.col("_q_start") + F.sum(_W).over(running)
+    hits = (in_block.withColumn("_q_end", end_rank)
+            .where((F.col("_q_r") < F.col("_q_end")) & (F.col("_q_r") >= F.col("_q_end") - F.col(_W))))
+
     aggs = []
     for i, name in enumerate(names):
         mine = F.col("_q_name") == name
