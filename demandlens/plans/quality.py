@@ -223,8 +223,7 @@ def retail_quality_report(spark: SparkSession, data_dir: str,
     rejected = parsed_sales(spark, data_dir).where(F.col("Date").isNull())
     report = quality_checks(merged, rejected)
     path = join_path(output_dir or output_root(spark), "quality_report")
-    write_parquet(report.coalesce(1), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_parquet(report.coalesce(1), path))
 
 
 _EXPORT_TYPES = [

@@ -3,8 +3,9 @@
 The merged export is written first and read back; every later analysis reads
 that written table (see :func:`demandlens.plans.inputs.prebuilt_merged`), so
 the raw exports are parsed and joined once per run. Each table lands in its
-own folder under one output folder, and the function returns a manifest of
-the written tables.
+own folder under one output folder (as a new version, see
+:mod:`demandlens.sources.writers`), and the function returns a manifest of the
+written tables.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from demandlens.plans import charts, demand, quality, segments
 from demandlens.plans.export import export_retail
 from demandlens.plans.inputs import prebuilt_merged
 from demandlens.session import join_path, output_root
-from demandlens.sources.writers import write_parquet
+from demandlens.sources.writers import read_latest, write_parquet
 
 Analysis = Callable[[SparkSession, str], DataFrame]
 
@@ -80,15 +81,14 @@ def run_eda(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     written.append(("quality_report", join_path(out, "quality_report")))
     with prebuilt_merged(data_dir, export):
         for name, analysis in RUN_TABLES.items():
-            path = join_path(out, name)
-            write_parquet(analysis(spark, data_dir), path)
-            written.append((name, path))
+            written.append((name, join_path(out, name)))
+            write_parquet(analysis(spark, data_dir), join_path(out, name))
         segments.volatility_risk_report(spark, data_dir, output_dir=out)
         written += [(n, join_path(out, n))
                     for n in ("pair_tiers", "high_impact_watch_list", "tier_summary")]
         segments.store_dept_scorecard(spark, data_dir, output_dir=out)
         written.append(("store_dept_scorecard", join_path(out, "store_dept_scorecard")))
-    rows = [(name, spark.read.parquet(path).count(), path) for name, path in written]
+    rows = [(name, read_latest(spark, path).count(), path) for name, path in written]
     return spark.createDataFrame(rows, "table string, n_rows bigint, path string")
 
 

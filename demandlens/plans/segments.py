@@ -263,8 +263,7 @@ def store_dept_scorecard(spark: SparkSession, data_dir: str,
     """Write and return the combined per-pair segmentation table."""
     card = scorecard(_pairs_once(spark, data_dir))
     path = join_path(output_dir or output_root(spark), "store_dept_scorecard")
-    write_parquet(card, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_parquet(card, path))
 
 
 def volatility_risk_report(spark: SparkSession, data_dir: str,
@@ -277,12 +276,10 @@ def volatility_risk_report(spark: SparkSession, data_dir: str,
     """
     out_dir = output_dir or output_root(spark)
     tiers_path = join_path(out_dir, "pair_tiers")
-    write_parquet(_tiers(spark, data_dir).select(*TIER_COLUMNS), tiers_path)
-    tiers = spark.read.parquet(tiers_path)
+    tiers = spark.read.parquet(write_parquet(_tiers(spark, data_dir).select(*TIER_COLUMNS), tiers_path))
     write_parquet(high_impact_table(tiers), join_path(out_dir, "high_impact_watch_list"))
     summary_path = join_path(out_dir, "tier_summary")
-    write_parquet(tier_summary_table(tiers).coalesce(1), summary_path)
-    return spark.read.parquet(summary_path)
+    return spark.read.parquet(write_parquet(tier_summary_table(tiers).coalesce(1), summary_path))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -6,7 +6,7 @@ from demandlens.sources.schemas import (
     MARKDOWN_COLUMNS,
     RAW_SCHEMAS,
 )
-from demandlens.sources.writers import write_parquet
+from demandlens.sources.writers import read_latest, write_parquet
 
 __all__ = [
     "EXPORT_COLUMNS",
@@ -14,5 +14,6 @@ __all__ = [
     "RAW_SCHEMAS",
     "load_raw_tables",
     "read_table",
+    "read_latest",
     "write_parquet",
 ]

@@ -1,11 +1,11 @@
 """Structured Streaming jobs over a folder that receives sales export files.
 
 Both jobs keep their progress in a checkpoint folder and write each
-micro-batch into its own ``batch=<id>`` folder, replacing it if it exists. A
-micro-batch that is replayed after a stop (same id, same input files, as
-recorded in the checkpoint's offset log) therefore overwrites its earlier
-partial output instead of adding rows twice: every input row lands exactly
-once.
+micro-batch into a new ``batch=<id>/attempt=<id>`` folder; nothing is ever
+deleted. A micro-batch that is replayed after a stop has the same id and the
+same input files (as recorded in the checkpoint's offset log), so every
+attempt of a batch holds the same rows, and readers keep only the newest
+attempt of each batch: every input row lands exactly once.
 
 * :func:`run_sales_ingest` appends parsed sales rows to a table and puts rows
   with an unparseable Date into a quarantine table with their raw text.
@@ -23,6 +23,7 @@ from demandlens.operators.prepare import SALES_FLAG, parse_sales
 from demandlens.session import fresh_dir, join_path
 from demandlens.sources.readers import bind_schema
 from demandlens.sources.schemas import DEPT_SALES_SCHEMA
+from demandlens.sources.writers import new_version_id
 
 SALES_COLUMNS = ["Store", "Dept", "Date", "Weekly_Sales", "IsHoliday"]
 
@@ -45,7 +46,13 @@ def sales_file_stream(spark: SparkSession, source: str, fmt: str = "parquet",
 
 
 def _batch_path(base: str, batch_id: int) -> str:
-    return join_path(base, f"batch={batch_id}")
+    return join_path(base, f"batch={batch_id}", f"attempt={new_version_id()}")
+
+
+def _newest_attempts(rows: DataFrame) -> DataFrame:
+    """Rows of the newest attempt of every batch (partition columns dropped)."""
+    chosen = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(chosen, on=["batch", "attempt"], how="left_semi")
 
 
 def run_sales_ingest(spark: SparkSession, source: str, table_dir: str, quarantine_dir: str,
@@ -60,8 +67,8 @@ def run_sales_ingest(spark: SparkSession, source: str, table_dir: str, quarantin
             "Store", "Dept", "Date", "Weekly_Sales", F.col(SALES_FLAG).alias("IsHoliday"))
         rejected = batch.where(F.col("Date").isNull()).select(
             "Store", "Dept", "Date_raw", "Weekly_Sales", F.col(SALES_FLAG).alias("IsHoliday"))
-        valid.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
-        rejected.write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
+        valid.write.mode("errorifexists").parquet(_batch_path(table_dir, batch_id))
+        rejected.write.mode("errorifexists").parquet(_batch_path(quarantine_dir, batch_id))
         batch.unpersist()
 
     writer = (parsed.writeStream.foreachBatch(write_batch)
@@ -73,7 +80,7 @@ def run_sales_ingest(spark: SparkSession, source: str, table_dir: str, quarantin
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested sales table: every batch folder, without the batch id."""
-    return spark.read.parquet(table_dir).select(*SALES_COLUMNS)
+    return _newest_attempts(spark.read.parquet(table_dir)).select(*SALES_COLUMNS)
 
 
 def run_weekly_totals(spark: SparkSession, source: str, totals_dir: str, checkpoint: str,
@@ -87,7 +94,7 @@ def run_weekly_totals(spark: SparkSession, source: str, totals_dir: str, checkpo
                    F.count(F.lit(1)).alias("n_rows")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(totals_dir, batch_id))
+        batch.write.mode("errorifexists").parquet(_batch_path(totals_dir, batch_id))
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -98,7 +105,7 @@ def run_weekly_totals(spark: SparkSession, source: str, totals_dir: str, checkpo
 
 def read_weekly_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """Current totals: for each Date, the row of the latest batch that updated it."""
-    rows = spark.read.parquet(totals_dir)
+    rows = _newest_attempts(spark.read.parquet(totals_dir))
     latest = rows.groupBy("Date").agg(
         F.max_by(F.struct("total_sales", "n_rows"), F.col("batch")).alias("_t"))
     return latest.select("Date", "_t.total_sales", F.col("_t.n_rows").cast("long").alias("n_rows"))

@@ -14,7 +14,7 @@ from conftest import assert_rows_match, duck_for, data_dir
 from demandlens.plans.export import export_retail
 from demandlens.sources.readers import read_table
 from demandlens.sources.schemas import DEPT_SALES_SCHEMA, EXPORT_COLUMNS, STORE_FEATURES_SCHEMA
-from demandlens.sources.writers import write_parquet
+from demandlens.sources.writers import read_latest, write_parquet
 from demandlens.streaming import ingest
 
 
@@ -36,11 +36,13 @@ def test_csv_binds_by_header_name_and_nulls_tokens(spark):
     assert rows[0].MarkDown1 is None and rows[0].MarkDown4 == "2.5"
 
 
-def test_parquet_writer_replaces_earlier_output(spark):
+def test_parquet_writer_adds_versions_and_reads_the_newest(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="demandlens-pq-"), "t")
-    write_parquet(spark.range(10), path)
-    write_parquet(spark.range(3), path, sort_within=["id"])
-    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
+    first = write_parquet(spark.range(10), path)
+    second = write_parquet(spark.range(3), path, sort_within=["id"])
+    assert sorted(r.id for r in read_latest(spark, path).collect()) == [0, 1, 2]
+    # The earlier version is superseded, not deleted.
+    assert spark.read.parquet(first).count() == 10 and first != second
 
 
 def test_export_writes_sixteen_columns_and_quarantine(spark):
@@ -49,7 +51,7 @@ def test_export_writes_sixteen_columns_and_quarantine(spark):
     written = export_retail(spark, folder, output_dir=out)
     assert written.columns == EXPORT_COLUMNS
     n_rows = written.count()
-    rejected = spark.read.parquet(os.path.join(out, "retail_rejected_dates"))
+    rejected = read_latest(spark, os.path.join(out, "retail_rejected_dates"))
     assert "Date_raw" in rejected.columns
     want = duck_for(folder).execute(
         "SELECT count(*) FROM dept_sales WHERE NOT coalesce(regexp_matches(Date, "
@@ -103,7 +105,8 @@ def test_ingest_stream_survives_restart_and_replay(spark):
     want = duck_for(folder).execute(ingest.SALES_INGEST_SQL).fetchall()
     assert_rows_match(got, want)
     total = sum(s.num_rows for s in slices)
-    assert len(got) + spark.read.parquet(quarantine).count() == total
+    kept = ingest._newest_attempts(spark.read.parquet(quarantine))
+    assert len(got) + kept.count() == total
 
 
 def test_weekly_totals_stream_survives_restart_and_replay(spark):
@@ -142,6 +145,7 @@ def test_stream_reads_csv_exports(spark):
     rows = sorted(map(tuple, ingest.read_ingested(spark, table).collect()))
     assert [(r[0], r[1], str(r[2]), r[3], r[4]) for r in rows] == [
         (1, 1, "2010-02-05", 24924.5, False), (2, 1, "2010-02-05", None, True)]
-    assert spark.read.parquet(quarantine).select(F.col("Date_raw")).first()[0] == "31/02/2010"
+    assert ingest._newest_attempts(spark.read.parquet(quarantine)).select(
+        F.col("Date_raw")).first()[0] == "31/02/2010"
     assert [f.name for f in DEPT_SALES_SCHEMA.fields] == ["Store", "Dept", "Date", "Weekly_Sales",
                                                            "IsHoliday"]
