@@ -23,16 +23,19 @@ from demandlens.sources.schemas import EXPORT_COLUMNS, MARKDOWN_COLUMNS
 SALES_FLAG = "IsHoliday_sales"
 
 
-def project_once(df: DataFrame, cols: list[Column]) -> DataFrame:
-    """Project ``cols`` so that each expression is evaluated once per row.
+def with_parsed_once(df: DataFrame, parsed: dict[str, Column], keep: list[Column]) -> DataFrame:
+    """Select ``keep`` plus the ``parsed`` expressions, each evaluated once.
 
     Catalyst pushes a filter below a plain projection by inlining the
     projected expression, so a filter on a parsed date would parse every date
-    twice. Producing the row through a one-element ``inline`` keeps the filter
-    above the parse: the expressions run once, inside the same code-generated
-    stage as the scan.
+    twice. The parsed columns are therefore produced by a one-element
+    ``inline`` generator: a filter on them stays above the parse, which runs
+    once per row in the same code-generated stage as the scan. The ``keep``
+    columns pass through the generator untouched, so columns that a query
+    never uses are still pruned at the Parquet scan.
     """
-    return df.select(F.inline(F.array(F.struct(*cols))))
+    fields = [expr.alias(name) for name, expr in parsed.items()]
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
 def parse_sales(raw_sales: DataFrame) -> DataFrame:
@@ -41,14 +44,11 @@ def parse_sales(raw_sales: DataFrame) -> DataFrame:
     Keeps the raw text as ``Date_raw`` and the sales-side holiday flag as
     ``IsHoliday_sales``; Weekly_Sales NaN becomes NULL.
     """
-    return project_once(raw_sales, [
-        F.col("Store"),
-        F.col("Dept"),
-        parse_day_first_date("Date").alias("Date"),
-        nan_to_null("Weekly_Sales").alias("Weekly_Sales"),
-        F.col("IsHoliday").alias(SALES_FLAG),
-        F.col("Date").alias("Date_raw"),
-    ])
+    out = with_parsed_once(
+        raw_sales, {"Date": parse_day_first_date("Date")},
+        [F.col("Store"), F.col("Dept"), nan_to_null("Weekly_Sales").alias("Weekly_Sales"),
+         F.col("IsHoliday").alias(SALES_FLAG), F.col("Date").alias("Date_raw")])
+    return out.select("Store", "Dept", "Date", "Weekly_Sales", SALES_FLAG, "Date_raw")
 
 
 def valid_sales(raw_sales: DataFrame) -> DataFrame:
@@ -69,15 +69,13 @@ def parse_features(raw_features: DataFrame) -> DataFrame:
     Rows with an unparseable Date are dropped: a NULL key matches nothing in
     the join anyway, and dropping them early keeps them out of the shuffle.
     """
-    cols = [
-        F.col("Store"),
-        parse_day_first_date("Date").alias("Date"),
-        F.col("Temperature"),
-        F.col("Fuel_Price"),
-    ]
-    cols += [coerce_decimal_text(c).alias(c) for c in MARKDOWN_COLUMNS]
-    cols += [F.col("CPI"), F.col("Unemployment"), F.col("IsHoliday")]
-    return project_once(raw_features, cols).where(F.col("Date").isNotNull())
+    keep = [F.col("Store"), F.col("Temperature"), F.col("Fuel_Price")]
+    keep += [coerce_decimal_text(c).alias(c) for c in MARKDOWN_COLUMNS]
+    keep += [F.col("CPI"), F.col("Unemployment"), F.col("IsHoliday")]
+    out = with_parsed_once(raw_features, {"Date": parse_day_first_date("Date")}, keep)
+    cols = ["Store", "Date", "Temperature", "Fuel_Price", *MARKDOWN_COLUMNS,
+            "CPI", "Unemployment", "IsHoliday"]
+    return out.select(*cols).where(F.col("Date").isNotNull())
 
 
 def join_sales_features(sales: DataFrame, features: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Grouped descriptive statistics, moments and baseline comparisons.
 
-Conventions (the ones a pandas-based analysis reports):
+Conventions (those of the usual data-frame statistics):
 
 * ``count`` is the number of non-null values; the mean, standard deviation
   and quantiles are over those values;

@@ -211,7 +211,7 @@ def size_bin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       "mean_sales", "median_sales", "std_sales")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ----------------------------------------------------- the same results in SQL
 
 TARGET_PROFILE_SQL = with_merged("""
 SELECT CAST(count(Weekly_Sales) AS BIGINT) AS count, avg(Weekly_Sales) AS mean,

@@ -6,7 +6,7 @@ lazily; Catalyst prunes the columns an analysis does not read down to the
 Parquet scan.
 
 ``MERGED_ROWS_SQL`` states the same merge in plain SQL over tables named
-``dept_sales``, ``store_features`` and ``stores``; the analyses' reference
+``dept_sales``, ``store_features`` and ``stores``; the analyses' check
 queries start from it, so they can be checked on an independent engine.
 """
 

@@ -282,7 +282,7 @@ def volatility_risk_report(spark: SparkSession, data_dir: str,
     return spark.read.parquet(write_parquet(tier_summary_table(tiers).coalesce(1), summary_path))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ----------------------------------------------------- the same results in SQL
 
 _STORE_CTE = """
 store_stats AS (
