@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from demandlens.functions.expressions import markdown_active_count, markdown_total
 from demandlens.operators.distribution import bin_frame, quantile_bins
 from demandlens.operators.quantiles import approx_quantiles, attach_row, exact_quantiles
+from demandlens.operators.segmentation import materialize
 from demandlens.operators.stats import corrected_moments, standard_stats, uplift_vs_baseline
 from demandlens.operators.timeseries import rolling_mean
-from demandlens.plans.inputs import merged_rows, with_merged
+from demandlens.plans.inputs import merged_rows, merged_stores, with_merged
 from demandlens.sources.schemas import MARKDOWN_COLUMNS
 
 X = "Weekly_Sales"
@@ -184,16 +185,19 @@ def store_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.row_number().over(order).cast("int").alias("rank"))
 
 
-def size_bins(merged: DataFrame, q: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Equal-frequency size bins over distinct (Store, Size) and the edges."""
-    stores = (merged.select("Store", "Size")
-              .where(F.col("Store").isNotNull() & F.col("Size").isNotNull()).distinct())
-    return quantile_bins(stores, "Size", q)
+def size_bins(stores: DataFrame, q: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Equal-frequency size bins over a ``Store, Size`` table and the edges.
+
+    The store table is saved once to the checkpoint folder, so the range
+    sampling, the edge lookup and the binning all read that small copy
+    instead of recomputing it from the sales rows.
+    """
+    return quantile_bins(materialize(stores), "Size", q)
 
 
 def store_size_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store with its size, its size quintile bin and the bin edges."""
-    binned, _ = size_bins(merged_rows(spark, data_dir))
+    binned, _ = size_bins(merged_stores(spark, data_dir))
     return binned.select("Store", "Size", "bin", F.col("lower").cast("double"),
                          F.col("upper").cast("double"))
 
@@ -201,7 +205,7 @@ def store_size_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def size_bin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales statistics per store size bin, empty bins included."""
     merged = merged_rows(spark, data_dir)
-    binned, edges = size_bins(merged)
+    binned, edges = size_bins(merged_stores(spark, data_dir))
     rows = merged.join(binned.select("Store", "Size", "bin"), on=["Store", "Size"], how="inner")
     stats = standard_stats(rows, X, ["bin"])
     frame = bin_frame(edges)

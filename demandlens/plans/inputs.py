@@ -16,8 +16,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from demandlens.operators.prepare import build_retail, parse_sales
+from demandlens.operators.prepare import build_retail, parse_sales, valid_sales
 from demandlens.sources.readers import load_raw_tables
 
 
@@ -53,6 +54,25 @@ def merged_rows(spark: SparkSession, data_dir: str, with_stores: bool = True,
                         with_stores=with_stores, keep_sales_flag=keep_sales_flag)
 
 
+def merged_stores(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Distinct ``Store, Size`` of the stores that occur in the merged rows.
+
+    The merge left-joins every valid sales row, so the context join cannot
+    change which stores occur; this reads only the sales Store and Date and
+    the store dimension. The distinct is partially aggregated per task, so
+    the shuffle carries at most one row per store and task.
+    """
+    prebuilt = _PREBUILT.get(data_dir)
+    if prebuilt is not None:
+        present = prebuilt.select("Store", "Size")
+    else:
+        t = raw_tables(spark, data_dir, fmt)
+        sold = valid_sales(t["dept_sales"]).select("Store").distinct()
+        present = sold.join(t["stores"].select("Store", "Size"), on="Store", how="inner")
+    return (present.where(F.col("Store").isNotNull() & F.col("Size").isNotNull())
+            .select("Store", "Size").distinct())
+
+
 def parsed_sales(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Sales rows with the parsed Date (NULL when invalid) and raw text."""
     return parse_sales(raw_tables(spark, data_dir, fmt)["dept_sales"])
