@@ -177,8 +177,6 @@ def quality_checks(merged: DataFrame, rejected_dates: DataFrame) -> DataFrame:
     missing_required = len(EXPORT_COLUMNS) - len(export_cols)
     plain = merged.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("Store").alias("n_stores"),
-        F.count_distinct("Dept").alias("n_depts"),
         F.count_if(F.col("IsHoliday").isNull()).alias("unmatched_features"),
         F.count_if(F.col("Type").isNull()).alias("unmatched_stores"),
         F.count_if(~flag_equal).alias("flag_mismatches"),
@@ -188,16 +186,21 @@ def quality_checks(merged: DataFrame, rejected_dates: DataFrame) -> DataFrame:
         F.count_if(all_md_null).alias("no_markdown_rows"))
     distinct_rows = merged.select(*export_cols).groupBy(*export_cols).agg(
         F.count(F.lit(1)).alias("_c")).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    distinct_keys = merged.groupBy("Store", "Dept", "Date").agg(
-        F.count(F.lit(1)).alias("_c")).agg(F.count(F.lit(1)).alias("distinct_keys"))
+    # Merged rows always carry a parsed Date, so the distinct series dates
+    # are the distinct grain keys; the store and department counts come from
+    # that far smaller table instead of expanding every merged row.
     sd = series_dates(merged, PAIR_KEYS)
     # Rows repeating a series date have a gap of 0, which is not 7 either.
-    gaps = sd.agg((F.count_if(F.col("_gap").isNotNull() & (F.col("_gap") != 7))
-                   + F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0))).alias("gaps_not_7"))
+    gaps = sd.agg(
+        F.count(F.lit(1)).alias("distinct_keys"),
+        F.count_distinct("Store").alias("n_stores"),
+        F.count_distinct("Dept").alias("n_depts"),
+        (F.count_if(F.col("_gap").isNotNull() & (F.col("_gap") != 7))
+         + F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0))).alias("gaps_not_7"))
     rejected = rejected_dates.agg(F.count(F.lit(1)).alias("rejected_dates"))
     from demandlens.operators.quantiles import attach_row
 
-    one = attach_row(attach_row(attach_row(attach_row(plain, distinct_rows), distinct_keys), gaps),
+    one = attach_row(attach_row(attach_row(plain, distinct_rows), gaps),
                      rejected)
     checks = [
         ("n_rows", F.col("n_rows")), ("n_stores", F.col("n_stores")),
