@@ -8,7 +8,7 @@ into the shared checkpoint folder and read every part from that copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.operators.segmentation import (
@@ -24,6 +24,7 @@ from demandlens.operators.segmentation import (
     tier_summary as tier_summary_table,
     two_sided,
 )
+from demandlens.operators.timeseries import normalize_by_mean
 from demandlens.plans.inputs import merged_rows, with_merged
 from demandlens.session import join_path, output_root
 from demandlens.sources.writers import write_parquet
@@ -140,8 +141,7 @@ def dept_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chosen department's weekly totals over its own average."""
     merged = merged_rows(spark, data_dir, with_stores=False)
     series = dept_series(merged, chosen_departments(merged))
-    mean = F.avg(X).over(Window.partitionBy("Dept"))
-    return series.select("Date", "Dept", F.try_divide(F.col(X), mean).alias("sales_index"))
+    return normalize_by_mean(series, ["Dept"], X, "sales_index").select("Date", "Dept", "sales_index")
 
 
 # ------------------------------------------------------------------- pairs
@@ -192,9 +192,10 @@ def representative_pair_series(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = merged.join(F.broadcast(reps), on=["Store", "Dept"], how="inner")
     weekly = rows.groupBy("Store", "Dept", "quadrant", "Date").agg(
         F.coalesce(F.sum(X), F.lit(0.0)).alias(X))
-    mean = F.avg(X).over(Window.partitionBy("Store", "Dept"))
-    divisor = F.when(mean == 0, F.lit(1.0)).otherwise(mean)
-    return weekly.select("Store", "Dept", "quadrant", "Date", X, (F.col(X) / divisor).alias("sales_index"))
+    # ``weekly`` holds one row per pair and week, so each window is bounded
+    # by the calendar, however many rows a pair has.
+    out = normalize_by_mean(weekly, ["Store", "Dept"], X, "sales_index", on_zero="one")
+    return out.select("Store", "Dept", "quadrant", "Date", X, "sales_index")
 
 
 def _tiers(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
