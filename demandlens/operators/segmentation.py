@@ -22,7 +22,7 @@ from demandlens.operators.quantiles import (
     exact_quantiles,
     join_by_keys,
 )
-from demandlens.operators.stats import group_stats
+from demandlens.operators.stats import group_stats, share_of_total
 from demandlens.session import checkpoint_dir
 
 PAIR = ["Store", "Dept"]
@@ -162,8 +162,7 @@ def tier_summary(tiers: DataFrame) -> DataFrame:
         F.avg("cv_sales").alias("avg_cv"),
         F.avg("mean_sales").alias("avg_mean_sales"),
         F.coalesce(F.sum("total_sales"), F.lit(0.0)).alias("total_sales"))
-    share = safe_ratio(F.col("total_sales"), F.sum("total_sales").over(Window.partitionBy()))
-    return summary.withColumn("sales_share", share).select(
+    return share_of_total(summary, "total_sales", "sales_share").select(
         "stability_tier", F.col("pair_count").cast("long").alias("pair_count"),
         "avg_cv", "avg_mean_sales", "total_sales", "sales_share")
 

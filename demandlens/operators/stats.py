@@ -118,3 +118,12 @@ def uplift_vs_baseline(summary: DataFrame, flag: str, stat_to_uplift: Mapping[st
         out = out.withColumn(name, safe_ratio(F.col(stat), base) - 1)
     return out
 
+
+
+def share_of_total(df: DataFrame, x: str, name: str) -> DataFrame:
+    """``x`` over the sum of ``x`` across all rows.
+
+    The unpartitioned window gathers every row into one task, so this is for
+    small summary tables only (one row per tier, type or bin).
+    """
+    return df.withColumn(name, safe_ratio(F.col(x), F.sum(x).over(Window.partitionBy())))
