@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from demandlens.operators.prepare import SALES_FLAG
 from demandlens.operators.segmentation import two_sided, ranked_top
-from demandlens.operators.timeseries import date_gaps, gap_counts, series_dates
+from demandlens.operators.timeseries import cadence_summary, date_gaps, gap_counts, series_dates
 from demandlens.plans.inputs import merged_rows, parsed_sales, with_merged
 from demandlens.session import join_path, output_root
 from demandlens.sources.schemas import EXPORT_COLUMNS, MARKDOWN_COLUMNS, PAIR_KEYS
@@ -100,6 +100,14 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_gaps(merged, PAIR_KEYS).select("Store", "Dept", "Date", "gap_days")
 
 
+def pair_cadence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store-department series: first and last week, weeks present, weeks
+    missing inside the span and the longest gap, to rank series by how usable
+    they are for forecasting."""
+    merged = merged_rows(spark, data_dir, with_stores=False)
+    return cadence_summary(merged, PAIR_KEYS)
+
+
 def sign_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percent of merged rows with negative and with zero sales."""
     merged = merged_rows(spark, data_dir, with_stores=False)
@@ -292,6 +300,18 @@ ORDER BY n DESC, Store, Dept, gap_days LIMIT 10""", _GAPS_CTE)
 
 SERIES_GAPS_SQL = with_merged("SELECT Store, Dept, Date, gap_days FROM gaps", _GAPS_CTE)
 
+PAIR_CADENCE_SUMMARY_SQL = with_merged("""
+SELECT Store, Dept, min(Date) AS first_date, max(Date) AS last_date,
+       CAST(count(*) AS BIGINT) AS n_weeks, CAST(sum(c) AS BIGINT) AS n_rows,
+       CAST(greatest(floor((max(Date) - min(Date)) / 7.0) + 1 - count(*), 0) AS BIGINT)
+         AS missing_weeks,
+       max(gap_days) AS longest_gap_days
+FROM (SELECT Store, Dept, Date, c,
+             CAST(Date - lag(Date) OVER (PARTITION BY Store, Dept ORDER BY Date) AS INTEGER)
+               AS gap_days
+      FROM (SELECT Store, Dept, Date, count(*) AS c FROM merged GROUP BY Store, Dept, Date))
+GROUP BY Store, Dept""")
+
 SIGN_COUNTS_SQL = with_merged("""
 SELECT kind, n, 100.0 * n / nullif(total, 0) AS pct FROM (
   SELECT 'negative' AS kind, CAST(count(*) FILTER (WHERE Weekly_Sales < 0) AS BIGINT) AS n,

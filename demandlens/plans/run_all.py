@@ -30,6 +30,7 @@ RUN_TABLES: dict[str, Analysis] = {
     "duplicate_key_count": quality.duplicate_key_count,
     "gap_distribution": quality.gap_distribution,
     "abnormal_gaps": quality.abnormal_gaps,
+    "pair_cadence_summary": quality.pair_cadence_summary,
     "sign_counts": quality.sign_counts,
     "coverage_summary": quality.coverage_summary,
     "extreme_weeks": quality.extreme_weeks,

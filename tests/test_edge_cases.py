@@ -21,7 +21,13 @@ from demandlens.operators.segmentation import (
     stability_tiers,
 )
 from demandlens.operators.stats import corrected_moments
-from demandlens.operators.timeseries import date_gaps, gap_counts, normalize_by_mean, rolling_mean
+from demandlens.operators.timeseries import (
+    cadence_summary,
+    date_gaps,
+    gap_counts,
+    normalize_by_mean,
+    rolling_mean,
+)
 from demandlens.plans.demand import flag_uplift, with_markdown_features
 from demandlens.plans.quality import _duplicates
 
@@ -101,6 +107,25 @@ def test_repeated_dates_give_zero_gaps(spark):
     assert got == [(d0, -1), (d0, 0), (d0, 0), (d0 + timedelta(7), 0), (d0 + timedelta(7), 7)]
 
 
+def test_cadence_summary(spark):
+    d0 = date(2021, 1, 1)
+    rows = ([(1, 1, d0), (1, 1, d0), (1, 1, d0 + timedelta(7)), (1, 1, d0 + timedelta(28))]
+            + [(1, 2, d0)]
+            + [(2, 1, d0), (2, 1, d0 + timedelta(3)), (2, 1, d0 + timedelta(6)), (2, 1, d0 + timedelta(7))])
+    df = spark.createDataFrame(rows, "Store bigint, Dept int, Date date")
+    got = {(r.Store, r.Dept): (r.first_date, r.last_date, r.n_weeks, r.n_rows, r.missing_weeks,
+                               r.longest_gap_days)
+           for r in cadence_summary(df, ["Store", "Dept"]).collect()}
+    assert got == {
+        # weeks 0, 1 and 4 present, 2 and 3 missing; the first date twice
+        (1, 1): (d0, d0 + timedelta(28), 3, 4, 2, 21),
+        # a single date: nothing missing and no gap
+        (1, 2): (d0, d0, 1, 1, 0, None),
+        # more dates than a weekly cadence allows: missing never goes below 0
+        (2, 1): (d0, d0 + timedelta(7), 4, 4, 0, 3),
+    }
+
+
 def test_sign_rates_keep_nulls_in_denominator(spark):
     df = spark.createDataFrame([(-1.0,), (0.0,), (5.0,), (None,)], "Weekly_Sales double")
     rows = F.count(F.lit(1))
