@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandlens.functions.expressions import markdown_active_count, markdown_total
+from demandlens.functions.expressions import markdown_active_count, markdown_total, safe_ratio
 from demandlens.operators.distribution import bin_frame, quantile_bins
 from demandlens.operators.quantiles import approx_quantiles, attach_row, exact_quantiles
 from demandlens.operators.segmentation import materialize
@@ -21,6 +21,9 @@ from demandlens.sources.schemas import MARKDOWN_COLUMNS
 
 X = "Weekly_Sales"
 
+# Group label of the rows without any active markdown.
+BASELINE_TAG = "none"
+
 PROFILE_QUANTILES = {"p01": 0.01, "p05": 0.05, "p25": 0.25, "p50": 0.5,
                      "p75": 0.75, "p95": 0.95, "p99": 0.99}
 
@@ -159,6 +162,37 @@ def promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
         "median_sales", "std_sales", "mean_uplift", "median_uplift")
 
 
+def markdown_uplift_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales statistics in weeks where each markdown kind is active, against
+    weeks with no promotion at all; one row per kind, MarkDown1..MarkDown5.
+
+    A kind is active when its amount is above 0; the baseline is the rows
+    whose markdown total is 0. Each merged row is emitted once per active
+    kind, or once as baseline, so a single grouped pass over at most five
+    copies of the promoted rows computes all six groups; the one-row baseline
+    is then attached to every kind.
+    """
+    merged = with_markdown_features(merged_rows(spark, data_dir, with_stores=False))
+    tags = [F.when(F.col(c) > 0, F.lit(c)) for c in MARKDOWN_COLUMNS]
+    tags.append(F.when(~F.col("markdown_active_flag"), F.lit(BASELINE_TAG)))
+    tagged = (merged.select(X, F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull()))
+                            .alias("markdown")))
+    stats = standard_stats(tagged, X, ["markdown"], count="n")
+    base = stats.where(F.col("markdown") == BASELINE_TAG).select(
+        F.col("n").alias("baseline_n"), F.col("mean_sales").alias("baseline_mean"),
+        F.col("median_sales").alias("baseline_median"))
+    kinds = stats.sparkSession.createDataFrame([(c,) for c in MARKDOWN_COLUMNS], "markdown string")
+    # At most five kind rows meet at most six statistics rows.
+    out = attach_row(kinds.join(F.broadcast(stats), on="markdown", how="left"), base)
+    return out.select(
+        "markdown", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "mean_sales",
+        "median_sales", "std_sales",
+        F.coalesce(F.col("baseline_n"), F.lit(0)).cast("long").alias("baseline_n"),
+        "baseline_mean", "baseline_median",
+        (safe_ratio(F.col("mean_sales"), F.col("baseline_mean")) - 1).alias("mean_uplift"),
+        (safe_ratio(F.col("median_sales"), F.col("baseline_median")) - 1).alias("median_uplift"))
+
+
 def promotion_holiday_uplift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both uplift drivers in one table: (driver, flag) statistics.
 
@@ -292,6 +326,34 @@ MARKDOWN_FEATURES_SQL = with_merged("""
 SELECT Store, Dept, Date, Weekly_Sales, markdown_total, markdown_active_count, markdown_active_flag
 FROM promo_rows""", _PROMO_CTE)
 
+MARKDOWN_UPLIFT_BY_KIND_SQL = with_merged("""
+SELECT k.markdown, coalesce(s.n, 0) AS n, s.mean_sales, s.median_sales, s.std_sales,
+       coalesce(b.n, 0) AS baseline_n, b.mean_sales AS baseline_mean,
+       b.median_sales AS baseline_median,
+       s.mean_sales / nullif(b.mean_sales, 0) - 1 AS mean_uplift,
+       s.median_sales / nullif(b.median_sales, 0) - 1 AS median_uplift
+FROM (VALUES ('MarkDown1'), ('MarkDown2'), ('MarkDown3'), ('MarkDown4'), ('MarkDown5')) k(markdown)
+LEFT JOIN stats s ON s.markdown = k.markdown
+LEFT JOIN (SELECT * FROM stats WHERE markdown = 'none') b ON TRUE""", _PROMO_CTE + """,
+tagged AS (
+  SELECT 'MarkDown1' AS markdown, Weekly_Sales FROM promo_rows WHERE MarkDown1 > 0
+  UNION ALL
+  SELECT 'MarkDown2' AS markdown, Weekly_Sales FROM promo_rows WHERE MarkDown2 > 0
+  UNION ALL
+  SELECT 'MarkDown3' AS markdown, Weekly_Sales FROM promo_rows WHERE MarkDown3 > 0
+  UNION ALL
+  SELECT 'MarkDown4' AS markdown, Weekly_Sales FROM promo_rows WHERE MarkDown4 > 0
+  UNION ALL
+  SELECT 'MarkDown5' AS markdown, Weekly_Sales FROM promo_rows WHERE MarkDown5 > 0
+  UNION ALL
+  SELECT 'none', Weekly_Sales FROM promo_rows WHERE NOT markdown_active_flag
+),
+stats AS (
+  SELECT markdown, CAST(count(Weekly_Sales) AS BIGINT) AS n, avg(Weekly_Sales) AS mean_sales,
+         quantile_cont(Weekly_Sales, 0.5) AS median_sales, stddev_samp(Weekly_Sales) AS std_sales
+  FROM tagged GROUP BY markdown
+)""")
+
 PROMOTION_HOLIDAY_UPLIFT_REPORT_SQL = with_merged("""
 SELECT driver, flag, n, mean_sales, median_sales, std_sales,
        mean_sales / nullif(max(CASE WHEN NOT flag THEN mean_sales END)

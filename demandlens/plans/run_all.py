@@ -43,6 +43,7 @@ RUN_TABLES: dict[str, Analysis] = {
     "holiday_uplift": demand.holiday_uplift,
     "holiday_delta": demand.holiday_delta,
     "promo_uplift": demand.promo_uplift,
+    "markdown_uplift_by_kind": demand.markdown_uplift_by_kind,
     "promotion_holiday_uplift_report": demand.promotion_holiday_uplift_report,
     "store_type_summary": demand.store_type_summary,
     "store_size_bins": demand.store_size_bins,
