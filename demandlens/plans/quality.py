@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.operators.prepare import SALES_FLAG
+from demandlens.operators.prepare import SALES_FLAG, parse_features, valid_sales
 from demandlens.operators.segmentation import two_sided, ranked_top
 from demandlens.operators.timeseries import cadence_summary, date_gaps, gap_counts, series_dates
-from demandlens.plans.inputs import merged_rows, parsed_sales, with_merged
+from demandlens.plans.inputs import merged_rows, parsed_sales, raw_tables, with_merged
 from demandlens.session import join_path, output_root
 from demandlens.sources.schemas import EXPORT_COLUMNS, MARKDOWN_COLUMNS, PAIR_KEYS
 from demandlens.sources.writers import write_parquet
@@ -58,6 +58,49 @@ def holiday_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("n_rows") == F.col("n_equal")).alias("identical"))
 
 
+def context_quality(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """Per store, how well the store-week context covers the sales weeks.
+
+    ``sales`` and ``features`` are the parsed exports (valid dates only).
+    Returns ``Store, sales_weeks, context_weeks, missing_context_weeks``
+    (sales weeks without a context row), ``duplicated_context_weeks``
+    (context weeks with more than one row) and ``flag_disagreement_weeks``
+    (weeks where some sales row and some context row carry different holiday
+    flags). Both sides are first reduced to one row per store and week by
+    partial aggregation, so the full outer join and the final grouping see
+    store-weeks, not fact rows.
+    """
+    sw = (sales.where(F.col("Store").isNotNull())
+          .groupBy("Store", "Date")
+          .agg(F.bool_or(F.col(SALES_FLAG)).alias("_s_true"),
+               F.bool_or(~F.col(SALES_FLAG)).alias("_s_false"))
+          .withColumn("_in_sales", F.lit(True)))
+    cw = (features.where(F.col("Store").isNotNull())
+          .groupBy("Store", "Date")
+          .agg(F.count(F.lit(1)).alias("_c_rows"),
+               F.bool_or(F.col("IsHoliday")).alias("_c_true"),
+               F.bool_or(~F.col("IsHoliday")).alias("_c_false"))
+          .withColumn("_in_context", F.lit(True)))
+    weeks = sw.join(cw, on=["Store", "Date"], how="full")
+    in_sales, in_context = F.col("_in_sales").isNotNull(), F.col("_in_context").isNotNull()
+    disagree = ((F.col("_s_true") & F.col("_c_false")) | (F.col("_s_false") & F.col("_c_true")))
+    out = weeks.groupBy("Store").agg(
+        F.count_if(in_sales).alias("sales_weeks"),
+        F.count_if(in_context).alias("context_weeks"),
+        F.count_if(in_sales & ~in_context).alias("missing_context_weeks"),
+        F.count_if(F.col("_c_rows") > 1).alias("duplicated_context_weeks"),
+        F.count_if(disagree).alias("flag_disagreement_weeks"))
+    return out.select("Store", *[F.col(c).cast("long").alias(c) for c in out.columns[1:]])
+
+
+def store_week_context_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: sales weeks without context, repeated context weeks and
+    weeks whose holiday flags disagree, to find stores whose context export
+    is unreliable."""
+    t = raw_tables(spark, data_dir)
+    return context_quality(valid_sales(t["dept_sales"]), parse_features(t["store_features"]))
+
+
 def _duplicates(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows minus distinct rows over ``cols`` (NULLs equal), as one row.
 
@@ -300,6 +343,24 @@ ORDER BY n DESC, Store, Dept, gap_days LIMIT 10""", _GAPS_CTE)
 
 SERIES_GAPS_SQL = with_merged("SELECT Store, Dept, Date, gap_days FROM gaps", _GAPS_CTE)
 
+STORE_WEEK_CONTEXT_QUALITY_SQL = with_merged("""
+SELECT coalesce(sw.Store, cw.Store) AS Store,
+       CAST(count(sw.Date) AS BIGINT) AS sales_weeks,
+       CAST(count(cw.Date) AS BIGINT) AS context_weeks,
+       CAST(count(*) FILTER (WHERE cw.Date IS NULL) AS BIGINT) AS missing_context_weeks,
+       CAST(count(*) FILTER (WHERE cw.c > 1) AS BIGINT) AS duplicated_context_weeks,
+       CAST(count(*) FILTER (WHERE (sw.s_true AND cw.c_false) OR (sw.s_false AND cw.c_true))
+            AS BIGINT) AS flag_disagreement_weeks
+FROM sw FULL OUTER JOIN cw ON sw.Store = cw.Store AND sw.Date = cw.Date
+GROUP BY 1""", """sw AS (
+  SELECT Store, Date, bool_or(IsHoliday_sales) AS s_true, bool_or(NOT IsHoliday_sales) AS s_false
+  FROM parsed_sales WHERE Date IS NOT NULL AND Store IS NOT NULL GROUP BY Store, Date
+),
+cw AS (
+  SELECT Store, Date, count(*) AS c, bool_or(IsHoliday) AS c_true, bool_or(NOT IsHoliday) AS c_false
+  FROM parsed_features WHERE Date IS NOT NULL AND Store IS NOT NULL GROUP BY Store, Date
+)""")
+
 PAIR_CADENCE_SUMMARY_SQL = with_merged("""
 SELECT Store, Dept, min(Date) AS first_date, max(Date) AS last_date,
        CAST(count(*) AS BIGINT) AS n_weeks, CAST(sum(c) AS BIGINT) AS n_rows,

@@ -26,6 +26,7 @@ Analysis = Callable[[SparkSession, str], DataFrame]
 RUN_TABLES: dict[str, Analysis] = {
     "column_profile": quality.column_profile,
     "markdown_missing_report": quality.markdown_missing_report,
+    "store_week_context_quality": quality.store_week_context_quality,
     "duplicate_row_count": quality.duplicate_row_count,
     "duplicate_key_count": quality.duplicate_key_count,
     "gap_distribution": quality.gap_distribution,
