@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from demandlens.functions.expressions import coerce_decimal_text, parse_day_first_date
 from demandlens.operators.distribution import box_stats, histogram, quantile_bins, sample_rows
 from demandlens.operators.prepare import build_retail
+from demandlens.sources.schemas import RAW_SCHEMAS
 from demandlens.operators.quantiles import exact_quantiles
 from demandlens.operators.segmentation import (
     entity_stats,
@@ -28,7 +29,7 @@ from demandlens.operators.timeseries import (
     normalize_by_mean,
     rolling_mean,
 )
-from demandlens.plans.demand import flag_uplift, with_markdown_features
+from demandlens.plans.demand import flag_uplift, markdown_uplift_by_kind, with_markdown_features
 from demandlens.plans.quality import _duplicates
 
 SALES_DDL = "Store bigint, Dept int, Date string, Weekly_Sales double, IsHoliday boolean"
@@ -126,6 +127,33 @@ def test_cadence_summary(spark):
     }
 
 
+def test_markdown_uplift_by_kind(spark, tmp_path):
+    # Made-up exports of one store and department over four weeks.
+    dates = ["5/2/2010", "12/2/2010", "19/2/2010", "26/2/2010"]
+    sales = [(1, 1, d, v, False) for d, v in zip(dates, [10.0, 20.0, 30.0, 50.0])]
+    no_md = [None] * 5
+    markdowns = [no_md, ["5", None, None, None, None], ["2", None, "1", None, None],
+                 [None, "0", None, None, None]]
+    features = [(1, d, 20.0, 3.0, *md, 211.0, 8.0, False) for d, md in zip(dates, markdowns)]
+    tables = {"dept_sales": sales, "store_features": features, "stores": [(1, "A", 100)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = {r.markdown: r for r in markdown_uplift_by_kind(spark, str(tmp_path)).collect()}
+    assert sorted(got) == ["MarkDown1", "MarkDown2", "MarkDown3", "MarkDown4", "MarkDown5"]
+    # The baseline is the weeks with no markdown above 0: 10 and 50.
+    assert all((r.baseline_n, r.baseline_mean, r.baseline_median) == (2, 30.0, 30.0)
+               for r in got.values())
+    md1 = got["MarkDown1"]
+    assert (md1.n, md1.mean_sales, md1.median_sales) == (2, 25.0, 25.0)
+    assert math.isclose(md1.mean_uplift, 25.0 / 30.0 - 1)
+    md3 = got["MarkDown3"]
+    assert (md3.n, md3.mean_sales, md3.std_sales, md3.mean_uplift) == (1, 30.0, None, 0.0)
+    # A zero amount is not active, and a kind never active still gets its row.
+    for kind in ["MarkDown2", "MarkDown4", "MarkDown5"]:
+        r = got[kind]
+        assert (r.n, r.mean_sales, r.median_sales, r.mean_uplift) == (0, None, None, None)
+
+
 def test_sign_rates_keep_nulls_in_denominator(spark):
     df = spark.createDataFrame([(-1.0,), (0.0,), (5.0,), (None,)], "Weekly_Sales double")
     rows = F.count(F.lit(1))
