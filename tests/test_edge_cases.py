@@ -30,7 +30,7 @@ from demandlens.operators.timeseries import (
     rolling_mean,
 )
 from demandlens.plans.demand import flag_uplift, markdown_uplift_by_kind, with_markdown_features
-from demandlens.plans.quality import _duplicates
+from demandlens.plans.quality import _duplicates, context_quality
 
 SALES_DDL = "Store bigint, Dept int, Date string, Weekly_Sales double, IsHoliday boolean"
 FEATURES_DDL = ("Store bigint, Date string, Temperature double, Fuel_Price double, MarkDown1 string, "
@@ -154,6 +154,23 @@ def test_markdown_uplift_by_kind(spark, tmp_path):
         assert (r.n, r.mean_sales, r.median_sales, r.mean_uplift) == (0, None, None, None)
 
 
+def test_context_quality(spark):
+    d0 = date(2021, 1, 1)
+    w = [d0 + timedelta(7 * i) for i in range(4)]
+    # Store 1: weeks 0-2 sold (two departments in week 0 with different flags),
+    # context for weeks 0, 1 (twice) and 3. Store 2: context only.
+    sales = spark.createDataFrame(
+        [(1, 1, w[0], 1.0, True), (1, 2, w[0], 1.0, False), (1, 1, w[1], 1.0, False),
+         (1, 1, w[2], 1.0, True)],
+        "Store bigint, Dept int, Date date, Weekly_Sales double, IsHoliday_sales boolean")
+    features = spark.createDataFrame(
+        [(1, w[0], True), (1, w[1], False), (1, w[1], False), (1, w[3], False), (2, w[0], False)],
+        "Store bigint, Date date, IsHoliday boolean")
+    got = {r.Store: tuple(r)[1:] for r in context_quality(sales, features).collect()}
+    # sales_weeks, context_weeks, missing, duplicated, flag disagreements
+    assert got == {1: (3, 3, 1, 1, 1), 2: (0, 1, 0, 0, 0)}
+
+
 def test_sign_rates_keep_nulls_in_denominator(spark):
     df = spark.createDataFrame([(-1.0,), (0.0,), (5.0,), (None,)], "Weekly_Sales double")
     rows = F.count(F.lit(1))
