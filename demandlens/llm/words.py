@@ -31,10 +31,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Alphabet:
-    """Which bytes belong to words, and whether A-Z count as a-z."""
+    """Which bytes belong to words, and whether A-Z count as a-z.
+
+    Runs of ``other`` bytes are words too, and every ``single`` byte is one.
+    """
 
     word: bytes
     fold_case: bool = False
+    other: bytes = b""
+    single: bytes = b""
+    kind: np.ndarray = field(init=False, repr=False, compare=False)
     is_word: np.ndarray = field(init=False, repr=False, compare=False)
     codes: np.ndarray = field(init=False, repr=False, compare=False)
 
@@ -42,9 +48,11 @@ class Alphabet:
         of = np.arange(256, dtype=np.uint8)
         if self.fold_case:
             of[65:91] += 32
-        inside = np.zeros(256, bool)
-        inside[list(self.word)] = True
-        object.__setattr__(self, "is_word", inside[of])
+        kind = np.zeros(256, np.uint8)
+        for number, held in enumerate((self.word, self.other, self.single), 1):
+            kind[list(held)] = number
+        object.__setattr__(self, "kind", kind[of])
+        object.__setattr__(self, "is_word", kind[of] > 0)
         object.__setattr__(self, "codes", mix((of.astype(np.uint64) + np.uint64(1)) * np.uint64(_STEP)))
 
 
@@ -103,14 +111,16 @@ def scan(texts: pa.Array, alphabet: Alphabet = ANY_WORD) -> Words:
                 stop += len(ahead)
             stop = at + int(gaps[-1] if gaps[-1] < PIECE_BYTES else gaps[0]) + 1
         piece = data[at:stop]
-        inside = alphabet.is_word[piece]
-        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        if inside[0]:
-            edges = np.concatenate([[0], edges])
+        kind = alphabet.kind[piece]
+        change = kind[1:] != kind[:-1]
+        if alphabet.single:
+            change |= kind[1:] == 3
+        edges = np.concatenate([[0], np.flatnonzero(change) + 1])
+        words = np.flatnonzero(kind[edges])  # never the last run: a piece ends outside words
+        start, end = edges[words], edges[words + 1] if len(words) else edges[:0]
         up, down = _powers(1 << max(20, (len(piece) - 1).bit_length()))
         total = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(alphabet.codes[piece] * up[:len(piece)], out=total[1:])
-        start, end = edges[0::2], edges[1::2]
         parts.append((start + at, end + at, mix((total[end] - total[start]) * down[start])))
         at = stop
     start, end, hashes = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.uint64 if i == 2 else np.int64)
