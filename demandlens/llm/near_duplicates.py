@@ -32,7 +32,7 @@ BANDS, BAND_ROWS = 24, 5
 HASHES = BANDS * BAND_ROWS
 BATCH = 24
 MISS = 1e-6
-BLOCK = 512
+BLOCK = 2048
 CHUNK = 64
 _A = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -52,6 +52,12 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets have ``percent`` or more of their union in common."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """Smallest value of each hash function over a set."""
     low = np.full(HASHES, 0xFFFFFFFF, np.uint32)
@@ -117,8 +123,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         sets = shingle_sets(rows["text"].combine_chunks(), size)
         one, links = sets[ids.index(key[0].as_py())], []
         for i, other in zip(ids, sets):
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            if i != key[0].as_py() and common and 100 * common >= percent * (len(one) + len(other) - common):
+            if i != key[0].as_py() and similar(one, other, percent):
                 links.append(i)
         return pa.table({"a": pa.array(links, pa.int64()), "b": pa.array([key[0].as_py()] * len(links), pa.int64())})
 
@@ -151,28 +156,59 @@ def _leader_pairs(members: DataFrame, sketches: DataFrame, rows: int, least: lis
     return with_b.join(signs.toDF("a", "sign_a"), "a").select("a", "b", "sign_a", "sign_b").mapInArrow(prune, "a long, b long")
 
 
-def _remaining_pairs(members: DataFrame, linked: DataFrame, sketches: DataFrame, least: list[int]) -> DataFrame:
-    """Possible links between different components of one bucket."""
+def _remaining_links(members: DataFrame, linked: DataFrame, sketches: DataFrame, texts: DataFrame, least: list[int],
+                     size: int, percent: int) -> DataFrame:
+    """Links between different components of one bucket.
+
+    Members are compared and verified in pairs of blocks, so a document's text travels once per
+    block pair and only links come out. A pair with several common buckets is handled in the first.
+    """
+    group = ["bucket", "low", "high"]
+
     def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        bucket, low, high = (k.as_py() for k in key)
         signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
+        bands = np.array(rows["bands"].to_pylist(), np.int64)
         ids, component, block = (rows[c].to_numpy() for c in ("id", "component", "block"))
-        low, high = key[1].as_py(), key[2].as_py()
-        found = []
+        found = [np.zeros((2, 0), np.int64)]
         for i in np.flatnonzero(block == low):
             others = np.flatnonzero((component != component[i]) & (block == high) & ((ids > ids[i]) | (low != high)))
             near = others[may_be_similar(np.broadcast_to(signs[i], (len(others), HASHES)), signs[others], least)]
-            found.append((np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])))
-        a, b = (np.concatenate([np.zeros(0, np.int64), *(f[k] for f in found)]) for k in (0, 1))
+            near = near[bands[i, (bands[near] == bands[i]).argmax(axis=1)] == bucket]
+            found.append(np.stack([np.full(len(near), ids[i]), ids[near]]))
+        pairs = np.concatenate(found, axis=1)
+        n = int(pairs.size > 0)
+        return pa.table({**{c: pa.array([v] * n, pa.int64()) for c, v in zip(group, (bucket, low, high))},
+                         "pairs": pa.array([pairs.tobytes()] * n, pa.binary()), "ids": pa.array([np.unique(pairs)] * n, pa.list_(pa.int64()))})
+
+    def confirm(found: pa.Table, rows: pa.Table) -> pa.Table:
+        sets = dict(zip(rows["id"].to_pylist(), shingle_sets(rows["text"].combine_chunks(), size)))
+        above, links = {i: i for i in sets}, []
+
+        def top(i: int) -> int:
+            while above[i] != i:
+                above[i] = i = above[above[i]]
+            return i
+
+        for packed in found["pairs"].to_pylist():
+            for a, b in np.frombuffer(packed, np.int64).reshape(2, -1).T.tolist():
+                if top(a) != top(b) and similar(sets[a], sets[b], percent):
+                    above[top(a)] = top(b)
+                    links.append((a, b))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
     placed = members.where("n > 2").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
     blocks = F.ceil(F.col("n") / BLOCK)
     dealt = placed.join(mixed.select("bucket"), "bucket", "left_semi").withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).select(
         "bucket", "id", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return dealt.join(sketches.select("id", "signature"), "id").groupBy("bucket", "low", "high").applyInArrow(
-        compare, "a long, b long").distinct()
+    found = saved(dealt.join(sketches.select("id", "signature", "bands"), "id").groupBy(*group).applyInArrow(
+        compare, "bucket long, low long, high long, pairs binary, ids array<long>"), "pairs")
+    of = [f"of_{c}" for c in group]
+    needed = found.select(*[F.col(c).alias(o) for c, o in zip(group, of)], F.explode("ids").alias("id")).join(texts, "id")
+    return found.select(*group, "pairs").groupBy(*group).cogroup(needed.groupBy(*of)).applyInArrow(confirm, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -199,7 +235,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = saved(_confirmed(_leader_pairs(members, sketches, n * BANDS, least), texts, shingle_words, percent), "links")
     linked = connected_components(links)
-    more = saved(_confirmed(_remaining_pairs(members, linked, sketches, least), texts, shingle_words, percent), "links")
+    more = saved(_remaining_links(members, linked, sketches, texts, least, shingle_words, percent), "links")
     if not more.isEmpty():
         linked = connected_components(linked.toDF("a", "b").union(more))
 
