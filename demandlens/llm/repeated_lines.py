@@ -51,7 +51,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     else:
         gone = now.where("later").select("id", "at")
     flags = saved(every.join(gone.distinct(), ["id", "at"]).groupBy("id").agg(F.collect_set("line").alias("gone")), "repeated-lines")
-    out = docs.select(F.col(id_col).alias("id"), lines.alias("lines"), F.col(text_col).isNull().alias("none")).join(flags, "id", "left")
+    out = docs.select(F.col(id_col).alias("id"), lines.alias("lines"), F.col(text_col).isNull().alias("none")).join(
+        flags.hint("merge"), "id", "left")  # it grows with the texts, so it is never broadcast
     # Kept line numbers come from one hash pass over both lists, so long texts take linear time.
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("gone", F.array().cast("array<int>")))
     return out.select(
