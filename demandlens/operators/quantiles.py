@@ -147,43 +147,37 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     return picked.select(*by, *outs)
 
 
-SMALL_GROUP = 1000
+GRID = 400
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
-                     by: Sequence[str] = (), accuracy: int = 10000,
-                     small_group: int = SMALL_GROUP) -> DataFrame:
-    """Approximate quantiles: a mergeable sketch for large groups, exact
-    interpolation for small ones.
-
-    ``percentile_approx`` returns one of the input values, with a rank error
-    of at most ``n / accuracy``; that is within one percentile of the exact
-    interpolated quantile once a group has more than a hundred values. Groups
-    of at most ``small_group`` values get the exact interpolated answer from
-    ``percentile`` instead, whose buffer is then bounded by ``small_group``
-    values. The sketch is built by partial aggregation, so memory per group
-    stays bounded by ``accuracy`` however hot the group is.
+                     by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
+    """Approximate interpolated quantiles from one mergeable sketch per group.
+
+    ``percentile_approx`` is asked once for an even grid of quantiles. With ``n``
+    values in a group, the value at 0-based rank ``r`` is the grid entry
+    ``ceil((r + 0.5) * GRID / n)``; a quantile interpolates between the ranks
+    around ``p * (n - 1)`` as the exact form does. The rule is the same for every
+    group size, and a group's memory is bounded by ``accuracy``.
     """
     by = list(by)
-    names = list(probs)
     x = F.col(value).cast("double")
     rows = df.select(*[F.col(b) for b in by], x.alias(_V)).where(
         F.col(_V).isNotNull() & ~F.isnan(F.col(_V)))
     sketch = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_q_n"),
-        F.percentile_approx(_V, [float(probs[n]) for n in names], accuracy).alias("_q_arr"))
-    small = sketch.where(F.col("_q_n") <= small_group).select(*by)
-    if by:
-        small_rows = rows.join(small, on=[rows[b].eqNullSafe(small[b]) for b in by], how="left_semi")
-    else:
-        # One global group: ``small`` has at most one row.
-        small_rows = rows.join(F.broadcast(small.select(F.lit(1).alias("_q_one"))),
-                               on=F.lit(True), how="left_semi")
-    exact = small_rows.groupBy(*by).agg(
-        F.percentile(_V, [float(probs[n]) for n in names]).alias("_q_exact"))
-    out = join_by_keys(sketch, exact, by, how="left")
-    pick = F.coalesce(F.col("_q_exact"), F.col("_q_arr"))
-    return out.select(*by, *[pick[i].alias(n) for i, n in enumerate(names)])
+        F.percentile_approx(_V, [i / GRID for i in range(GRID + 1)], accuracy).alias("_q_grid"))
+    n = F.col("_q_n")
+
+    def at(rank: Column) -> Column:
+        return F.get("_q_grid", F.least(F.ceil((rank + 0.5) * GRID / n), F.lit(GRID)).cast("int"))
+
+    outs = []
+    for name, p in probs.items():
+        pos = F.lit(float(p)) * (n - 1)
+        low, high = at(F.floor(pos)), at(F.ceil(pos))
+        outs.append((low + (high - low) * (pos - F.floor(pos))).alias(name))
+    return sketch.select(*by, *outs)
 
 
 def attach_row(df: DataFrame, one_row: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -89,14 +89,14 @@ def corrected_moments(x: str, n: Column) -> tuple[Column, Column]:
     G2 = ((n + 1) g2 + 6) (n - 1) / ((n - 2) (n - 3)).
     """
     nd = n.cast("double")
-    spread = F.stddev_pop(x)
+    constant = F.min(x) == F.max(x)  # merged partial spreads of equal values are not exactly 0
     g1 = F.skewness(x)
     g2 = F.kurtosis(x)
     skew = (F.when(n < 3, F.lit(None).cast("double"))
-            .when(spread == 0, F.lit(0.0))
+            .when(constant, F.lit(0.0))
             .otherwise(g1 * F.sqrt(nd * (nd - 1)) / (nd - 2)))
     kurt = (F.when(n < 4, F.lit(None).cast("double"))
-            .when(spread == 0, F.lit(0.0))
+            .when(constant, F.lit(0.0))
             .otherwise(((nd + 1) * g2 + 6) * (nd - 1) / ((nd - 2) * (nd - 3))))
     return skew, kurt
 

@@ -167,14 +167,14 @@ def markdown_uplift_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks with no promotion at all; one row per kind, MarkDown1..MarkDown5.
 
     A kind is active when its amount is above 0; the baseline is the rows
-    whose markdown total is 0. Each merged row is emitted once per active
+    without any active kind. Each merged row is emitted once per active
     kind, or once as baseline, so a single grouped pass over at most five
     copies of the promoted rows computes all six groups; the one-row baseline
     is then attached to every kind.
     """
     merged = with_markdown_features(merged_rows(spark, data_dir, with_stores=False))
     tags = [F.when(F.col(c) > 0, F.lit(c)) for c in MARKDOWN_COLUMNS]
-    tags.append(F.when(~F.col("markdown_active_flag"), F.lit(BASELINE_TAG)))
+    tags.append(F.when(F.col("markdown_active_count") == 0, F.lit(BASELINE_TAG)))
     tagged = (merged.select(X, F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull()))
                             .alias("markdown")))
     stats = standard_stats(tagged, X, ["markdown"], count="n")
@@ -346,7 +346,7 @@ tagged AS (
   UNION ALL
   SELECT 'MarkDown5' AS markdown, Weekly_Sales FROM promo_rows WHERE MarkDown5 > 0
   UNION ALL
-  SELECT 'none', Weekly_Sales FROM promo_rows WHERE NOT markdown_active_flag
+  SELECT 'none', Weekly_Sales FROM promo_rows WHERE markdown_active_count = 0
 ),
 stats AS (
   SELECT markdown, CAST(count(Weekly_Sales) AS BIGINT) AS n, avg(Weekly_Sales) AS mean_sales,

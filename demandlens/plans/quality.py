@@ -6,6 +6,8 @@ the fact rows are reduced by partial aggregates before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from demandlens.operators.segmentation import two_sided, ranked_top
 from demandlens.operators.timeseries import cadence_summary, date_gaps, gap_counts, series_dates
 from demandlens.plans.inputs import merged_rows, parsed_sales, raw_tables, with_merged
 from demandlens.session import join_path, output_root
+from demandlens.sources.readers import source_columns
 from demandlens.sources.schemas import EXPORT_COLUMNS, MARKDOWN_COLUMNS, PAIR_KEYS
 from demandlens.sources.writers import write_parquet
 
@@ -163,20 +166,23 @@ def sign_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.try_divide(F.col("r.n") * 100.0, F.col("_rows")).alias("pct"))
 
 
-def required_columns_report(df: DataFrame, required: list[str] | None = None) -> DataFrame:
-    """One row per required column: whether ``df`` has a column of that name."""
-    required = required or EXPORT_COLUMNS
-    present = set(df.columns)
-    return df.sparkSession.createDataFrame(
-        [(c, c in present) for c in required], "column string, present boolean")
+def absent_columns(spark: SparkSession, data_dir: str) -> list[str]:
+    """Required export columns whose source table does not have them."""
+    found = source_columns(spark, data_dir)
+    source = {**dict.fromkeys(EXPORT_COLUMNS, "store_features"),
+              **dict.fromkeys(["Store", "Dept", "Date", "Weekly_Sales"], "dept_sales"),
+              **dict.fromkeys(["Type", "Size"], "stores")}
+    return [c for c in EXPORT_COLUMNS if c not in found[source[c]]]
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the written export against the sixteen required columns."""
-    from demandlens.plans.export import export_retail
+    """One row per required export column: whether its source table has it.
 
-    written = export_retail(spark, data_dir)
-    return required_columns_report(written)
+    Reads the tables' schemas only.
+    """
+    absent = absent_columns(spark, data_dir)
+    return spark.createDataFrame(
+        [(c, c not in absent) for c in EXPORT_COLUMNS], "column string, present boolean")
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,10 +215,12 @@ def rejected_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col(SALES_FLAG).alias("IsHoliday"))
 
 
-def quality_checks(merged: DataFrame, rejected_dates: DataFrame) -> DataFrame:
+def quality_checks(merged: DataFrame, rejected_dates: DataFrame,
+                   absent: Sequence[str] = ()) -> DataFrame:
     """All named quality counts of a merged table as ``check, n`` rows.
 
-    ``merged`` must carry the sales-side flag as ``IsHoliday_sales``. The
+    ``merged`` must carry the sales-side flag as ``IsHoliday_sales``; ``absent``
+    lists required columns that the sources lack. The
     counts come from three aggregates over the merged rows (one pass for the
     plain counts, one grouped by whole row, one over distinct series dates)
     plus one over the rejected rows.
@@ -225,7 +233,7 @@ def quality_checks(merged: DataFrame, rejected_dates: DataFrame) -> DataFrame:
         term = F.col(c).isNull()
         all_md_null = term if all_md_null is None else all_md_null & term
     export_cols = [c for c in EXPORT_COLUMNS if c in merged.columns]
-    missing_required = len(EXPORT_COLUMNS) - len(export_cols)
+    missing_required = len(set(EXPORT_COLUMNS) - set(export_cols) | set(absent))
     plain = merged.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("IsHoliday").isNull()).alias("unmatched_features"),
@@ -275,7 +283,7 @@ def retail_quality_report(spark: SparkSession, data_dir: str,
     """Validation job: write the named quality counts and return them."""
     merged = merged_rows(spark, data_dir, keep_sales_flag=True)
     rejected = parsed_sales(spark, data_dir).where(F.col("Date").isNull())
-    report = quality_checks(merged, rejected)
+    report = quality_checks(merged, rejected, absent_columns(spark, data_dir))
     path = join_path(output_dir or output_root(spark), "quality_report")
     return spark.read.parquet(write_parquet(report.coalesce(1), path))
 
@@ -364,8 +372,7 @@ cw AS (
 PAIR_CADENCE_SUMMARY_SQL = with_merged("""
 SELECT Store, Dept, min(Date) AS first_date, max(Date) AS last_date,
        CAST(count(*) AS BIGINT) AS n_weeks, CAST(sum(c) AS BIGINT) AS n_rows,
-       CAST(greatest(floor((max(Date) - min(Date)) / 7.0) + 1 - count(*), 0) AS BIGINT)
-         AS missing_weeks,
+       CAST(coalesce(sum(greatest(ceil(gap_days / 7.0) - 1, 0)), 0) AS BIGINT) AS missing_weeks,
        max(gap_days) AS longest_gap_days
 FROM (SELECT Store, Dept, Date, c,
              CAST(Date - lag(Date) OVER (PARTITION BY Store, Dept ORDER BY Date) AS INTEGER)

@@ -18,7 +18,7 @@ from demandlens.plans import charts, demand, quality, segments
 from demandlens.plans.export import export_retail
 from demandlens.plans.inputs import prebuilt_merged
 from demandlens.session import join_path, output_root
-from demandlens.sources.writers import read_latest, write_parquet
+from demandlens.sources.writers import latest_version, write_parquet
 
 Analysis = Callable[[SparkSession, str], DataFrame]
 
@@ -26,11 +26,14 @@ Analysis = Callable[[SparkSession, str], DataFrame]
 RUN_TABLES: dict[str, Analysis] = {
     "column_profile": quality.column_profile,
     "markdown_missing_report": quality.markdown_missing_report,
+    "holiday_flag_agreement": quality.holiday_flag_agreement,
+    "required_columns_check": quality.required_columns_check,
     "store_week_context_quality": quality.store_week_context_quality,
     "duplicate_row_count": quality.duplicate_row_count,
     "duplicate_key_count": quality.duplicate_key_count,
     "gap_distribution": quality.gap_distribution,
     "abnormal_gaps": quality.abnormal_gaps,
+    "series_gaps": quality.series_gaps,
     "pair_cadence_summary": quality.pair_cadence_summary,
     "sign_counts": quality.sign_counts,
     "coverage_summary": quality.coverage_summary,
@@ -43,6 +46,7 @@ RUN_TABLES: dict[str, Analysis] = {
     "seasonality_by_month": demand.seasonality_by_month,
     "holiday_uplift": demand.holiday_uplift,
     "holiday_delta": demand.holiday_delta,
+    "markdown_features": demand.markdown_features,
     "promo_uplift": demand.promo_uplift,
     "markdown_uplift_by_kind": demand.markdown_uplift_by_kind,
     "promotion_holiday_uplift_report": demand.promotion_holiday_uplift_report,
@@ -57,16 +61,20 @@ RUN_TABLES: dict[str, Analysis] = {
     "dept_weekly_series": segments.dept_weekly_series,
     "dept_weekly_wide": segments.dept_weekly_wide,
     "dept_seasonal_index": segments.dept_seasonal_index,
+    "pair_stats": segments.pair_stats,
     "pair_quadrants": segments.pair_quadrants,
     "representative_pairs": segments.representative_pairs,
     "quadrant_counts": segments.quadrant_counts,
     "representative_pair_series": segments.representative_pair_series,
+    "stability_tiers_abs_cv": segments.stability_tiers_abs_cv,
+    "stability_tiers_positive_mean": segments.stability_tiers_positive_mean,
     "tier_chart_table": segments.tier_chart_table,
     "sales_histogram": charts.sales_histogram,
     "signed_log_histogram": charts.signed_log_histogram,
     "holiday_delta_histogram": charts.holiday_delta_histogram,
     "store_cv_histogram": charts.store_cv_histogram,
     "sales_box_stats": charts.sales_box_stats,
+    "sales_box_outliers": charts.sales_box_outliers,
     "holiday_box_stats": charts.holiday_box_stats,
     "promo_box_stats": charts.promo_box_stats,
     "markdown_scatter_sample": charts.markdown_scatter_sample,
@@ -91,7 +99,8 @@ def run_eda(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
                     for n in ("pair_tiers", "high_impact_watch_list", "tier_summary")]
         segments.store_dept_scorecard(spark, data_dir, output_dir=out)
         written.append(("store_dept_scorecard", join_path(out, "store_dept_scorecard")))
-    rows = [(name, read_latest(spark, path).count(), path) for name, path in written]
+    finished = [(name, latest_version(spark, path)) for name, path in written]
+    rows = [(name, spark.read.parquet(path).count(), path) for name, path in finished]
     return spark.createDataFrame(rows, "table string, n_rows bigint, path string")
 
 

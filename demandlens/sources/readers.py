@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandlens.functions.expressions import null_missing_tokens, numeric_text
+from demandlens.functions.expressions import null_missing_tokens
 from demandlens.sources.schemas import RAW_SCHEMAS
 from demandlens.session import join_path
 
+# Decimal numbers, also without digits before or after the point or with an exponent.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TRUE_TOKENS = ["true", "t", "yes", "y", "1"]
 _FALSE_TOKENS = ["false", "f", "no", "n", "0"]
 
@@ -32,15 +34,14 @@ def _text_to_type(col: Column, dtype: T.DataType) -> Column:
                 .when(low.isin(_FALSE_TOKENS), F.lit(False)))
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         return F.when(text.rlike(r"^[+-]?[0-9]+$"), text).cast(dtype)
-    return numeric_text(text).cast(dtype)
+    return F.when(text.rlike(NUMBER), text).cast(dtype)
 
 
 def bind_schema(df: DataFrame, schema: T.StructType, from_text: bool = False) -> DataFrame:
     """Select the schema's columns by name and cast them to its types.
 
-    A column absent from the source is added as NULL of its declared type, so
-    that a later required-columns check can report it instead of the read
-    failing.
+    A column absent from the source is added as NULL of its declared type, so the
+    read does not fail; :func:`source_columns` tells which columns are absent.
     """
     present = set(df.columns)
     cols = []
@@ -65,6 +66,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     return bind_schema(spark.read.format(fmt).load(path), schema)
 
 
+def source_columns(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, set[str]]:
+    """Names of the columns that each export of a folder really has."""
+    return {name: set(spark.read.format(fmt).option("header", True).load(
+        join_path(data_dir, f"{name}.{fmt}")).columns) for name in RAW_SCHEMAS}
+
+
 def load_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                     paths: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Read ``stores``, ``store_features`` and ``dept_sales`` from a folder.

@@ -16,15 +16,18 @@ attempt of each batch: every input row lands exactly once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.operators.prepare import SALES_FLAG, parse_sales
-from demandlens.session import fresh_dir, join_path
+from demandlens.session import join_path, output_root
 from demandlens.sources.readers import bind_schema
 from demandlens.sources.schemas import DEPT_SALES_SCHEMA
 from demandlens.sources.writers import new_version_id
 
+SALES_FILES = "dept_sales*.parquet"
 SALES_COLUMNS = ["Store", "Dept", "Date", "Weekly_Sales", "IsHoliday"]
 
 
@@ -62,14 +65,12 @@ def run_sales_ingest(spark: SparkSession, source: str, table_dir: str, quarantin
     parsed = parse_sales(sales_file_stream(spark, source, fmt, file_glob, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         valid = batch.where(F.col("Date").isNotNull()).select(
             "Store", "Dept", "Date", "Weekly_Sales", F.col(SALES_FLAG).alias("IsHoliday"))
         rejected = batch.where(F.col("Date").isNull()).select(
             "Store", "Dept", "Date_raw", "Weekly_Sales", F.col(SALES_FLAG).alias("IsHoliday"))
         valid.write.mode("errorifexists").parquet(_batch_path(table_dir, batch_id))
         rejected.write.mode("errorifexists").parquet(_batch_path(quarantine_dir, batch_id))
-        batch.unpersist()
 
     writer = (parsed.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -111,26 +112,39 @@ def read_weekly_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     return latest.select("Date", "_t.total_sales", F.col("_t.n_rows").cast("long").alias("n_rows"))
 
 
+#: Files per micro-batch; the rest follows in the next ones.
+FILES_PER_BATCH = 1000
+
+
+def _progress_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of a job's output and progress: always the same for one source."""
+    return join_path(output_root(spark), f"{job}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
+
+
 def sales_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the sales export files of ``data_dir`` as a stream; return the table.
+    """Ingest the sales export of ``data_dir`` as a stream; return the table.
 
-    Uses fresh table, quarantine and checkpoint folders under the shared
-    checkpoint folder, processes everything available and stops.
+    The export is a file or a folder of part files. The job processes everything
+    available and stops. Its tables and its progress lie under the output folder,
+    so the next call for the same source only reads files that are new.
     """
-    base = fresh_dir(spark, "sales-ingest")
+    base = _progress_dir(spark, "sales-ingest", data_dir)
     table, quarantine = join_path(base, "sales"), join_path(base, "quarantine")
-    q = run_sales_ingest(spark, data_dir, table, quarantine, join_path(base, "checkpoint"),
-                         file_glob="dept_sales*.parquet")
+    q = run_sales_ingest(spark, join_path(data_dir, SALES_FILES), table, quarantine,
+                         join_path(base, "checkpoint"), max_files_per_trigger=FILES_PER_BATCH)
     q.awaitTermination()
     return read_ingested(spark, table)
 
 
 def weekly_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running weekly totals over the sales export files of ``data_dir``."""
-    base = fresh_dir(spark, "weekly-totals")
+    """Running weekly totals over the sales export of ``data_dir``.
+
+    Keeps its progress like :func:`sales_ingest_stream`.
+    """
+    base = _progress_dir(spark, "weekly-totals", data_dir)
     totals = join_path(base, "totals")
-    q = run_weekly_totals(spark, data_dir, totals, join_path(base, "checkpoint"),
-                          file_glob="dept_sales*.parquet")
+    q = run_weekly_totals(spark, join_path(data_dir, SALES_FILES), totals, join_path(base, "checkpoint"),
+                          max_files_per_trigger=FILES_PER_BATCH)
     q.awaitTermination()
     return read_weekly_totals(spark, totals)
 

@@ -311,3 +311,46 @@ def test_exact_quantiles_match_brute_force(spark):
             lo, hi = math.floor(pos), math.ceil(pos)
             want = vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
             assert x == pytest.approx(want, rel=1e-12, abs=1e-12)
+
+
+def test_moments_of_equal_values_are_zero_over_several_partitions(spark):
+    from demandlens.operators.stats import corrected_moments
+
+    for value, n in ((3.3, 400), (12.34, 196)):
+        df = spark.range(n, numPartitions=4).select(F.lit(value).alias("x"))
+        assert tuple(df.agg(*corrected_moments("x", F.count("x"))).first()) == (0.0, 0.0)
+
+
+def test_approximate_quantiles_follow_one_rule_for_every_group_size(spark):
+    import numpy as np
+
+    from demandlens.operators.quantiles import approx_quantiles
+
+    sizes = [1, 2, 3, 100, 1000, 100_000]
+    df = spark.createDataFrame([(n,) for n in sizes], "n long").select(
+        "n", F.explode(F.sequence(F.lit(1), "n")).alias("i")).select("n", (F.col("i") * F.col("i")).cast("double").alias("x"))
+    probs = {"p1": 0.01, "p25": 0.25, "p50": 0.5, "p99": 0.99}
+    for row in approx_quantiles(df, "x", probs, ["n"]).collect():
+        values = np.arange(1.0, row.n + 1) ** 2
+        for name, p in probs.items():
+            low, high = np.quantile(values, [max(p - 0.01, 0), min(p + 0.01, 1)])
+            assert low <= row[name] <= high
+
+
+def test_missing_weeks_are_counted_per_gap(spark):
+    from datetime import date, timedelta
+
+    from demandlens.operators.timeseries import cadence_summary
+
+    days = [0, 3, 28]  # the second date is off the weekly cadence
+    df = spark.createDataFrame([(1, date(2021, 1, 1) + timedelta(d)) for d in days], "s int, Date date")
+    assert cadence_summary(df, ["s"]).first().missing_weeks == 3
+
+
+def test_sample_is_the_first_rows_by_hash(spark):
+    from demandlens.operators.distribution import sample_rows
+
+    df = spark.range(20_000).withColumn("x", F.col("id") % 7)
+    want = df.orderBy(F.xxhash64(F.lit(42), "id", "x"), "id").limit(500).collect()
+    assert sorted(sample_rows(df, 500).collect()) == sorted(want)
+    assert sample_rows(df, 30_000).count() == 20_000

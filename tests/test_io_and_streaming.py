@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import assert_rows_match, duck_for, data_dir
+from demandlens.plans import quality
 from demandlens.plans.export import export_retail
 from demandlens.sources.readers import read_table
 from demandlens.sources.schemas import DEPT_SALES_SCHEMA, EXPORT_COLUMNS, STORE_FEATURES_SCHEMA
@@ -20,7 +21,7 @@ from demandlens.streaming import ingest
 
 def test_csv_binds_by_header_name_and_nulls_tokens(spark):
     folder = tempfile.mkdtemp(prefix="demandlens-csv-")
-    path = os.path.join(folder, "features data set.csv")
+    path = os.path.join(folder, "store_features.csv")
     # Made-up rows for the test; columns deliberately out of the declared order.
     with open(path, "w") as f:
         f.write("IsHoliday,Date,Store,MarkDown1,MarkDown2,MarkDown3,MarkDown4,MarkDown5,"
@@ -45,6 +46,38 @@ def test_parquet_writer_adds_versions_and_reads_the_newest(spark):
     assert spark.read.parquet(first).count() == 10 and first != second
 
 
+def test_reader_skips_a_version_that_is_not_finished(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="demandlens-pq-"), "t")
+    write_parquet(spark.range(10), path)
+    broken = write_parquet(spark.range(3), path)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert read_latest(spark, path).count() == 10
+
+
+def test_absent_source_columns_are_reported(spark):
+    folder = tempfile.mkdtemp(prefix="demandlens-absent-")
+    for name in ("dept_sales", "store_features", "stores"):
+        table = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
+        table.drop("CPI").write.parquet(os.path.join(folder, f"{name}.parquet"))
+    absent = {r.column for r in quality.required_columns_check(spark, folder).collect() if not r.present}
+    assert absent == {"CPI"}
+    report = {r.check: r.n for r in quality.retail_quality_report(spark, folder).collect()}
+    assert report["missing_required_columns"] == 1
+
+
+def test_registered_streams_read_part_files_and_resume(spark):
+    _, slices = _landing(3)
+    folder = tempfile.mkdtemp(prefix="demandlens-parts-")
+    table = os.path.join(folder, "dept_sales.parquet")
+    os.makedirs(table)
+    for i, rows in enumerate(slices):
+        pq.write_table(rows, os.path.join(table, f"part-{i}.parquet"))
+        so_far = spark.read.parquet(table)
+        valid = ingest.parse_sales(so_far).where("Date is not null").count()
+        assert ingest.sales_ingest_stream(spark, folder).count() == valid
+        assert ingest.weekly_totals_stream(spark, folder).agg(F.sum("n_rows")).first()[0] == valid
+
+
 def test_export_writes_sixteen_columns_and_quarantine(spark):
     folder = data_dir("odd") if os.path.isdir(data_dir("odd")) else data_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="demandlens-export-")
@@ -136,16 +169,16 @@ def test_stream_reads_csv_exports(spark):
     landing = os.path.join(base, "landing")
     os.makedirs(landing)
     # Made-up sales rows for the test, one with an impossible date.
-    with open(os.path.join(landing, "sales data-set.csv"), "w") as f:
-        f.write("Store,Dept,Date,Weekly_Sales,IsHoliday\n1,1,05/02/2010,24924.5,FALSE\n"
-                "1,2,31/02/2010,50605.27,FALSE\n2,1,5/2/2010,NA,TRUE\n")
+    with open(os.path.join(landing, "dept_sales.csv"), "w") as f:
+        f.write("Store,Dept,Date,Weekly_Sales,IsHoliday\n7,3,05/02/2021,.5,FALSE\n"
+                "7,4,31/02/2021,1e5,FALSE\n8,3,5/2/2021,NA,TRUE\n")
     table, quarantine = os.path.join(base, "t"), os.path.join(base, "q")
     ingest.run_sales_ingest(spark, landing, table, quarantine, os.path.join(base, "c"),
                             fmt="csv").awaitTermination()
     rows = sorted(map(tuple, ingest.read_ingested(spark, table).collect()))
     assert [(r[0], r[1], str(r[2]), r[3], r[4]) for r in rows] == [
-        (1, 1, "2010-02-05", 24924.5, False), (2, 1, "2010-02-05", None, True)]
+        (7, 3, "2021-02-05", 0.5, False), (8, 3, "2021-02-05", None, True)]
     assert ingest._newest_attempts(spark.read.parquet(quarantine)).select(
-        F.col("Date_raw")).first()[0] == "31/02/2010"
+        F.col("Date_raw")).first()[0] == "31/02/2021"
     assert [f.name for f in DEPT_SALES_SCHEMA.fields] == ["Store", "Dept", "Date", "Weekly_Sales",
                                                            "IsHoliday"]
