@@ -1,7 +1,8 @@
 """Prepare a document corpus for training, stage by stage.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns of ``documents``.
+tables. All but the last return the columns of ``documents``. Rows without a ``doc_id`` can't be traced to a
+decision; the first stage leaves them out.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from demandlens.session import fresh_dir, join_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any text in a language, and correct the others' ``lang``."""
-    found = identify(docs, train(docs)).where(F.col("language") != UNKNOWN)
-    return docs.join(found.select("doc_id", "language"), "doc_id").withColumn("lang", F.col("language")).select(*docs.columns)
+    found = identify(docs, train(docs)).where(F.col("language") != UNKNOWN).groupBy("doc_id").agg(F.max("language").alias("language"))
+    return docs.alias("doc").join(found.alias("found"), F.col("doc.doc_id") == F.col("found.doc_id")).select(
+        *[F.col("found.language").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of every group of near duplicates, and one row of it."""
+    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +42,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document appears as often as the mix takes it, rounded to whole copies.
     """
-    mixed = mix_sources(docs).withColumn("copies", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int"))
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return docs.join(mixed.where("copies > 0").select("doc_id", "copies"), "doc_id").withColumn("copy", copies).select(*docs.columns)
+    mixed = mix_sources(docs).groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("copies"))
+    return docs.alias("doc").join(mixed.where("copies > 0").alias("mixed"), F.col("doc.doc_id") == F.col("mixed.doc_id")).select(
+        F.struct("doc.*").alias("doc"), F.explode(F.array_repeat(F.lit(0), F.col("mixed.copies")))).select("doc.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -87,3 +87,21 @@ def test_pipeline_stages_take_effect(spark, tmp_path):
         assert docs.columns == columns or name == "tokens"
     assert sizes[0] >= sizes[1] > sizes[2] > sizes[3] and sizes[5] == sizes[4]
     assert docs.agg(F.max(F.col("start") + F.col("n_tokens")) == F.sum("n_tokens")).first()[0]
+
+
+def test_pipeline_stages_on_repeated_rows_and_clashing_columns(spark):
+    words = ["river stone amber cloud " * 5, "river stone amber cloud " * 5, "seven quiet lamps burn near an old harbour wall tonight", "12 34"]
+    rows = [(k, t, "aa", "s") for k, t in enumerate(words)] + [(2, words[2], "aa", "s"), (None, words[0], "aa", "s")]  # made up
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for name in ("language", "copies", "copy", "id", "kept", "found", "doc"):
+        docs = docs.withColumn(name, F.lit("clash"))
+    stages = dict(corpus_pipeline.STAGES)
+    ids = lambda df: sorted(r.doc_id for r in df.select("doc_id").collect())
+    known = stages["language"](spark, docs, "")
+    assert known.columns == docs.columns and ids(known) == [0, 1, 2, 2]
+    single = stages["near duplicates"](spark, docs, "")
+    assert single.columns == docs.columns and ids(single) == [0, 2, 3]
+    mixed = stages["mixing"](spark, docs, "")
+    assert mixed.columns == docs.columns and set(ids(mixed)) <= {0, 1, 2, 3} and ids(mixed).count(2) <= 4
+    empty = docs.where("false")
+    assert not any(stages[s](spark, empty, "").count() for s in ("language", "near duplicates", "mixing"))
