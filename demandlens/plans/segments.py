@@ -3,7 +3,8 @@
 Pair statistics are the one fact-sized aggregation here. Analyses that
 derive thresholds from them and then classify with those thresholds
 (quadrants, tiers, the watch list, the scorecard) compute the pair table once
-into the shared checkpoint folder and read every part from that copy.
+into the shared checkpoint folder and read every part from that copy. So do
+rankings from both ends, with their small store or department table.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def store_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_volatility_extremes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most and least volatile stores among stores with mean > 0."""
-    stores = store_table(merged_rows(spark, data_dir, with_stores=False))
+    stores = materialize(store_table(merged_rows(spark, data_dir, with_stores=False)))
     kept = stores.where((F.col("mean") > 0) & F.col("cv").isNotNull())
     out = two_sided(kept, [F.col("cv").desc(), F.col("Store").asc()],
                     [F.col("cv").asc(), F.col("Store").asc()], k, "most_volatile", "most_stable")
@@ -89,7 +90,7 @@ def dept_reverse() -> list:
 
 def dept_ranking(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The ``k`` departments with the highest and lowest mean sales."""
-    depts = dept_table(merged_rows(spark, data_dir, with_stores=False))
+    depts = materialize(dept_table(merged_rows(spark, data_dir, with_stores=False)))
     out = two_sided(depts, dept_order(), dept_reverse(), k, "top", "bottom")
     return out.select("side", "rank", "Dept", F.col("dept_weeks").cast("long"), "mean_sales",
                       "median_sales", "std_sales", "total_sales", "cv_sales")
@@ -102,7 +103,7 @@ def chosen_departments(merged: DataFrame, top: int = 3, bottom: int = 1) -> Data
     (a department can carry two labels when there are few departments). At
     most ``top + bottom`` rows.
     """
-    means = merged.where(F.col("Dept").isNotNull()).groupBy("Dept").agg(F.avg(X).alias("mean_sales"))
+    means = materialize(merged.where(F.col("Dept").isNotNull()).groupBy("Dept").agg(F.avg(X).alias("mean_sales")))
     first = ranked_top(means, dept_order(), top).select(
         "Dept", F.concat(F.lit("top_"), F.col("rank")).alias("label"))
     last = ranked_top(means, dept_reverse(), bottom).select(
@@ -225,17 +226,17 @@ def stability_tiers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs and revenue per stability tier."""
-    return tier_summary_table(_tiers(spark, data_dir))
+    return tier_summary_table(tier_table(_pairs_once(spark, data_dir)))
 
 
 def tier_chart_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three named tiers in chart order."""
-    return tier_chart(tier_summary_table(_tiers(spark, data_dir)))
+    return tier_chart(tier_summary_table(tier_table(_pairs_once(spark, data_dir))))
 
 
 def high_impact_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch list of high-volume, highly volatile pairs."""
-    return high_impact_table(_tiers(spark, data_dir))
+    return high_impact_table(tier_table(_pairs_once(spark, data_dir)))
 
 
 def scorecard(pairs: DataFrame) -> DataFrame:
