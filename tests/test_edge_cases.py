@@ -29,8 +29,9 @@ from demandlens.operators.timeseries import (
     normalize_by_mean,
     rolling_mean,
 )
-from demandlens.plans.demand import flag_uplift, markdown_uplift_by_kind, with_markdown_features
+from demandlens.plans.demand import flag_uplift, markdown_uplift_by_kind, sign_rates_by_holiday, with_markdown_features
 from demandlens.plans.quality import _duplicates, context_quality
+from demandlens.plans.segments import dept_ranking, tier_summary
 
 SALES_DDL = "Store bigint, Dept int, Date string, Weekly_Sales double, IsHoliday boolean"
 FEATURES_DDL = ("Store bigint, Date string, Temperature double, Fuel_Price double, MarkDown1 string, "
@@ -171,12 +172,34 @@ def test_context_quality(spark):
     assert got == {1: (3, 3, 1, 1, 1), 2: (0, 1, 0, 0, 0)}
 
 
-def test_sign_rates_keep_nulls_in_denominator(spark):
-    df = spark.createDataFrame([(-1.0,), (0.0,), (5.0,), (None,)], "Weekly_Sales double")
-    rows = F.count(F.lit(1))
-    got = df.agg((F.count_if(F.col("Weekly_Sales") < 0) / rows).alias("neg"),
-                 (F.count_if(F.col("Weekly_Sales") == 0) / rows).alias("zero")).first()
-    assert (got.neg, got.zero) == (0.25, 0.25)
+def sales_folder(spark, tmp_path, series):
+    """Made-up exports of one store: per department, one sales value a week."""
+    week = lambda k: (date(2010, 2, 5) + timedelta(weeks=k)).strftime("%d/%m/%Y")
+    sales = [(1, dept, week(k), v, False) for dept, values in series.items() for k, v in enumerate(values)]
+    features = [(1, week(k), 20.0, 3.0, *[None] * 5, 211.0, 8.0, False) for k in range(max(map(len, series.values())))]
+    for name, rows in {"dept_sales": sales, "store_features": features, "stores": [(1, "A", 100)]}.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_sign_rates_keep_nulls_in_denominator(spark, tmp_path):
+    folder = sales_folder(spark, tmp_path, {1: [-1.0, 0.0, 5.0, None]})
+    assert [tuple(r) for r in sign_rates_by_holiday(spark, folder).collect()] == [(False, 0.25, 0.25)]
+
+
+def test_department_ranking_from_both_ends(spark, tmp_path):
+    folder = sales_folder(spark, tmp_path, {1: [10.0, 30.0], 2: [5.0, 5.0], 3: [6.0, 8.0]})
+    got = {(r.side, r["rank"]): r for r in dept_ranking(spark, folder, k=2).collect()}
+    assert {key: r.Dept for key, r in got.items()} == {("top", 1): 1, ("top", 2): 3, ("bottom", 1): 2, ("bottom", 2): 3}
+    first = got["top", 1]
+    assert (first.dept_weeks, first.mean_sales, first.median_sales, first.total_sales) == (2, 20.0, 20.0, 40.0)
+    assert first.std_sales == pytest.approx(200 ** 0.5) and first.cv_sales == pytest.approx(200 ** 0.5 / 20)
+
+
+def test_tier_summary_of_literal_series(spark, tmp_path):
+    folder = sales_folder(spark, tmp_path, {1: [10.0] * 12, 2: [10.0, 30.0] * 6, 3: [0.0, 40.0] * 6, 4: [99.0] * 11})
+    got = {r.stability_tier: (r.pair_count, r.avg_mean_sales, r.total_sales, round(r.sales_share, 9)) for r in tier_summary(spark, folder).collect()}
+    assert got == {"Stable": (1, 10.0, 120.0, 0.2), "Semi-Volatile": (1, 20.0, 240.0, 0.4), "Highly Volatile": (1, 20.0, 240.0, 0.4)}
 
 
 def test_quantiles_interpolate(spark):
