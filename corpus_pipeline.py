@@ -21,9 +21,8 @@ from demandlens.session import fresh_dir, join_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any text in a language, and correct the others' ``lang``."""
-    found = identify(docs, train(docs)).where(F.col("language") != UNKNOWN).groupBy("doc_id").agg(F.max("language").alias("language"))
-    return docs.alias("doc").join(found.alias("found"), F.col("doc.doc_id") == F.col("found.doc_id")).select(
-        *[F.col("found.language").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
+    found = identify(docs, train(docs), carry=docs.columns).where((F.col("language") != UNKNOWN) & F.col("doc_id").isNotNull())
+    return found.select(*[F.col("language").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,13 +10,14 @@ of its letters.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandlens.llm.tables import table
 from demandlens.llm.words import Alphabet, Words, scan, slices
@@ -132,12 +133,14 @@ def best_labels(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     return np.array(labels[::-1])
 
 
-def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", switch: float = SWITCH) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", switch: float = SWITCH,
+             carry: Sequence[str] = ()) -> DataFrame:
     """Language of every row, with the spans of each language.
 
     Returns ``id_col``, ``language``, ``score`` (the share of letters, 0 to 1, in words of that
     language) and ``spans`` (language, first word, end word). A null text, one without a
-    letter, or an empty model gives ``und``, 0 and no spans. Other columns are ignored.
+    letter, or an empty model gives ``und``, 0 and no spans. Columns named in ``carry`` come back in a struct ``row``,
+    which saves joining the result with long texts; others are ignored.
     """
     size = max(1 << 16, (4 << 20) // max(4, len(model.languages)))
     kind = pa.list_(pa.struct([("language", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -157,11 +160,13 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
                 spans = [{"language": model.languages[labels[s]], "start": s, "end": e} for s, e in zip(edges, edges[1:])]
                 out.append((model.languages[letters.argmax()], float(letters.max() / letters.sum()), spans))
             language, score, spans = zip(*out)
-            yield pa.record_batch({"id": rows["id"], "language": pa.array(language), "score": pa.array(score), "spans": pa.array(spans, kind)})
+            yield pa.record_batch({"id": rows["id"], "language": pa.array(language), "score": pa.array(score), "spans": pa.array(spans, kind),
+                                   **({"row": rows["row"]} if carry else {})})
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(label, "id long, language string, score double, spans array<struct<language:string,start:long,end:long>>"
-                           ).withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                       *([F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row")] if carry else []))
+    schema = StructType.fromDDL("id long, language string, score double, spans array<struct<language:string,start:long,end:long>>")
+    return rows.mapInArrow(label, StructType(schema.fields + rows.schema.fields[2:])).withColumnRenamed("id", id_col)
 
 
 def held_out(id_col: str = "doc_id"):
