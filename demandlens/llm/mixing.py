@@ -3,8 +3,10 @@
 Sources share a number of words by weight, but none beyond what its repeats allow.
 The mix consists of blocks of equal size. They go to the sources by highest quotient
 (target divided by 1, 3, 5, ...), so every source has an integer quota near its target, and
-so has every shard, as shards take the blocks in that order. A source fills its blocks
-from its documents in a seeded random order, starting again after the last one.
+so has every shard, as shards take the blocks in that order. What whole blocks leave open or
+exceed is evened out within each source, so every source gives its target, however small.
+A source fills its blocks from its documents in a seeded random order, starting again after
+the last one.
 """
 
 from __future__ import annotations
@@ -55,8 +57,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 share: float = 1.5, repeats: float = 2.0, blocks: int = BLOCKS, seed: int = 0) -> DataFrame:
     """How many words of every document the mix takes, repeats included.
 
-    Returns ``id_col``, ``size`` (words), ``source_size``, ``target`` and ``taken``. A source's taken words differ from its
-    target by less than about one block, a ``blocks``-th of the mix. A null or wordless text has size 0 and gives nothing; rows
+    Returns ``id_col``, ``size`` (words), ``source_size``, ``target`` and ``taken``. A source's taken words are its
+    target, rounded. A null or wordless text has size 0 and gives nothing; rows
     without a source are a source of their own. The same rows and ``seed`` give the same mix. Other columns are ignored.
     """
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
@@ -65,12 +67,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     placed = saved(running_totals(sized.withColumn("named", F.col("source").isNotNull()), ["named", "source", "order", "id"], {"start": "size"}, "mix"), "mix")
     sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("start").alias("first"))
     targets = saved(source_targets(sources.select("source", "source_size"), weights, share, repeats), "targets")
-    quotas = block_quotas(targets, blocks).groupBy("source").agg(F.sum("quota").alias("quota")).withColumnRenamed("source", "quota_source")
-    block = targets.agg(F.sum("target") / blocks).first()[0] or 0.0
-    plan = targets.join(quotas, F.col("source").eqNullSafe(F.col("quota_source")), "left").join(
+    plan = targets.join(
         sources.select(F.col("source").alias("first_source"), "first"), F.col("source").eqNullSafe(F.col("first_source"))).select(
         F.col("source").alias("plan_source"), "source_size", "target", "first",
-        F.least(F.round(F.coalesce("quota", F.lit(0)) * block), F.floor(F.col("source_size") * repeats)).cast("long").alias("words"))
+        F.least(F.round("target"), F.floor(F.col("source_size") * repeats)).cast("long").alias("words"))
     joined = placed.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
     at = F.col("start") - F.col("first")
     whole = F.floor(F.col("words") / F.greatest("source_size", F.lit(1)))

@@ -202,6 +202,13 @@ def test_mix_meets_its_targets(documents, texts):
     assert sorted(map(tuple, mix_sources(documents, blocks=500).collect())) == sorted(map(tuple, got))
 
 
+def test_mix_takes_sources_smaller_than_a_block(spark):
+    sizes = {"big": 20_000, "small": 3, "tiny": 1}
+    docs = spark.createDataFrame([(k, "word " * n, s) for k, (s, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    got = {r.doc_id: (r.taken, r.target) for r in mix_sources(docs, blocks=100).collect()}
+    assert got[1] == (6, 6.0) and got[2] == (2, 2.0) and got[0][0] == round(got[0][1])
+
+
 def test_apportionment_gives_blocks_by_highest_quotient(spark):
     sources = spark.createDataFrame([("a", 100), ("b", 1000), (None, 1000), ("empty", 0)], "source string, source_size long")
     targets = {r.source: r.target for r in source_targets(sources).collect()}
