@@ -47,9 +47,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and return every document's place and length in them."""
+    """Write the token files and return every document's place and length in them.
+
+    Documents come in random order, so that each file holds the sources in about the proportions of the mix.
+    """
     path = join_path(fresh_dir(spark, "tokens"), "shards")
-    return read_token_files(write_token_files(docs, path), path).select(
+    return read_token_files(write_token_files(docs, path, order=F.rand(0)), path).select(
         "doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
 
 

@@ -3,8 +3,8 @@
 Sources share a number of words by weight, but none beyond what its repeats allow.
 The mix consists of blocks of equal size. They go to the sources by highest quotient
 (target divided by 1, 3, 5, ...), so every source has an integer quota near its target, and
-so has every shard, as shards take the blocks in that order. What whole blocks leave open or
-exceed is evened out within each source, so every source gives its target, however small.
+so has every shard, as shards take the blocks in that order. A source's blocks are stretched
+or shrunk to its exact target; one too small for a block puts all its words into one shard.
 A source fills its blocks from its documents in a seeded random order, starting again after
 the last one.
 """
@@ -54,10 +54,11 @@ def block_quotas(targets: DataFrame, blocks: int = BLOCKS, shards: int = 16) ->
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: Sequence[float] = WEIGHTS,
-                share: float = 1.5, repeats: float = 2.0, blocks: int = BLOCKS, seed: int = 0) -> DataFrame:
+                share: float = 1.5, repeats: float = 2.0, blocks: int = BLOCKS, shards: int = 16, seed: int = 0) -> DataFrame:
     """How many words of every document the mix takes, repeats included.
 
-    Returns ``id_col``, ``size`` (words), ``source_size``, ``target`` and ``taken``. A source's taken words are its
+    Returns ``id_col``, ``size`` (words), ``source_size``, ``target``, ``taken`` and ``shards``: the shard of the document's first
+    copy, of its second and so on, the last of which may be cut. A copy goes where its first word falls. A source's taken words are its
     target, rounded. A null or wordless text has size 0 and gives nothing; rows
     without a source are a source of their own. The same rows and ``seed`` give the same mix. Other columns are ignored.
     """
@@ -67,18 +68,29 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     placed = saved(running_totals(sized.withColumn("named", F.col("source").isNotNull()), ["named", "source", "order", "id"], {"start": "size"}, "mix"), "mix")
     sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("start").alias("first"))
     targets = saved(source_targets(sources.select("source", "source_size"), weights, share, repeats), "targets")
-    plan = targets.join(
+    quotas = block_quotas(targets, blocks, shards).groupBy(F.col("source").alias("quota_source")).agg(
+        F.collect_list(F.struct("shard", "quota")).alias("quotas"))  # at most one entry per shard
+    any_shard = F.struct(F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(shards)).alias("shard"), F.lit(1).cast("long").alias("quota"))
+    dealt = F.coalesce("quotas", F.array(any_shard))
+    up_to = lambda shard: F.aggregate(F.filter(dealt, lambda q: q["shard"] <= shard), F.lit(0).cast("long"), lambda n, q: n + q["quota"])
+    plan = targets.join(quotas, F.col("source").eqNullSafe(F.col("quota_source")), "left").join(
         sources.select(F.col("source").alias("first_source"), "first"), F.col("source").eqNullSafe(F.col("first_source"))).select(
         F.col("source").alias("plan_source"), "source_size", "target", "first",
-        F.least(F.round("target"), F.floor(F.col("source_size") * repeats)).cast("long").alias("words"))
+        F.least(F.round("target"), F.floor(F.col("source_size") * repeats)).cast("long").alias("words"),
+        F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda shard: up_to(shard) / up_to(F.lit(shards - 1))).alias("ends"))
     joined = placed.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
     at = F.col("start") - F.col("first")
     whole = F.floor(F.col("words") / F.greatest("source_size", F.lit(1)))
     rest = F.col("words") - whole * F.col("source_size")
     taken = whole * F.col("size") + F.greatest(F.least(rest - at, F.col("size")), F.lit(0))
-    return joined.select(F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("long").alias("taken"))
+    copies = F.ceil((F.col("words") - at) / F.col("source_size"))
+    shard_at = lambda word: F.size(F.filter("ends", lambda end: end * F.col("words") <= word))
+    placed_in = F.when((F.col("size") > 0) & (F.col("words") > at), F.transform(
+        F.sequence(F.lit(0).cast("long"), copies - 1), lambda copy: shard_at(at + copy * F.col("source_size"))))
+    return joined.select(F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("long").alias("taken"),
+                         F.coalesce(placed_in, F.array().cast("array<int>")).alias("shards"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that the mix of all sources, weighted 5, 2 and 1 in turn, takes from every document."""
+    """Words that the mix of all sources, weighted 5, 2 and 1 in turn, takes from every document, and their shards."""
     return mix_sources(table(spark, folder, "documents"))

@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlens.llm.tables import saved, table, text_bytes
@@ -134,8 +134,8 @@ def _filesystem(uri: str):
 
 
 def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
-                      tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize a text column into shard files below ``path``, in ascending id order.
+                      tokenizer_dir: str | None = None, order: Column | None = None) -> DataFrame:
+    """Tokenize a text column into shard files below ``path``, in ascending order of ids or of ``order``.
 
     Returns one row per finished file: ``file``, ``first_id``, ``last_id``, ``tokens`` and
     ``start`` (tokens in all files before it). A null text is empty and has only the end
@@ -168,11 +168,13 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
         if ids:
             yield finish()
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                       *([] if order is None else [order.alias("order")]))
+    by = "id" if order is None else "order"
     ranges = text_bytes(docs, text_col) // RANGE_BYTES + 1
-    files = saved(rows.repartitionByRange(ranges, "id").sortWithinPartitions("id").mapInArrow(
+    files = saved(rows.repartitionByRange(ranges, by).sortWithinPartitions(by).mapInArrow(
         write, "file string, first_id long, last_id long, tokens long"), "token-files")
-    before = Window.orderBy("first_id", "last_id").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    before = Window.orderBy("first_id", "last_id", "file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 
 

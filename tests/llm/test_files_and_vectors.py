@@ -55,6 +55,12 @@ def test_token_files_round_trip(documents, texts, tokenizer, tmp_path):
         start += len(want)
 
 
+def test_token_files_of_the_pipeline_mix_sources_grouped_by_id(spark):
+    docs = spark.createDataFrame([(k, "word", "ab"[k // 500]) for k in range(1000)], "doc_id long, text string, source string")
+    placed = corpus_pipeline.write_tokens(spark, docs, "").orderBy("start").limit(500)
+    assert 150 < placed.where("doc_id < 500").count() < 350
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(5, 24))

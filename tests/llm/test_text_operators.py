@@ -209,6 +209,17 @@ def test_mix_takes_sources_smaller_than_a_block(spark):
     assert got[1] == (6, 6.0) and got[2] == (2, 2.0) and got[0][0] == round(got[0][1])
 
 
+def test_mix_deals_every_source_over_the_shards(spark):
+    docs = spark.createDataFrame([(k, "one two three four", "ab"[k // 400]) for k in range(800)], "doc_id long, text string, source string")
+    words = Counter()
+    for r in mix_sources(docs, shards=4).collect():
+        assert len(r.shards) == -(-r.taken // r["size"])
+        for copy, shard in enumerate(r.shards):
+            words["ab"[r.doc_id // 400], shard] += min(r["size"], r.taken - copy * r["size"])
+    # "a" stops at 3,200 words, "b" gives the other 1,600; each shard gets a quarter of both.
+    assert words == {(s, k): pytest.approx(n, abs=8) for s, n in (("a", 800), ("b", 400)) for k in range(4)}
+
+
 def test_apportionment_gives_blocks_by_highest_quotient(spark):
     sources = spark.createDataFrame([("a", 100), ("b", 1000), (None, 1000), ("empty", 0)], "source string, source_size long")
     targets = {r.source: r.target for r in source_targets(sources).collect()}
