@@ -32,13 +32,14 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-#: A long unbroken string with a digit or with capitals inside.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: A digit or capitals inside; strings of letters alone need a long part that is no word.
 MIXED = re.compile(r"(?=.*[A-Za-z])(?:.*[0-9]|(?:.*[a-z][A-Z]){3})", re.S)
 DIGEST_LENGTHS = (32, 40, 48, 56, 64, 96, 128)
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 #: Names made of words and numbers, such as ``max_retry_count_2`` or ``page-12-of-30``.
 NAME = re.compile(r"(?:[A-Za-z]{3,}|[0-9]{1,4})(?:[_/-]+(?:[A-Za-z]{2,}|[0-9]{1,4}))+")
+LETTERS = re.compile(r"[A-Za-z]{8,}")
 CHARS_PER_TOKEN = 2.0
 
 
@@ -51,13 +52,20 @@ def _encoding(path: str):
     return tiktoken.Encoding("secrets", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _is_dense(string: str, encoding, chars_per_token: float) -> bool:
+    return len(string) < chars_per_token * len(encoding.encode_ordinary(string))
+
+
 def is_random(string: str, encoding, chars_per_token: float = CHARS_PER_TOKEN) -> bool:
     """Whether a string has too few characters per token for words or a known identifier."""
-    if not MIXED.match(string) or UUID.fullmatch(string) or NAME.fullmatch(string):
+    if UUID.fullmatch(string):
         return False
     if len(string) in DIGEST_LENGTHS and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", string):
         return False
-    return len(string) < chars_per_token * len(encoding.encode_ordinary(string))
+    if not MIXED.match(string) or NAME.fullmatch(string):
+        if not any(_is_dense(part, encoding, chars_per_token) for part in LETTERS.findall(string)):
+            return False
+    return _is_dense(string, encoding, chars_per_token)
 
 
 def secret_spans(text: str, encoding, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandlens.llm import near_duplicates as near
+from demandlens.llm import secret_scan
 from demandlens.llm.language import best_labels, document_languages, held_out, identify, train
 from demandlens.llm.mixing import block_quotas, mix_sources, source_targets
 from demandlens.llm.phrase_index import build_index, contamination, phrase_matches
@@ -146,6 +148,17 @@ def test_secrets_by_pattern_and_by_token_efficiency(spark):
     assert got == {1: [("assign", 2, 22)], 2: [], 3: [("access", 0, 20)], 4: [("hex", 0, 32)], 5: [("random", 4, 27)], 6: [], 7: [], 8: []}
 
 
+def test_random_keys_of_letters_alone():
+    encoding = secret_scan._encoding(os.path.join(os.environ["TOKENIZER_DIR"], secret_scan.VOCABULARY))
+    spans = lambda text: secret_scan.secret_spans(text, encoding)
+    # All keys below are made up for this test.
+    for key in ("qzxkvbwjhpfmtrcqlkvxzw", "QZXKVBWJHPFMTRCQLKVXZW"):
+        assert spans(f"see {key} here") == [("random", 4, 26)]
+    for word in ("internationalization", "Geschwindigkeitsbegrenzung", "anticonstitutionnellement", "electroencefalografista",
+                 "download/documents/reports/quarterly", "INTERNATIONALIZATION"):
+        assert spans(word) == []
+
+
 def test_languages_of_held_out_rows_and_mixed_texts(spark, documents, tmp_path):
     rng = random.Random(5)
     word = lambda letters: "".join(rng.choice(letters) for _ in range(5))
