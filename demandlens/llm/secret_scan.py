@@ -8,7 +8,8 @@ Four kinds of spans are reported:
 * ``random``: a string that a byte-pair vocabulary can only encode with few characters
   per token. Words of any language encode well; random keys don't. Known digests
   (hex of a usual digest length), UUIDs and plain numbers or names are left out, as is
-  anything inside another span.
+  anything inside another span. Readable words joined to a key, as in a path or a setting,
+  neither hide it nor belong to its span.
 """
 
 from __future__ import annotations
@@ -40,6 +41,10 @@ UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 #: Names made of words and numbers, such as ``max_retry_count_2`` or ``page-12-of-30``.
 NAME = re.compile(r"(?:[A-Za-z]{3,}|[0-9]{1,4})(?:[_/-]+(?:[A-Za-z]{2,}|[0-9]{1,4}))+")
 LETTERS = re.compile(r"[A-Za-z]{8,}")
+#: What may be a word between separators, also in camel case.
+WORD = re.compile(r"(?<![A-Za-z0-9])(?:(?:[A-Z]?[a-z]{2,})+|[A-Z]{3,})(?![A-Za-z0-9])")
+SEPARATORS = "+/_=-"
+LEAST_LENGTH = 20
 CHARS_PER_TOKEN = 2.0
 
 
@@ -68,15 +73,31 @@ def is_random(string: str, encoding, chars_per_token: float = CHARS_PER_TOKEN) -
     return _is_dense(string, encoding, chars_per_token)
 
 
+def random_parts(string: str, encoding, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[int, int]]:
+    """Spans of random strings between the readable words of an unbroken string, or else all of it if that is random."""
+    words = [m.span() for m in WORD.finditer(string) if len(m[0]) > 2 and not _is_dense(m[0], encoding, chars_per_token)]
+    found = []
+    for start, end in zip([0, *(b for _, b in words)], [*(a for a, _ in words), len(string)]):
+        if start:
+            start = end - len(string[start:end].lstrip(SEPARATORS))
+        if end < len(string):
+            end = start + len(string[start:end].rstrip(SEPARATORS))
+        if end - start >= LEAST_LENGTH and is_random(string[start:end], encoding, chars_per_token):
+            found.append((start, end))
+    return found or [(0, len(string))] * is_random(string, encoding, chars_per_token)
+
+
 def secret_spans(text: str, encoding, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:
     """Spans of one text as (kind, start, end), by start and then by kind."""
     found = [(m.start(), 0, "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [(m.start(), k, kind, m.end()) for k, kind, pattern in ((1, "access", ACCESS), (2, "hex", HEX))
               for m in pattern.finditer(text)]
+    known = list(found)
     for m in CANDIDATE.finditer(text):
-        inside = any(a < m.end() and m.start() < b for a, _, _, b in found)
-        if not inside and is_random(m[0], encoding, chars_per_token):
-            found.append((m.start(), 3, "random", m.end()))
+        for start, end in random_parts(m[0], encoding, chars_per_token):
+            start, end = m.start() + start, m.start() + end
+            if not any(a < end and start < b for a, _, _, b in known):
+                found.append((start, 3, "random", end))
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 

@@ -148,12 +148,14 @@ def test_secrets_by_pattern_and_by_token_efficiency(spark):
     assert got == {1: [("assign", 2, 22)], 2: [], 3: [("access", 0, 20)], 4: [("hex", 0, 32)], 5: [("random", 4, 27)], 6: [], 7: [], 8: []}
 
 
-def test_random_keys_of_letters_alone():
+def test_random_keys_of_letters_alone_and_behind_words():
     encoding = secret_scan._encoding(os.path.join(os.environ["TOKENIZER_DIR"], secret_scan.VOCABULARY))
     spans = lambda text: secret_scan.secret_spans(text, encoding)
     # All keys below are made up for this test.
     for key in ("qzxkvbwjhpfmtrcqlkvxzw", "QZXKVBWJHPFMTRCQLKVXZW"):
         assert spans(f"see {key} here") == [("random", 4, 26)]
+    for before in ("client_credentials_production=", "download/documents/reports/"):
+        assert spans(before + "Zx9Kq2Lw8Vn4Rt7Yp3Mb") == [("random", len(before), len(before) + 20)]
     for word in ("internationalization", "Geschwindigkeitsbegrenzung", "anticonstitutionnellement", "electroencefalografista",
                  "download/documents/reports/quarterly", "INTERNATIONALIZATION"):
         assert spans(word) == []
