@@ -1,8 +1,8 @@
 """Prepare a document corpus for training, stage by stage.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns of ``documents``. Rows without a ``doc_id`` can't be traced to a
-decision; the first stage leaves them out.
+tables. All but the last return the columns of ``documents``. Stages decide on rows, not on ids: rows with a
+repeated or missing ``doc_id`` are documents of their own.
 """
 
 from __future__ import annotations
@@ -19,21 +19,37 @@ from demandlens.llm.token_files import read_token_files, write_token_files
 from demandlens.session import fresh_dir, join_path
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Every row in a struct ``doc``, with a unique ``key``. Written once, so that all later steps see the same keys."""
+    return saved(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")), "keyed")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language, and correct the others' ``lang``."""
-    found = identify(docs, train(docs), carry=docs.columns).where((F.col("language") != UNKNOWN) & F.col("doc_id").isNotNull())
+    """Drop documents without any text in a language, and correct the others' ``lang``.
+
+    If no document has a label, there is no language to know, and all stay as they are.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs
+    found = identify(docs, model, carry=docs.columns).where(F.col("language") != UNKNOWN)
     return found.select(*[F.col("language").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates, and one row of it."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of every group of near duplicates."""
+    rows = keyed(docs)
+    groups = near_duplicates(rows.select("key", "doc.text"), "key").select("key", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    kept = groups.join(rows.select("key", "doc.doc_id"), "key").groupBy("component_id").agg(first.alias("first")).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = contamination(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = keyed(docs)
+    found = contamination(rows.select(F.col("key").alias("doc_id"), "doc.text"), table(spark, sf_dir, "benchmark"))
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("key")), "key", "left_anti").select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +57,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document appears as often as the mix takes it, rounded to whole copies.
     """
-    mixed = mix_sources(docs).groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("copies"))
-    return docs.alias("doc").join(mixed.where("copies > 0").alias("mixed"), F.col("doc.doc_id") == F.col("mixed.doc_id")).select(
-        F.struct("doc.*").alias("doc"), F.explode(F.array_repeat(F.lit(0), F.col("mixed.copies")))).select("doc.*")
+    rows = keyed(docs)
+    copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    mixed = mix_sources(rows.select("key", "doc.text", "doc.source"), "key").select("key", copies.alias("copies")).where("copies > 0")
+    return rows.join(mixed, "key").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -102,12 +102,16 @@ def test_pipeline_stages_on_repeated_rows_and_clashing_columns(spark):
     for name in ("language", "copies", "copy", "id", "kept", "found", "doc"):
         docs = docs.withColumn(name, F.lit("clash"))
     stages = dict(corpus_pipeline.STAGES)
-    ids = lambda df: sorted(r.doc_id for r in df.select("doc_id").collect())
+    ids = lambda df: sorted((r.doc_id for r in df.select("doc_id").collect()), key=lambda i: -1 if i is None else i)
     known = stages["language"](spark, docs, "")
-    assert known.columns == docs.columns and ids(known) == [0, 1, 2, 2]
+    assert known.columns == docs.columns and ids(known) == [None, 0, 1, 2, 2]
     single = stages["near duplicates"](spark, docs, "")
     assert single.columns == docs.columns and ids(single) == [0, 2, 3]
     mixed = stages["mixing"](spark, docs, "")
-    assert mixed.columns == docs.columns and set(ids(mixed)) <= {0, 1, 2, 3} and ids(mixed).count(2) <= 4
+    assert mixed.columns == docs.columns and set(ids(mixed)) <= {None, 0, 1, 2, 3} and ids(mixed).count(2) <= 4
+    unlabelled = stages["language"](spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert unlabelled.columns == docs.columns and ids(unlabelled) == [None, 0, 1, 2, 2, 3]
+    other = docs.where("doc_id = 2").limit(1).union(docs.where("doc_id = 0").withColumn("doc_id", F.lit(2).cast("long")))
+    assert ids(stages["near duplicates"](spark, other, "")) == [2, 2]  # two texts under one id
     empty = docs.where("false")
     assert not any(stages[s](spark, empty, "").count() for s in ("language", "near duplicates", "mixing"))
