@@ -117,8 +117,9 @@ def best_labels(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     """Most likely language number of every word if each change costs ``switch``."""
     best = int(scores.sum(axis=0).argmax())
     gain = np.concatenate([np.zeros((1, scores.shape[1])), np.cumsum(scores - scores[:, [best]], axis=0)])
-    # One label is optimal if no run of words gains more from another than one change costs.
-    if (gain[1:] - np.minimum.accumulate(gain[:-1], axis=0)).max() <= switch:
+    # A path of two or more runs has one change less than runs, so at least half a change per run. One label is
+    # optimal if no run of words gains more than that from another.
+    if (gain[1:] - np.minimum.accumulate(gain[:-1], axis=0)).max() <= switch / 2:
         return np.full(len(scores), best)
     now, back = [0.0] * scores.shape[1], []
     for row in scores.tolist():

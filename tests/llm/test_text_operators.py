@@ -188,6 +188,8 @@ def test_best_labels_match_all_paths():
         scores = rng.normal(size=(6, 3)) * 3
         worth = lambda path: sum(scores[i, k] for i, k in enumerate(path)) - 2.0 * sum(a != b for a, b in zip(path, path[1:]))
         assert worth(best_labels(scores, 2.0)) == pytest.approx(max(map(worth, itertools.product(range(3), repeat=6))))
+    # The third label is the best single one, but the first and then the second are worth more.
+    assert best_labels(np.array([[15.0, -35, 0], [-35, 15, 0]]), 20.0).tolist() == [0, 1]
 
 
 @pytest.mark.parametrize("shards", [16, 5, 1])
