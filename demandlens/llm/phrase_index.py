@@ -63,14 +63,14 @@ def _phrase_blocks(items: DataFrame, id_col: str, text_col: str, blocks: int) ->
 
 
 def find_phrases(terms: np.ndarray, counts: np.ndarray, positions: np.ndarray, text_of: np.ndarray,
-                 phrases: np.ndarray, slop: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Where phrases (one row of word hashes each) start: phrase and position numbers.
+                 phrases: np.ndarray, slop: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where phrases (one row of word hashes each) stand: phrase numbers, first positions and lengths inside the text.
 
     ``terms`` are the sorted distinct words, ``counts`` and ``positions`` their
     postings and ``text_of`` the text of every position.
     """
     if not len(terms) or not len(phrases):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     place = np.minimum(np.searchsorted(terms, phrases), len(terms) - 1)
     which = np.flatnonzero((terms[place] == phrases).all(axis=1))
     place = place[which]
@@ -82,20 +82,23 @@ def find_phrases(terms: np.ndarray, counts: np.ndarray, positions: np.ndarray, t
     many = counts[rarest].astype(np.int64)
     row = np.repeat(row, many)
     offset = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-    start = positions[begin[rarest][row] + offset].astype(np.int64) - rarity[row, 0]
+    found = positions[begin[rarest][row] + offset].astype(np.int64)
+    start = found - rarity[row, 0]
     length = phrases.shape[1]
-    inside = (start >= 0) & (start + length <= len(text_of))
-    row, start = row[inside], start[inside]
-    same = text_of[start] == text_of[start + length - 1] if len(start) else np.zeros(0, bool)
-    row, start = row[same], start[same]
+    # Every word is searched in the text of the rarest one only.
+    edges = np.searchsorted(text_of, np.arange(text_of[-1] + 2))
+    first, end = edges[text_of[found]], edges[text_of[found] + 1]
+    inside = (start >= first - slop) & (start + length <= end + slop)
+    row, start, first, end = row[inside], start[inside], first[inside], end[inside]
     for k in range(1, length):
         word = rarity[row, k]
         term = place[row, word].astype(np.int64) << 32
-        low = np.maximum(start + word - slop, 0)
+        low, high = np.maximum(start + word - slop, first), np.minimum(start + word + slop, end - 1)
         at = np.minimum(np.searchsorted(postings, term + low), len(postings) - 1)
-        near = (postings[at] >= term + low) & (postings[at] <= term + start + word + slop)
-        row, start = row[near], start[near]
-    return which[row], start
+        near = (postings[at] >= term + low) & (postings[at] <= term + high)
+        row, start, first, end = row[near], start[near], first[near], end[near]
+    begin = np.maximum(start, first)
+    return which[row], begin, np.minimum(start + length, end) - begin
 
 
 def phrase_matches(index: DataFrame, items: DataFrame, item_id: str = "item_id", item_text: str = "text",
@@ -125,8 +128,8 @@ def phrase_matches(index: DataFrame, items: DataFrame, item_id: str = "item_id",
                         starts = [np.arange(item_first[i], item_first[i + 1] - length + 1) for i in mine]
                         owner = np.repeat(mine, [len(s) for s in starts])
                         phrases = words[np.concatenate(starts)[:, None] + np.arange(length)]
-                        which, at = find_phrases(terms, counts, positions, text_of, phrases, slop)
-                        hit |= covered(at, int(length), len(hit))
+                        which, at, inside = find_phrases(terms, counts, positions, text_of, phrases, slop)
+                        hit |= covered(at, inside, len(hit))
                         found |= set(zip(text_of[at].tolist(), owner[which].tolist()))
                 held = [[] for _ in row["ids"]]
                 for text, item in sorted(found):

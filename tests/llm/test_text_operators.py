@@ -138,6 +138,10 @@ def test_phrases_can_match_within_a_distance(spark):
     index = build_index(docs)
     held = lambda slop: {r.id for r in phrase_matches(index, item, slop=slop).collect() if r["items"]}
     assert held(0) == {2} and held(1) == {1, 2}
+    edges = spark.createDataFrame([(1, "y x"), (2, "y y"), (3, "p alpha q beta"), (4, "gamma r")], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([("xy", "x y"), ("abc", "alpha beta gamma")], "item_id string, text string")
+    held = lambda slop: {r.id: r["items"] for r in phrase_matches(build_index(edges), items, slop=slop).collect() if r["items"]}
+    assert held(2) == {1: ["xy"]} and held(1) == {}
 
 
 def test_secrets_by_pattern_and_by_token_efficiency(spark):
