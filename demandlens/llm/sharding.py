@@ -12,19 +12,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.tables import running_totals, saved, table
+from demandlens.llm.tables import join_counted, running_totals, saved, table
 
 #: Groups of equal texts below this share of a shard are never cut.
 WHOLE_GROUP = 0.05
 
 
-def as_number(column: Column) -> Column:
-    """Text as a number that sorts the same way (by its first 6 bytes); null is 0."""
-    first = F.rpad(F.hex(F.substring(column.cast("binary"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(first, 16, 10).cast("double"), F.lit(0.0))
+def numbered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace text columns by the numbers of their distinct values in sorted order."""
+    total = rows.count()
+    for c in columns:
+        values = running_totals(rows.groupBy(c).agg(F.count("*").alias("n"), F.lit(1).alias("one")), [c], {"number": "one"}, "values")
+        rows = join_counted(rows, values.select(c, "n", F.col("number").cast("double").alias("number")), c, "n", total).drop(c, "n").withColumnRenamed("number", c)
+    return rows
 
 
 def _widest(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -68,13 +71,13 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = saved(docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("key"), *[as_number(F.col(d).cast("string")).alias(f"d_{d}") for d in dimensions]), "rows")
+        F.xxhash64(text).alias("key"), *[F.coalesce(F.col(d).cast("string"), F.lit("")).alias(f"d_{d}") for d in dimensions]), "rows")
     names = ["d_size", *[f"d_{d}" for d in dimensions]]
     limit = (rows.agg(F.sum("size")).first()[0] or 0) * WHOLE_GROUP / shards
     # Groups above the limit: fewer than shards / WHOLE_GROUP of them exist.
     large = rows.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).where(
         (F.col("bytes") > limit) & (F.col("n") > 1)).select("key", F.lit(True).alias("large"))
-    parted = saved(rows.join(F.broadcast(large), "key", "left").withColumn(
+    parted = saved(numbered(rows, names[1:]).join(F.broadcast(large), "key", "left").withColumn(
         "part", F.when(F.col("large"), F.xxhash64("id")).otherwise(0)).drop("large"), "rows")
     units = parted.groupBy("key", "part").agg(
         F.max("size").cast("double").alias("d_size"), F.sum("size").alias("size"), *[F.min(d).alias(d) for d in names[1:]])

@@ -210,6 +210,11 @@ def test_shards_are_even_and_complete(documents, texts, shards):
     assert max(size.values()) <= sum(size.values()) / shards + max(r["size"] for r in got)
 
 
+def test_shards_split_sources_that_begin_alike(spark):
+    docs = spark.createDataFrame([(k, f"text {k:03}", "en", f"https://crawl_{k % 4}") for k in range(400)], "doc_id long, text string, lang string, source string")
+    assert {(r.shard, r.doc_id % 4) for r in shard_documents(docs, 4).collect()} == {(k, k) for k in range(4)}
+
+
 def test_mix_meets_its_targets(documents, texts):
     got = mix_sources(documents, blocks=500).collect()
     source = {r.doc_id: r.source for r in documents.collect()}
