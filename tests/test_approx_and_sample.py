@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import duck_for, data_dir
+from sql_checks import duck_for, data_dir
 from demandlens.plans import charts, demand, segments
 from demandlens.plans.inputs import with_merged
 

@@ -10,7 +10,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import assert_rows_match, duck_for, data_dir
+from sql_checks import assert_rows_match, duck_for, data_dir
 from demandlens.plans import quality
 from demandlens.plans.export import export_retail
 from demandlens.sources.readers import read_table

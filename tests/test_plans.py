@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from sql_checks import data_dir
 from demandlens.plans import charts, demand, quality, segments
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
