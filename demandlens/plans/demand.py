@@ -237,10 +237,14 @@ def store_size_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_bin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales statistics per store size bin, empty bins included."""
-    merged = merged_rows(spark, data_dir)
-    binned, edges = size_bins(merged_stores(spark, data_dir))
-    rows = merged.join(binned.select("Store", "Size", "bin"), on=["Store", "Size"], how="inner")
+    """Sales statistics per store size bin, empty bins included.
+
+    The three columns it needs of the merged rows are saved once; the stores, the bins, the statistics and the
+    medians all read that copy.
+    """
+    merged = materialize(merged_rows(spark, data_dir).select("Store", "Size", X).where(F.col("Store").isNotNull() & F.col("Size").isNotNull()))
+    binned, edges = size_bins(merged.select("Store", "Size").distinct())
+    rows = merged.join(binned.select("Store", "bin"), on="Store", how="inner")
     stats = standard_stats(rows, X, ["bin"])
     frame = bin_frame(edges)
     out = frame.join(stats, on="bin", how="left")

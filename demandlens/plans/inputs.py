@@ -42,6 +42,11 @@ def prebuilt_merged(data_dir: str, merged: DataFrame) -> Iterator[None]:
         _PREBUILT.pop(data_dir, None)
 
 
+def prebuilt(data_dir: str) -> DataFrame | None:
+    """The merged rows that :func:`prebuilt_merged` serves for ``data_dir``, if any."""
+    return _PREBUILT.get(data_dir)
+
+
 def merged_rows(spark: SparkSession, data_dir: str, with_stores: bool = True,
                 keep_sales_flag: bool = False, fmt: str = "parquet") -> DataFrame:
     """The merged weekly rows built from the exports in ``data_dir``."""

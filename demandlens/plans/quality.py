@@ -7,17 +7,22 @@ the fact rows are reduced by partial aggregates before any shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
+
+from demandlens.functions.expressions import numeric_text, parse_day_first_date
 
 from demandlens.operators.prepare import SALES_FLAG, parse_features, valid_sales
 from demandlens.operators.segmentation import two_sided, ranked_top
 from demandlens.operators.timeseries import cadence_summary, date_gaps, gap_counts, series_dates
-from demandlens.plans.inputs import merged_rows, parsed_sales, raw_tables, with_merged
+from demandlens.plans.export import export_retail
+from demandlens.plans.inputs import merged_rows, parsed_sales, prebuilt, raw_tables, with_merged
 from demandlens.session import join_path, output_root
-from demandlens.sources.readers import source_columns
-from demandlens.sources.schemas import EXPORT_COLUMNS, MARKDOWN_COLUMNS, PAIR_KEYS
+from demandlens.sources.readers import read_source, source_columns
+from demandlens.sources.schemas import EXPORT_COLUMNS, MARKDOWN_COLUMNS, PAIR_KEYS, RAW_SCHEMAS
 from demandlens.sources.writers import write_parquet
 
 
@@ -176,13 +181,43 @@ def absent_columns(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per required export column: whether its source table has it.
+    """One row per required export column: whether the written merged table has it.
 
-    Reads the tables' schemas only.
+    Writes the export, unless a run has just done so, and reads its schema only.
     """
-    absent = absent_columns(spark, data_dir)
-    return spark.createDataFrame(
-        [(c, c not in absent) for c in EXPORT_COLUMNS], "column string, present boolean")
+    written = set((prebuilt(data_dir) or export_retail(spark, data_dir)).columns)
+    return spark.createDataFrame([(c, c in written) for c in EXPORT_COLUMNS], "column string, present boolean")
+
+
+def source_report(source: str, rows: DataFrame, schema: StructType) -> DataFrame:
+    """Per expected column of one source: whether it is there, and its missing and unusable values.
+
+    Text is unusable if the merge can't turn it into a date or an amount. Names match in exact case; one pass reads
+    the source, and columns that aren't expected are not read at all.
+    """
+    place = {name: i for i, name in enumerate(rows.columns)}
+    types = [f.dataType for f in rows.schema.fields]
+    rows = rows.toDF(*[f"c{i}" for i in range(len(types))])  # names that differ only in case stay apart
+
+    def counts(name: str) -> Column:
+        if name not in place:
+            values = [F.lit(False), F.lit(None).cast("long"), F.lit(None).cast("long")]
+        else:
+            kind, value = types[place[name]], F.col(f"c{place[name]}")
+            missing = value.isNull() | F.isnan(value) if isinstance(kind, (DoubleType, FloatType)) else value.isNull()
+            usable = {"Date": parse_day_first_date, **dict.fromkeys(MARKDOWN_COLUMNS, numeric_text)}.get(name)
+            bad = value.isNotNull() & usable(value).isNull() if usable and isinstance(kind, StringType) else F.lit(False)
+            values = [F.lit(True), F.count_if(missing), F.count_if(bad)]
+        return F.struct(F.lit(name).alias("column"), *[v.alias(n) for v, n in zip(values, ("present", "n_null", "n_unusable"))])
+
+    return rows.agg(F.count(F.lit(1)).alias("n_rows"), F.array(*[counts(f.name) for f in schema.fields]).alias("columns")).select(
+        "n_rows", F.inline("columns")).select(F.lit(source).alias("source"), "column", "present", "n_rows", "n_null", "n_unusable")
+
+
+def source_export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake check of the three exports before any join."""
+    reports = [source_report(name, read_source(spark, data_dir, name), schema) for name, schema in RAW_SCHEMAS.items()]
+    return reduce(DataFrame.unionByName, reports)
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,3 +472,19 @@ SELECT check_name AS check, CAST(n AS BIGINT) AS n FROM (
       AND MarkDown2 IS NULL AND MarkDown3 IS NULL AND MarkDown4 IS NULL AND MarkDown5 IS NULL)
   UNION ALL SELECT 'gaps_not_7', (SELECT count(*) FROM gaps WHERE gap_days IS NOT NULL AND gap_days <> 7)
   UNION ALL SELECT 'missing_required_columns', 0)""", _GAPS_CTE)
+
+_DAY = "regexp_full_match(Date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND try_strptime(Date, '%d/%m/%Y') IS NOT NULL"
+
+
+def _source_sql(name: str) -> str:
+    rows = []
+    for field in RAW_SCHEMAS[name].fields:
+        c, isnan = field.name, f" OR isnan({field.name})" if isinstance(field.dataType, DoubleType) else ""
+        usable = _DAY if c == "Date" else f"regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]+)?')" if c in MARKDOWN_COLUMNS else "true"
+        rows.append(f"SELECT '{name}' AS source, '{c}' AS column, true AS present, CAST(count(*) AS BIGINT) AS n_rows, "
+                    f"CAST(count(*) FILTER ({c} IS NULL{isnan}) AS BIGINT) AS n_null, "
+                    f"CAST(count(*) FILTER ({c} IS NOT NULL AND NOT ({usable})) AS BIGINT) AS n_unusable FROM {name}")
+    return "\nUNION ALL ".join(rows)
+
+
+SOURCE_EXPORT_REPORT_SQL = "\nUNION ALL ".join(map(_source_sql, RAW_SCHEMAS))

@@ -66,10 +66,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     return bind_schema(spark.read.format(fmt).load(path), schema)
 
 
+def read_source(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One export exactly as it arrived: its own columns, types and text."""
+    return spark.read.format(fmt).option("header", True).load(join_path(data_dir, f"{name}.{fmt}"))
+
+
 def source_columns(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, set[str]]:
     """Names of the columns that each export of a folder really has."""
-    return {name: set(spark.read.format(fmt).option("header", True).load(
-        join_path(data_dir, f"{name}.{fmt}")).columns) for name in RAW_SCHEMAS}
+    return {name: set(read_source(spark, data_dir, name, fmt).columns) for name in RAW_SCHEMAS}
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet",

@@ -20,6 +20,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandlens.operators.prepare import SALES_FLAG, parse_sales
 from demandlens.session import join_path, output_root
@@ -31,28 +32,34 @@ SALES_FILES = "dept_sales*.parquet"
 SALES_COLUMNS = ["Store", "Dept", "Date", "Weekly_Sales", "IsHoliday"]
 
 
-def sales_file_stream(spark: SparkSession, source: str, fmt: str = "parquet",
-                      file_glob: str | None = None, max_files_per_trigger: int | None = None
-                      ) -> DataFrame:
-    """Raw sales rows from files arriving in ``source``, bound by name."""
+def file_stream(spark: SparkSession, source: str, schema: StructType, fmt: str = "parquet", file_glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw rows from export files arriving in ``source``, bound to ``schema`` by name."""
     reader = spark.readStream.format(fmt)
     if fmt == "csv":
-        text_schema = ", ".join(f"`{f.name}` string" for f in DEPT_SALES_SCHEMA.fields)
+        text_schema = ", ".join(f"`{f.name}` string" for f in schema.fields)
         reader = reader.option("header", True).schema(text_schema)
     else:
-        reader = reader.schema(DEPT_SALES_SCHEMA)
+        reader = reader.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return bind_schema(reader.load(source), DEPT_SALES_SCHEMA, from_text=(fmt == "csv"))
+    return bind_schema(reader.load(source), schema, from_text=(fmt == "csv"))
+
+
+def sales_file_stream(spark: SparkSession, source: str, fmt: str = "parquet",
+                      file_glob: str | None = None, max_files_per_trigger: int | None = None
+                      ) -> DataFrame:
+    """Raw sales rows from files arriving in ``source``."""
+    return file_stream(spark, source, DEPT_SALES_SCHEMA, fmt, file_glob, max_files_per_trigger)
 
 
-def _batch_path(base: str, batch_id: int) -> str:
+def batch_path(base: str, batch_id: int) -> str:
     return join_path(base, f"batch={batch_id}", f"attempt={new_version_id()}")
 
 
-def _newest_attempts(rows: DataFrame) -> DataFrame:
+def newest_attempts(rows: DataFrame) -> DataFrame:
     """Rows of the newest attempt of every batch (partition columns dropped)."""
     chosen = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
     return rows.join(chosen, on=["batch", "attempt"], how="left_semi")
@@ -69,8 +76,8 @@ def run_sales_ingest(spark: SparkSession, source: str, table_dir: str, quarantin
             "Store", "Dept", "Date", "Weekly_Sales", F.col(SALES_FLAG).alias("IsHoliday"))
         rejected = batch.where(F.col("Date").isNull()).select(
             "Store", "Dept", "Date_raw", "Weekly_Sales", F.col(SALES_FLAG).alias("IsHoliday"))
-        valid.write.mode("errorifexists").parquet(_batch_path(table_dir, batch_id))
-        rejected.write.mode("errorifexists").parquet(_batch_path(quarantine_dir, batch_id))
+        valid.write.mode("errorifexists").parquet(batch_path(table_dir, batch_id))
+        rejected.write.mode("errorifexists").parquet(batch_path(quarantine_dir, batch_id))
 
     writer = (parsed.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -81,7 +88,7 @@ def run_sales_ingest(spark: SparkSession, source: str, table_dir: str, quarantin
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested sales table: every batch folder, without the batch id."""
-    return _newest_attempts(spark.read.parquet(table_dir)).select(*SALES_COLUMNS)
+    return newest_attempts(spark.read.parquet(table_dir)).select(*SALES_COLUMNS)
 
 
 def run_weekly_totals(spark: SparkSession, source: str, totals_dir: str, checkpoint: str,
@@ -95,7 +102,7 @@ def run_weekly_totals(spark: SparkSession, source: str, totals_dir: str, checkpo
                    F.count(F.lit(1)).alias("n_rows")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(_batch_path(totals_dir, batch_id))
+        batch.write.mode("errorifexists").parquet(batch_path(totals_dir, batch_id))
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -106,7 +113,7 @@ def run_weekly_totals(spark: SparkSession, source: str, totals_dir: str, checkpo
 
 def read_weekly_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """Current totals: for each Date, the row of the latest batch that updated it."""
-    rows = _newest_attempts(spark.read.parquet(totals_dir))
+    rows = newest_attempts(spark.read.parquet(totals_dir))
     latest = rows.groupBy("Date").agg(
         F.max_by(F.struct("total_sales", "n_rows"), F.col("batch")).alias("_t"))
     return latest.select("Date", "_t.total_sales", F.col("_t.n_rows").cast("long").alias("n_rows"))
@@ -116,7 +123,7 @@ def read_weekly_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
 FILES_PER_BATCH = 1000
 
 
-def _progress_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+def progress_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """The folder of a job's output and progress: always the same for one source."""
     return join_path(output_root(spark), f"{job}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
 
@@ -128,7 +135,7 @@ def sales_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     available and stops. Its tables and its progress lie under the output folder,
     so the next call for the same source only reads files that are new.
     """
-    base = _progress_dir(spark, "sales-ingest", data_dir)
+    base = progress_dir(spark, "sales-ingest", data_dir)
     table, quarantine = join_path(base, "sales"), join_path(base, "quarantine")
     q = run_sales_ingest(spark, join_path(data_dir, SALES_FILES), table, quarantine,
                          join_path(base, "checkpoint"), max_files_per_trigger=FILES_PER_BATCH)
@@ -141,7 +148,7 @@ def weekly_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Keeps its progress like :func:`sales_ingest_stream`.
     """
-    base = _progress_dir(spark, "weekly-totals", data_dir)
+    base = progress_dir(spark, "weekly-totals", data_dir)
     totals = join_path(base, "totals")
     q = run_weekly_totals(spark, join_path(data_dir, SALES_FILES), totals, join_path(base, "checkpoint"),
                           max_files_per_trigger=FILES_PER_BATCH)

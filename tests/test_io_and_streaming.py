@@ -59,8 +59,10 @@ def test_absent_source_columns_are_reported(spark):
     for name in ("dept_sales", "store_features", "stores"):
         table = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
         table.drop("CPI").write.parquet(os.path.join(folder, f"{name}.parquet"))
-    absent = {r.column for r in quality.required_columns_check(spark, folder).collect() if not r.present}
-    assert absent == {"CPI"}
+    absent = [r for r in quality.source_export_report(spark, folder).collect() if not r.present]
+    assert [(r.source, r.column, r.n_null, r.n_unusable) for r in absent] == [("store_features", "CPI", None, None)]
+    # The export fills the absent column with nulls, so it still has all sixteen.
+    assert all(r.present for r in quality.required_columns_check(spark, folder).collect())
     report = {r.check: r.n for r in quality.retail_quality_report(spark, folder).collect()}
     assert report["missing_required_columns"] == 1
 
