@@ -23,7 +23,7 @@ from demandlens.operators.quantiles import (
     join_by_keys,
 )
 from demandlens.operators.stats import group_stats, share_of_total
-from demandlens.session import checkpoint_dir
+from demandlens.session import fresh_dir
 
 PAIR = ["Store", "Dept"]
 TIER_ORDER = ["Stable", "Semi-Volatile", "Highly Volatile"]
@@ -31,12 +31,14 @@ QUADRANT_SEP = " × "
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut lineage.
+    """Write ``df`` once below the shared checkpoint folder and read it back.
 
-    Later uses read the saved copy, so every consumer sees identical values.
+    This cuts the lineage, and every later use sees identical values. The copy is Parquet, so each use
+    reads only its columns.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "saved")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def entity_stats(df: DataFrame, keys: Sequence[str], x: str = "Weekly_Sales",

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.session import fresh_dir
+from demandlens.operators.segmentation import materialize
 from demandlens.sources.schemas import PAIR_KEYS
 
 GROUPS = 6
@@ -34,9 +34,7 @@ def group_shapes(shapes: DataFrame, groups: int = GROUPS, starts: int = STARTS)
     k-means runs from several starts until no centre moves; the tightest result counts. ``distance`` is measured to the
     mean shape of the pair's group.
     """
-    path = fresh_dir(shapes.sparkSession, "shapes")
-    shapes.write.parquet(path)
-    saved = shapes.sparkSession.read.parquet(path).withColumn("features", array_to_vector("shape"))
+    saved = materialize(shapes).withColumn("features", array_to_vector("shape"))
     if saved.isEmpty():
         return saved.select(*PAIR_KEYS, F.lit(0).alias("shape_group"), F.lit(0.0).alias("distance"))
     fit = lambda seed: KMeans(k=groups, seed=seed, maxIter=200, tol=0.0, initSteps=5).fit(saved)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from demandlens.operators.forecast import forecast, simulate_stock, stock_policy
 from demandlens.operators.panel import PANEL_COLUMNS, split_by_time, weekly_panel, with_features
 from demandlens.operators.prepare import parse_features
+from demandlens.operators.segmentation import materialize
 from demandlens.plans.inputs import raw_tables, with_merged
 from demandlens.plans.segments import stability_tiers
-from demandlens.session import fresh_dir, join_path, output_root
+from demandlens.session import join_path, output_root
 from demandlens.sources.schemas import PAIR_KEYS
 from demandlens.sources.writers import write_parquet
 
@@ -28,9 +29,7 @@ def panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly panel, written once to the shared checkpoint folder, for analyses that read it several times."""
-    path = fresh_dir(spark, "panel")
-    panel_rows(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    return materialize(panel_rows(spark, data_dir))
 
 
 def weekly_demand_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

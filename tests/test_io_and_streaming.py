@@ -140,7 +140,7 @@ def test_ingest_stream_survives_restart_and_replay(spark):
     want = duck_for(folder).execute(ingest.SALES_INGEST_SQL).fetchall()
     assert_rows_match(got, want)
     total = sum(s.num_rows for s in slices)
-    kept = ingest._newest_attempts(spark.read.parquet(quarantine))
+    kept = ingest.newest_attempts(spark.read.parquet(quarantine))
     assert len(got) + kept.count() == total
 
 
@@ -180,7 +180,7 @@ def test_stream_reads_csv_exports(spark):
     rows = sorted(map(tuple, ingest.read_ingested(spark, table).collect()))
     assert [(r[0], r[1], str(r[2]), r[3], r[4]) for r in rows] == [
         (7, 3, "2021-02-05", 0.5, False), (8, 3, "2021-02-05", None, True)]
-    assert ingest._newest_attempts(spark.read.parquet(quarantine)).select(
+    assert ingest.newest_attempts(spark.read.parquet(quarantine)).select(
         F.col("Date_raw")).first()[0] == "31/02/2021"
     assert [f.name for f in DEPT_SALES_SCHEMA.fields] == ["Store", "Dept", "Date", "Weekly_Sales",
                                                            "IsHoliday"]
