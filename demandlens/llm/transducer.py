@@ -67,8 +67,11 @@ class Transducer:
     def from_parts(cls, parts: list[bytes]) -> Transducer:
         return cls(*(np.frombuffer(p, kind) for p, kind in zip(parts, (np.int64, np.int32, np.int64, bool))))
 
-    def ordinals(self, words: Words, which: np.ndarray) -> np.ndarray:
-        """Ordinal of each word in ``which``, with A-Z as a-z; -1 if it is no term. All words advance together."""
+    def ordinals(self, words: Words, which: np.ndarray, begins: bool = False) -> np.ndarray:
+        """Ordinal of each word in ``which``, with A-Z as a-z; -1 if it is no term. All words advance together.
+
+        With ``begins``, a word has the ordinal of the shortest term that it begins with.
+        """
         found = np.full(len(which), -1, np.int64)
         if not len(self.keys):
             return found
@@ -81,7 +84,8 @@ class Transducer:
             arc, here, at, end = arc[alive], here[alive], at[alive] + 1, end[alive]
             state, total = self.targets[arc].astype(np.int64), total[alive] + self.skips[arc]
             done = at == end
-            term = done & self.final[state]
+            term = (done | begins) & self.final[state]
             found[here[term]] = total[term]
+            done |= term
             here, at, end, state, total = here[~done], at[~done], end[~done], state[~done], total[~done]
         return found
