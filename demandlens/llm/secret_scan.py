@@ -41,8 +41,8 @@ UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 #: Names made of words and numbers, such as ``max_retry_count_2`` or ``page-12-of-30``.
 NAME = re.compile(r"(?:[A-Za-z]{3,}|[0-9]{1,4})(?:[_/-]+(?:[A-Za-z]{2,}|[0-9]{1,4}))+")
 LETTERS = re.compile(r"[A-Za-z]{8,}")
-#: What may be a word between separators, also in camel case.
-WORD = re.compile(r"(?<![A-Za-z0-9])(?:(?:[A-Z]?[a-z]{2,})+|[A-Z]{3,})(?![A-Za-z0-9])")
+#: What may be a word between separators, also in camel case. Nothing is given back, so a long run takes one pass.
+WORD = re.compile(r"(?<![A-Za-z0-9])(?:(?:[A-Z]?[a-z]{2,}+)++|[A-Z]{3,}+)(?![A-Za-z0-9])")
 SEPARATORS = "+/_=-"
 LEAST_LENGTH = 20
 CHARS_PER_TOKEN = 2.0
