@@ -3,8 +3,8 @@
 Sources share a number of words by weight, but none beyond what its repeats allow.
 The mix consists of blocks of equal size. They go to the sources by highest quotient
 (target divided by 1, 3, 5, ...), so every source has an integer quota near its target, and
-so has every shard, as shards take the blocks in that order. A source's blocks are stretched
-or shrunk to its exact target; one too small for a block puts all its words into one shard.
+so has every shard, as shards take the blocks in that order. The blocks with a quotient above any value are
+the targets divided by it, rounded: so quotas follow without listing blocks, and blocks can be small enough for the smallest source.
 A source fills its blocks from its documents in a seeded random order, starting again after
 the last one.
 """
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from demandlens.llm.tables import running_totals, saved, table
 
 WEIGHTS = (5, 2, 1)
-BLOCKS = 10_000
+#: The mix has at least this many blocks, and every source at least ``LEAST_BLOCKS``, unless a block is one word.
+BLOCKS, LEAST_BLOCKS = 10_000, 50
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -42,15 +43,16 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, share
 
 
 def block_quotas(targets: DataFrame, blocks: int = BLOCKS, shards: int = 16) -> DataFrame:
-    """Blocks of each source in each shard: ``source``, ``shard`` and ``quota``, all blocks together ``blocks``."""
-    every = Window.partitionBy()
-    # No source gets more seats than its exact share, raised by half a seat per source, plus one.
-    most = F.ceil(F.col("target") / F.sum("target").over(every) * (blocks + F.count("*").over(every) / 2) + 1)
-    seats = targets.where("target > 0").withColumn("most", most).select(
-        "source", "target", F.explode(F.sequence(F.lit(0).cast("long"), "most")).alias("seat")).withColumn("quotient", F.col("target") / (2 * F.col("seat") + 1))
-    order = Window.orderBy(F.desc("quotient"), F.col("source").isNull(), "source")  # about ``blocks`` rows
-    return seats.withColumn("number", F.row_number().over(order) - 1).where(F.col("number") < blocks).groupBy(
-        "source", F.floor(F.col("number") * shards / blocks).alias("shard")).agg(F.count("*").alias("quota"))
+    """Add ``block`` (words in each block) and ``upto``: the source's blocks in the shards up to each one, the last being all.
+
+    A source wins its k-th block (from 0) with the quotient target / (2k + 1), so target / 2q of its blocks, rounded, have
+    a quotient of q or more. Each shard takes all blocks down to a lower q than the one before it; the last stops at half a block.
+    """
+    every = Window.partitionBy()  # one row per source
+    least = F.min(F.when(F.col("target") > 0, F.col("target"))).over(every) / LEAST_BLOCKS
+    block = F.greatest(F.floor(F.least(F.sum("target").over(every) / blocks, least)), F.lit(1))
+    quota = lambda shard: F.floor(F.col("target") * shard / (F.col("block") * shards) + 0.5)
+    return targets.withColumn("block", F.coalesce(block, F.lit(1))).withColumn("upto", F.transform(F.sequence(F.lit(1), F.lit(shards)), quota))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: Sequence[float] = WEIGHTS,
@@ -58,9 +60,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """How many words of every document the mix takes, repeats included.
 
     Returns ``id_col``, ``size`` (words), ``source_size``, ``target``, ``taken`` and ``shards``: the shard of the document's first
-    copy, of its second and so on, the last of which may be cut. A copy goes where its first word falls. A source's taken words are its
-    target, rounded. A null or wordless text has size 0 and gives nothing; rows
-    without a source are a source of their own. The same rows and ``seed`` give the same mix. Other columns are ignored.
+    copy, of its second and so on, the last of which may be cut. A copy goes where its first word falls. A source's taken words are those
+    in its blocks, but no more than ``repeats`` times its size. A null or wordless text has size 0 and gives nothing; rows
+    without a source are a source of their own. The same rows and ``seed`` give the same mix. Rows with the same id and
+    source follow each other; those without an id count as one id. Other columns are ignored.
     """
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")).withColumn(
@@ -68,23 +71,17 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     placed = saved(running_totals(sized.withColumn("named", F.col("source").isNotNull()), ["named", "source", "order", "id"], {"start": "size"}, "mix"), "mix")
     sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("start").alias("first"))
     targets = saved(source_targets(sources.select("source", "source_size"), weights, share, repeats), "targets")
-    quotas = block_quotas(targets, blocks, shards).groupBy(F.col("source").alias("quota_source")).agg(
-        F.collect_list(F.struct("shard", "quota")).alias("quotas"))  # at most one entry per shard
-    any_shard = F.struct(F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(shards)).alias("shard"), F.lit(1).cast("long").alias("quota"))
-    dealt = F.coalesce("quotas", F.array(any_shard))
-    up_to = lambda shard: F.aggregate(F.filter(dealt, lambda q: q["shard"] <= shard), F.lit(0).cast("long"), lambda n, q: n + q["quota"])
-    plan = targets.join(quotas, F.col("source").eqNullSafe(F.col("quota_source")), "left").join(
+    plan = block_quotas(targets, blocks, shards).join(
         sources.select(F.col("source").alias("first_source"), "first"), F.col("source").eqNullSafe(F.col("first_source"))).select(
-        F.col("source").alias("plan_source"), "source_size", "target", "first",
-        F.least(F.round("target"), F.floor(F.col("source_size") * repeats)).cast("long").alias("words"),
-        F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda shard: up_to(shard) / up_to(F.lit(shards - 1))).alias("ends"))
+        F.col("source").alias("plan_source"), "source_size", "target", "first", "block", "upto",
+        F.least(F.element_at("upto", -1) * F.col("block"), F.floor(F.col("source_size") * repeats)).cast("long").alias("words"))
     joined = placed.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
     at = F.col("start") - F.col("first")
     whole = F.floor(F.col("words") / F.greatest("source_size", F.lit(1)))
     rest = F.col("words") - whole * F.col("source_size")
     taken = whole * F.col("size") + F.greatest(F.least(rest - at, F.col("size")), F.lit(0))
     copies = F.ceil((F.col("words") - at) / F.col("source_size"))
-    shard_at = lambda word: F.size(F.filter("ends", lambda end: end * F.col("words") <= word))
+    shard_at = lambda word: F.size(F.filter("upto", lambda blocks: blocks * F.col("block") <= word))
     placed_in = F.when((F.col("size") > 0) & (F.col("words") > at), F.transform(
         F.sequence(F.lit(0).cast("long"), copies - 1), lambda copy: shard_at(at + copy * F.col("source_size"))))
     return joined.select(F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("long").alias("taken"),
