@@ -4,8 +4,8 @@ Each step takes every part of the tree, picks the metadata column along which it
 spread most, and cuts the part at the weighted median, until a part is one shard. Readers
 that filter on these columns then need few shards.
 
-Rows with equal texts stay together, as long as they are a small share of a shard;
-larger groups are cut row by row like any other rows.
+Rows with equal texts have one place in the tree, next to each other. Such a group is only cut where
+a median falls inside it, so at most ``shards`` - 1 groups are in more than one shard, however large they are.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.tables import join_counted, running_totals, saved, table
 
-#: Groups of equal texts below this share of a shard are never cut.
-WHOLE_GROUP = 0.05
-
 
 def numbered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace text columns by the numbers of their distinct values in sorted order."""
@@ -38,7 +35,7 @@ def _widest(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return rows.groupBy("shard", "shards").agg(F.sum("size").alias("part_size"), F.array_max(width)["first"].alias("widest"))
 
 
-def kd_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, salt: Sequence[str] = ("key", "part")) -> DataFrame:
+def kd_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, salt: Sequence[str] = ("key", "id")) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) to rows with a ``size``, which stay whole.
 
     ``salt`` columns identify a row and order those with equal values. The number of tree levels is the
@@ -66,22 +63,16 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
 
     A row weighs the UTF-8 bytes of its text (null: none) plus 1. The tree's dimensions are the text's size and the
     ``dimensions`` columns. Returns ``id_col``, ``size``, ``text_crc32``, ``shard`` and ``slot`` (0, 1, ... in each shard, by id).
-    Other columns are ignored.
+    Other columns are ignored. Rows without an id come first in their shard; repeated ids each have a slot.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = saved(docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("key"), *[F.coalesce(F.col(d).cast("string"), F.lit("")).alias(f"d_{d}") for d in dimensions]), "rows")
     names = ["d_size", *[f"d_{d}" for d in dimensions]]
-    limit = (rows.agg(F.sum("size")).first()[0] or 0) * WHOLE_GROUP / shards
-    # Groups above the limit: fewer than shards / WHOLE_GROUP of them exist.
-    large = rows.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).where(
-        (F.col("bytes") > limit) & (F.col("n") > 1)).select("key", F.lit(True).alias("large"))
-    parted = saved(numbered(rows, names[1:]).join(F.broadcast(large), "key", "left").withColumn(
-        "part", F.when(F.col("large"), F.xxhash64("id")).otherwise(0)).drop("large"), "rows")
-    units = parted.groupBy("key", "part").agg(
-        F.max("size").cast("double").alias("d_size"), F.sum("size").alias("size"), *[F.min(d).alias(d) for d in names[1:]])
-    placed = parted.join(kd_shards(units, names, shards).select("key", "part", "shard"), ["key", "part"])
+    parted = numbered(rows, names[1:])
+    groups = parted.groupBy("key").agg(F.count("*").alias("n"), F.max("size").cast("double").alias("d_size"), *[F.min(d).alias(d) for d in names[1:]])
+    placed = kd_shards(saved(join_counted(parted.select("id", "size", "text_crc32", "key"), groups, "key", "n", rows.count()).drop("n"), "rows"), names, shards)
     counted = running_totals(placed.select("id", "size", "text_crc32", "shard", F.lit(1).alias("one")), ["shard", "id"], {"number": "one"}, "slots")
     starts = counted.groupBy("shard").agg(F.min("number").alias("start"))
     return counted.join(F.broadcast(starts), "shard").select(
