@@ -52,6 +52,11 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def sets_of(rows: pa.Table, size: int) -> list[np.ndarray]:
+    """Shingle sets of a table's texts, found in slices so that only the sets of all rows are held at once."""
+    return [s for part in slices(rows.to_batches(), "text") for s in shingle_sets(part["text"], size)]
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sets have ``percent`` or more of their union in common."""
     common = len(np.intersect1d(a, b, assume_unique=True))
@@ -120,7 +125,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     """
     def confirm(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         ids = rows["id"].to_pylist()
-        sets = shingle_sets(rows["text"].combine_chunks(), size)
+        sets = sets_of(rows, size)
         one, links = sets[ids.index(key[0].as_py())], []
         for i, other in zip(ids, sets):
             if i != key[0].as_py() and similar(one, other, percent):
@@ -182,7 +187,7 @@ def _remaining_links(members: DataFrame, linked: DataFrame, sketches: DataFrame,
                          "pairs": pa.array([pairs.tobytes()] * n, pa.binary()), "ids": pa.array([np.unique(pairs)] * n, pa.list_(pa.int64()))})
 
     def confirm(found: pa.Table, rows: pa.Table) -> pa.Table:
-        sets = dict(zip(rows["id"].to_pylist(), shingle_sets(rows["text"].combine_chunks(), size)))
+        sets = dict(zip(rows["id"].to_pylist(), sets_of(rows, size)))
         above, links = {i: i for i in sets}, []
 
         def top(i: int) -> int:

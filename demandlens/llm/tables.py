@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import gc
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,32 @@ def text_bytes(df: DataFrame, text: str) -> int:
     return df.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
 
+_recorders: list[list[str]] = []
+
+
+@contextmanager
+def recorded(made: list[str]) -> Iterator[None]:
+    """Add the folder of every table that :func:`saved` writes inside the block to ``made``."""
+    _recorders.append(made)
+    try:
+        yield
+    finally:
+        _recorders.remove(made)
+
+
+def remove(spark: SparkSession, made: list[str]) -> None:
+    """Remove recorded tables, whose readers have all finished, and empty the list.
+
+    Spark removes the shuffle files of finished work once its plans are collected, so this asks for that too.
+    """
+    for folder in made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    made.clear()
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
@@ -29,6 +57,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     step the same rows.
     """
     path = fresh_dir(df.sparkSession, name)
+    for made in _recorders:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -143,6 +143,9 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
     """
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
+    root, place = _filesystem(path)
+    root.create_dir(place, recursive=True)  # also for a table without rows, whose tasks write nothing
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, folder = _filesystem(path)
         target.create_dir(folder, recursive=True)

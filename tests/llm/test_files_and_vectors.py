@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from demandlens.llm.nearest_vectors import nearest
 from demandlens.llm.token_files import VOCABULARY, CachedTokenizer, read_token_files, write_token_files
+from demandlens.session import checkpoint_dir
 from demandlens.llm.wavelet import WaveletMatrix, read_shard, write_shard
 
 
@@ -55,6 +56,15 @@ def test_token_files_round_trip(documents, texts, tokenizer, tmp_path):
         start += len(want)
 
 
+def test_token_files_without_rows_and_with_odd_ids(spark, no_documents, tmp_path):
+    files = write_token_files(no_documents, str(tmp_path / "none"))
+    assert files.collect() == [] and read_token_files(files, str(tmp_path / "none")).collect() == []
+    rows = spark.createDataFrame([(None, "a"), (7, "b b"), (7, "c"), (None, "d")], "doc_id long, text string")
+    files = write_token_files(rows, str(tmp_path / "some"))
+    got = read_token_files(files, str(tmp_path / "some")).orderBy("start").collect()
+    assert [r.doc_id for r in got] == [None, None, 7, 7] and sorted(len(r.tokens) for r in got) == [8, 8, 8, 12]
+
+
 def test_token_files_of_the_pipeline_mix_sources_grouped_by_id(spark):
     docs = spark.createDataFrame([(k, "word", "ab"[k // 500]) for k in range(1000)], "doc_id long, text string, source string")
     placed = corpus_pipeline.write_tokens(spark, docs, "").orderBy("start").limit(500)
@@ -114,4 +124,14 @@ def test_pipeline_stages_on_repeated_rows_and_clashing_columns(spark):
     other = docs.where("doc_id = 2").limit(1).union(docs.where("doc_id = 0").withColumn("doc_id", F.lit(2).cast("long")))
     assert ids(stages["near duplicates"](spark, other, "")) == [2, 2]  # two texts under one id
     empty = docs.where("false")
-    assert not any(stages[s](spark, empty, "").count() for s in ("language", "near duplicates", "mixing"))
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert not any(stage(spark, empty, folder).count() for stage in stages.values())
+
+
+def test_pipeline_keeps_no_intermediate_tables(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    assert corpus_pipeline.run(spark, folder).count()
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before}
+    assert left == {"mixing", "tokens", "token-files"}

@@ -251,13 +251,88 @@ def test_apportionment_gives_blocks_by_highest_quotient(spark):
     targets = {r.source: r.target for r in source_targets(sources).collect()}
     # "a" (weight 5) and the unnamed source (5) stop at twice their size; "b" (2) gets the rest of 3,150.
     assert targets == pytest.approx({"a": 200, "b": 950, "empty": 0, None: 2000})
-    quotas = Counter()
-    for r in block_quotas(source_targets(sources), 50, 5).collect():
-        quotas[r.source] += r.quota
+    rows = {r.source: r for r in block_quotas(source_targets(sources), 50, 5).collect()}
     won = Counter()
-    for _ in range(50):
-        won[max(targets, key=lambda s: targets[s] / (2 * won[s] + 1))] += 1
-    assert quotas == won
+    for shard in range(5):  # the first shard takes the blocks with the highest quotients, and so on
+        upto = {s: r.upto[shard] for s, r in rows.items()}
+        while sum(won.values()) < sum(upto.values()):
+            won[max(targets, key=lambda s: targets[s] / (2 * won[s] + 1))] += 1
+        assert +Counter(upto) == won
+    assert all(abs(r.upto[-1] * r.block - r.target) <= r.block / 2 for r in rows.values())
+
+
+def test_quotas_decide_what_the_mix_takes(spark):
+    docs = spark.createDataFrame([(k, "one two three", "ab"[k % 2]) for k in range(2000)], "doc_id long, text string, source string")
+    taken = {blocks: sum(r.taken for r in mix_sources(docs, blocks=blocks).collect()) for blocks in (7, 11)}
+    # 9,000 words: a fiftieth of the smaller target, 3,000, makes blocks of 60 words at most.
+    assert taken == {7: 9000, 11: 9000}
+    uneven = spark.createDataFrame([(1, "word " * 997, "a"), (2, "word " * 5003, "b")], "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in mix_sources(uneven, blocks=1).collect()}
+    plan = {r.source: r for r in block_quotas(source_targets(spark.createDataFrame([("a", 997), ("b", 5003)], "source string, source_size long")), 1).collect()}
+    assert {i: r.taken for i, r in got.items()} == {i: min(plan[s].upto[-1] * plan[s].block, 2 * got[i]["size"]) for i, s in ((1, "a"), (2, "b"))}
+
+
+def test_equal_texts_are_only_cut_at_medians(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdef") for _ in range(30)) for _ in range(80)]
+    texts = ["copy " * 9] * 500 + [w for w in words for _ in range(rng.randint(1, 12))]  # one group fills several shards
+    docs = spark.createDataFrame([(k, t, "en", f"s{k % 3}") for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    got = shard_documents(docs, 8).collect()
+    size, held = Counter(), defaultdict(set)
+    for r in got:
+        size[r.shard] += r["size"]
+        held[texts[r.doc_id]].add(r.shard)
+    assert max(size.values()) - min(size.values()) <= 2 * 46 * 3 and sum(len(s) - 1 for s in held.values()) <= 7
+
+
+def plain_secrets(text):
+    """Base secrets by reading character by character."""
+    out, run = [], lambda at, held: next((k for k in range(at, len(text)) if text[k] not in held), len(text))
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    fold = "".join(c.lower() if c in upper else c for c in text)
+    at = 0
+    while at < len(text):
+        name = next((n for n in ("password", "passwd", "secret", "token", "apikey", "api_key") if fold.startswith(n, at)), None)
+        if name:
+            k = at + len(name)
+            k += text[k:k + 1] in ("'", '"')
+            k = run(k, " ")
+            if text[k:k + 1] in (":", "="):
+                k = run(k + 1, " ")
+                k += text[k:k + 1] in ("'", '"') and k < len(text)
+                end = run(k, upper + upper.lower() + digits + "+/_.=-")
+                if end > k:
+                    out += [("assign", at, end)] * (end - k >= 6)
+                    at = end
+                    continue
+        at += 1
+    for kind, start, held, least in (("access", "AKIA", upper + digits, 20), ("hex", "", digits + "abcdef", 24)):
+        at = 0
+        while at < len(text):
+            end = run(at, held)
+            if text.startswith(start, at) and end - at > len(start):
+                out += [(kind, at, end)] * (end - at >= least)
+                at = end
+            else:
+                at += 1
+    return out
+
+
+def test_base_secrets_match_a_plain_scan():
+    rng = random.Random(6)
+    encoding = secret_scan._encoding(os.path.join(os.environ["TOKENIZER_DIR"], secret_scan.VOCABULARY))
+    # Made-up pieces, joined at random.
+    pieces = ["password", "Passwd", "SECRET", "token", "api_key", "ApiKey", "=", ":", " ", " ", "'", '"', "ab12", "x/y=z.", "AKIA", "Q7" * 9, "0f" * 11, "a", "é", "\n", "="]
+    for _ in range(3000):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randint(1, 14)))
+        got = [s for s in secret_scan.secret_spans(text, encoding) if s[0] != "random"]
+        assert sorted(got) == sorted(plain_secrets(text)), text
+
+
+def test_long_unbroken_strings_take_one_pass():
+    encoding = secret_scan._encoding(os.path.join(os.environ["TOKENIZER_DIR"], secret_scan.VOCABULARY))
+    for slug in ("averylongslugofwords" * 500 + "1", "aB" * 5000 + "1", "a-b" * 4000):  # made up
+        secret_scan.secret_spans(slug, encoding)
 
 
 def test_empty_tables_give_empty_results(spark, no_documents):
