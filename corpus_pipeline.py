@@ -3,10 +3,16 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns of ``documents``. Stages decide on rows, not on ids: rows with a
 repeated or missing ``doc_id`` are documents of their own.
+
+A stage's result is written before the next stage starts. That one then removes the intermediate tables of the stage
+before it, so the disk holds those of one stage at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +20,32 @@ from demandlens.llm.language import UNKNOWN, identify, train
 from demandlens.llm.mixing import mix_sources
 from demandlens.llm.near_duplicates import near_duplicates
 from demandlens.llm.phrase_index import contamination
-from demandlens.llm.tables import saved, table
+from demandlens.llm.tables import recorded, remove, saved, table
 from demandlens.llm.token_files import read_token_files, write_token_files
 from demandlens.session import fresh_dir, join_path
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_intermediate: list[str] = []
+
+
+def after_the_last(stage: Stage) -> Stage:
+    """The stage, preceded by the removal of what the stage before it saved on its way."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        remove(spark, _intermediate)
+        with recorded(_intermediate):
+            return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Every row in a struct ``doc``, with a unique ``key``. Written once, so that all later steps see the same keys."""
     return saved(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")), "keyed")
 
 
+@after_the_last
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any text in a language, and correct the others' ``lang``.
 
@@ -36,22 +58,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.select(*[F.col("language").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
+@after_the_last
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
     rows = keyed(docs)
     groups = near_duplicates(rows.select("key", "doc.text"), "key").select("key", "component_id")
+    members = saved(groups.join(rows.select("key", "doc.doc_id"), "key"), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
-    kept = groups.join(rows.select("key", "doc.doc_id"), "key").groupBy("component_id").agg(first.alias("first")).select("first.key")
-    return rows.join(kept, "key", "left_semi").select("doc.*")
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.key")
+    # Few rows go. As a table of known size, their keys are broadcast if they are small, and the texts stay in place.
+    return rows.join(saved(members.select("key").join(kept, "key", "left_anti"), "copies"), "key", "left_anti").select("doc.*")
 
 
+@after_the_last
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     rows = keyed(docs)
     found = contamination(rows.select(F.col("key").alias("doc_id"), "doc.text"), table(spark, sf_dir, "benchmark"))
-    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("key")), "key", "left_anti").select("doc.*")
+    return rows.join(saved(found.where("n_hit > 0").select(F.col("doc_id").alias("key")), "hits"), "key", "left_anti").select("doc.*")
 
 
+@after_the_last
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights.
 
@@ -68,6 +95,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Documents come in random order, so that each file holds the sources in about the proportions of the mix.
     """
+    remove(spark, _intermediate)
     path = join_path(fresh_dir(spark, "tokens"), "shards")
     return read_token_files(write_token_files(docs, path, order=F.rand(0)), path).select(
         "doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
@@ -83,8 +111,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; each one's result is written before the next starts."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply all stages to the table ``documents``. Of the documents between them, only the last stage's input stays on disk."""
+    docs, last = table(spark, sf_dir, "documents"), []
     for name, stage in STAGES[:-1]:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        written: list[str] = []
+        result = stage(spark, docs, sf_dir)
+        with recorded(written):
+            docs = saved(result, name.replace(" ", "-"))
+        remove(spark, last)
+        last = written
     return STAGES[-1][1](spark, docs, sf_dir)
