@@ -146,7 +146,11 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     size = max(1 << 16, (4 << 20) // max(4, len(model.languages)))
     kind = pa.list_(pa.struct([("language", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
+    inside = text_col in carry  # then the text travels once, in its row
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if inside:
+            batches = (b.append_column("text", b["row"].field(text_col)) for b in batches)
         for rows in slices(batches, "text", size):
             words = scan(rows["text"], LETTERS)
             scores, length = word_scores(words, model), words.end - words.start
@@ -164,10 +168,10 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
             yield pa.record_batch({"id": rows["id"], "language": pa.array(language), "score": pa.array(score), "spans": pa.array(spans, kind),
                                    **({"row": rows["row"]} if carry else {})})
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), *([] if inside else [F.col(text_col).alias("text")]),
                        *([F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row")] if carry else []))
     schema = StructType.fromDDL("id long, language string, score double, spans array<struct<language:string,start:long,end:long>>")
-    return rows.mapInArrow(label, StructType(schema.fields + rows.schema.fields[2:])).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(label, StructType(schema.fields + [f for f in rows.schema.fields if f.name == "row"])).withColumnRenamed("id", id_col)
 
 
 def held_out(id_col: str = "doc_id"):

@@ -34,6 +34,8 @@ BATCH = 24
 MISS = 1e-6
 BLOCK = 2048
 CHUNK = 64
+#: Text whose shingles are found at once.
+TEXT_BYTES = 1 << 20
 _A = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -54,7 +56,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 def sets_of(rows: pa.Table, size: int) -> list[np.ndarray]:
     """Shingle sets of a table's texts, found in slices so that only the sets of all rows are held at once."""
-    return [s for part in slices(rows.to_batches(), "text") for s in shingle_sets(part["text"], size)]
+    return [s for part in slices(rows.to_batches(), "text", TEXT_BYTES) for s in shingle_sets(part["text"], size)]
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -102,7 +104,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     weight = np.uint64(BAND_ROWS * 2 + 1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text"):
+        for rows in slices(batches, "text", TEXT_BYTES):
             sets = shingle_sets(rows["text"], size)
             signs = np.stack([signature(s) for s in sets])
             keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))

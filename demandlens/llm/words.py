@@ -151,7 +151,7 @@ def covered(at: np.ndarray, length: int | np.ndarray, n: int) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``size`` bytes of text each."""
+    """Cut batches into runs of rows with about ``size`` bytes of text each. Memory of finished batches goes back to the machine."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -160,6 +160,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(number)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()
 
 
 def pack(values: np.ndarray) -> bytes:
