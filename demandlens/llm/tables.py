@@ -37,6 +37,21 @@ def recorded(made: list[str]) -> Iterator[None]:
         _recorders.remove(made)
 
 
+@contextmanager
+def short_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Pass at most ``rows`` rows at once between Spark and Python in jobs that run inside the block.
+
+    Every task holds several copies of a batch, so by default long texts take much memory.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def remove(spark: SparkSession, made: list[str]) -> None:
     """Remove recorded tables, whose readers have all finished, and empty the list.
 
