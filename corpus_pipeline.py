@@ -20,7 +20,7 @@ from demandlens.llm.language import UNKNOWN, identify, train
 from demandlens.llm.mixing import mix_sources
 from demandlens.llm.near_duplicates import near_duplicates
 from demandlens.llm.phrase_index import contamination
-from demandlens.llm.tables import recorded, remove, saved, table
+from demandlens.llm.tables import recorded, remove, saved, short_batches, table
 from demandlens.llm.token_files import read_token_files, write_token_files
 from demandlens.session import fresh_dir, join_path
 
@@ -34,7 +34,7 @@ def after_the_last(stage: Stage) -> Stage:
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         remove(spark, _intermediate)
-        with recorded(_intermediate):
+        with recorded(_intermediate), short_batches(spark):
             return stage(spark, docs, sf_dir)
 
     return run_stage
@@ -97,7 +97,9 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """
     remove(spark, _intermediate)
     path = join_path(fresh_dir(spark, "tokens"), "shards")
-    return read_token_files(write_token_files(docs, path, order=F.rand(0)), path).select(
+    with short_batches(spark):
+        files = write_token_files(docs, path, order=F.rand(0))
+    return read_token_files(files, path).select(
         "doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
 
 
