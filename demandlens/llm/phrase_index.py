@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from demandlens.llm.tables import saved, table, text_bytes
 from demandlens.llm.words import ALPHANUMERIC_FOLDED, covered, pack, scan, slices, unpack
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 PHRASE_BYTES = 4 << 20
 
 
@@ -114,7 +114,8 @@ def phrase_matches(index: DataFrame, items: DataFrame, item_id: str = "item_id",
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(batch.num_rows):  # each row holds a whole slice of the texts
+                row = batch.slice(k, 1).to_pylist()[0]
                 first = unpack(row["first"], np.int32)
                 positions = unpack(row["positions"], np.int32)
                 terms, counts = unpack(row["terms"], np.uint64), unpack(row["counts"], np.int32)
