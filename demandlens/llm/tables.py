@@ -38,14 +38,14 @@ def recorded(made: list[str]) -> Iterator[None]:
 
 
 @contextmanager
-def short_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Pass at most ``rows`` rows at once between Spark and Python in jobs that run inside the block.
+def short_batches(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
+    """Pass about ``size`` bytes at once between Spark and Python in jobs that run inside the block.
 
     Every task holds several copies of a batch, so by default long texts take much memory.
     """
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(rows))
+    spark.conf.set(key, str(size))
     try:
         yield
     finally:
