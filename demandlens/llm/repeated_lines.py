@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from demandlens.llm.tables import join_counted, running_totals, saved, table
 
 
+#: A document is a row's id and text, so rows that only share an id never lose each other's lines.
+DOCUMENT = ["id", "text_key"]
+SUFFIX = [*DOCUMENT, "at"]
+
+
 def _intervals(suffixes: DataFrame, rows: int) -> DataFrame:
-    """Suffixes whose prefix ``key`` occurs again: ``id``, ``at``, ``rank`` and whether they are ``later`` copies."""
-    again = suffixes.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("first")).where("n > 1")
+    """Suffixes whose prefix ``key`` occurs again, with their ``rank`` and whether they are ``later`` copies."""
+    again = suffixes.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(*SUFFIX)).alias("first")).where("n > 1")
     ranked = running_totals(again, ["key"], {"rank": "n"}, "suffix-ranks")
     return saved(join_counted(suffixes, ranked, "key", "n", rows).select(
-        *[c for c in suffixes.columns if c != "key"], "rank", (F.struct("id", "at") != F.col("first")).alias("later")), "suffixes")
+        *[c for c in suffixes.columns if c != "key"], "rank", (F.struct(*SUFFIX) != F.col("first")).alias("later")), "suffixes")
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3, min_chars: int = 40) -> DataFrame:
@@ -29,30 +34,32 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A repeated run counts from ``min_lines`` lines on, or as a single line from ``min_chars`` characters on, so
     short lines that recur by chance stay. Blank lines are always kept and don't interrupt a run. Returns ``id_col``,
-    ``n_lines``, ``n_removed`` and ``kept_text``. A null text has no lines and gives an empty text. Rows with equal ids
-    count as one document's and lose the same line numbers. Other columns are ignored.
+    ``n_lines``, ``n_removed`` and ``kept_text``. A null text has no lines and gives an empty text. Rows with the same id
+    are documents of their own, in a fixed order; if their texts are equal too, they count as one and all keep the same lines. Rows
+    without an id come first and keep all lines. Other columns are ignored.
     """
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
     numbered = F.transform(lines, lambda x, i: F.struct(i.alias("line"), F.xxhash64(x).alias("key"), F.length(F.trim(x)).alias("chars")))
-    every = saved(docs.select(F.col(id_col).alias("id"), F.posexplode(F.filter(numbered, lambda x: x["chars"] > 0)).alias("at", "x")).select(
-        "id", "at", "x.*"), "lines")
+    document = [F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_key")]
+    every = saved(docs.select(*document, F.posexplode(F.filter(numbered, lambda x: x["chars"] > 0)).alias("at", "x")).select(
+        *SUFFIX, "x.*"), "lines")
     rows = every.count()
     now = _intervals(every, rows)
-    gone = now.where(F.col("later") & (F.col("chars") >= min_chars)).select("id", "at")
+    gone = now.where(F.col("later") & (F.col("chars") >= min_chars)).select(*SUFFIX)
     length = 1
     while length < min_lines:
         # The next prefix is two known ones; the last round lets them overlap to end at min_lines.
         step = min(length, min_lines - length)
-        half = now.select("id", (F.col("at") - step).alias("at"), F.col("rank").alias("next"))
-        now = _intervals(now.join(half, ["id", "at"]).select("id", "at", F.struct("rank", "next").alias("key")), rows)
+        half = now.select(*DOCUMENT, (F.col("at") - step).alias("at"), F.col("rank").alias("next")).distinct()
+        now = _intervals(now.join(half, SUFFIX).select(*SUFFIX, F.struct("rank", "next").alias("key")), rows)
         length += step
     if min_lines > 1:
-        gone = gone.union(now.where("later").select("id", F.explode(F.sequence("at", F.col("at") + (min_lines - 1))).alias("at")))
+        gone = gone.union(now.where("later").select(*DOCUMENT, F.explode(F.sequence("at", F.col("at") + (min_lines - 1))).alias("at")))
     else:
-        gone = now.where("later").select("id", "at")
-    flags = saved(every.join(gone.distinct(), ["id", "at"]).groupBy("id").agg(F.collect_set("line").alias("gone")), "repeated-lines")
-    out = docs.select(F.col(id_col).alias("id"), lines.alias("lines"), F.col(text_col).isNull().alias("none")).join(
-        flags.hint("merge"), "id", "left")  # it grows with the texts, so it is never broadcast
+        gone = now.where("later").select(*SUFFIX)
+    flags = saved(every.join(gone.distinct(), SUFFIX).groupBy(*DOCUMENT).agg(F.collect_set("line").alias("gone")), "repeated-lines")
+    out = docs.select(*document, lines.alias("lines"), F.col(text_col).isNull().alias("none")).join(
+        flags.hint("merge"), DOCUMENT, "left")  # it grows with the texts, so it is never broadcast
     # Kept line numbers come from one hash pass over both lists, so long texts take linear time.
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("gone", F.array().cast("array<int>")))
     return out.select(

@@ -111,6 +111,14 @@ def test_repeated_lines_match_brute_force(documents, texts, least, chars):
         assert got[i] == (0 if texts[i] is None else len(lines[i]), len(gone), kept)
 
 
+def test_rows_with_one_id_keep_their_own_lines(spark):
+    shared = "\n".join(f"line {k} of a passage that several texts have in common" for k in range(4))
+    one, two = "a line of over forty letters that only one text has", "another line of over forty letters, also in one text"
+    rows = [(5, f"{shared}\n{one}"), (5, f"{two}\n{shared}"), (None, shared), (None, shared), (7, shared), (7, shared), (9, f"{one}\n{two}")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "kept_text").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(5, one), (5, two), (None, shared), (None, shared), (7, ""), (7, ""), (9, "")], key=str)
+
+
 def test_contamination_matches_brute_force(spark, documents, texts):
     find = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     long = texts[45]
