@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from demandlens.session import fresh_dir, join_path
 
 HEAVY_KEYS = 1000
+#: Spark holds a row group of a Parquet file when it writes it, and up to one when it reads it. By default it also looks at its size
+#: only after 100 rows, which may be hundreds of megabytes of long texts or index slices.
+SMALL_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,7 +77,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     for made in _recorders:
         made.append(path)
-    df.write.parquet(path)
+    df.write.options(**SMALL_GROUPS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,11 +6,13 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from demandlens.llm.nearest_vectors import nearest
+from demandlens.llm.tables import saved
 from demandlens.llm.token_files import VOCABULARY, CachedTokenizer, read_token_files, write_token_files
 from demandlens.session import checkpoint_dir
 from demandlens.llm.wavelet import WaveletMatrix, read_shard, write_shard
@@ -135,3 +137,11 @@ def test_pipeline_keeps_no_intermediate_tables(spark):
     assert corpus_pipeline.run(spark, folder).count()
     left = {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before}
     assert left == {"mixing", "tokens", "token-files"}
+
+
+def test_saved_tables_of_long_rows_have_small_row_groups(spark):
+    digests = F.transform(F.sequence(F.lit(1), F.lit(16_000)), lambda i: F.sha2(F.concat_ws(" ", "id", i), 256))
+    rows = saved(spark.range(0, 60, 1, 1).select("id", F.array_join(digests, "").alias("text")), "long-rows")
+    groups = [part.metadata.row_group(k) for part in map(pq.ParquetFile, (f.removeprefix("file://") for f in rows.inputFiles()))
+              for k in range(part.metadata.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == 60 and max(g.total_byte_size for g in groups) < 20 << 20
