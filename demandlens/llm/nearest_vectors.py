@@ -7,7 +7,8 @@ query into an estimate of the distance with an error bound. Only vectors whose b
 can reach a query's nearest are measured exactly.
 
 Equal vectors are stored once with their smallest ids, which is all that a search can
-return. Queries come in blocks, and every index block meets every query block.
+return. The index is cut into slices of bounded size. A task holds one slice, and all
+queries pass it in blocks, so the queries are repeated and the larger index never is.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from demandlens.llm.tables import saved, table
 
 INDEX_ROWS = 8192
 QUERY_ROWS = 1024
+#: A task holds 2 ** SLICE_BITS index blocks at once, at most.
+SLICE_BITS = 3
 CENTRE_ROWS = 10_000
 #: Error bound in standard deviations.
 CERTAINTY = 4.0
@@ -77,7 +80,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     Both tables have ``id_col`` and ``vector_col``. A query never finds its own id. Returns
     ``query_id``, ``rank`` (from 1), ``id_col`` and ``score`` (the exact distance); ties go to
     the smaller id. Vectors that are null, zero, or hold null or non-finite values take no
-    part, and only vectors of the same dimension are compared. Other columns are ignored.
+    part, and only vectors of the same dimension are compared. Queries that share an id
+    share one list, with the nearest to any of them. Other columns are ignored.
     """
     named = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).where("id is not null")
 
@@ -110,35 +114,46 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
 
     def gather(rows: pa.Table) -> pa.Table:
         blocks = list(_usable(rows.combine_chunks().to_batches()))
-        return pa.table({"block": pa.array([rows["block"][0].as_py()] * len(blocks), pa.int64()), "query_size": pa.array([v.shape[1] for _, v in blocks], pa.int64()),
-                         "query_ids": [i.astype(np.int64).tobytes() for i, _ in blocks], "queries": [v.tobytes() for _, v in blocks]})
+        return pa.table({"size": pa.array([v.shape[1] for _, v in blocks], pa.int64()), "vectors": [v.tobytes() for _, v in blocks],
+                         "ids": pa.array([i.reshape(-1, 1).tolist() for i, _ in blocks], pa.list_(pa.list_(pa.int64())))})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                n = row["size"]
-                codes = np.frombuffer(row["codes"], np.uint8).reshape(len(row["ids"]), -1)
-                points, queries = (np.frombuffer(row[c]).reshape(-1, n) for c in ("vectors", "queries"))
-                low, high = distance_bounds(codes, np.frombuffer(row["length"]), np.frombuffer(row["match"]), queries, centres.get(n, np.zeros(n)))
-                reach = np.partition(high, k, axis=1)[:, k] if len(points) > k else np.full(len(queries), np.inf)
-                found = []
-                for q, query, bound, limit in zip(np.frombuffer(row["query_ids"], np.int64).tolist(), queries, low, reach):
-                    near = np.flatnonzero(bound <= limit)
-                    exact = np.sqrt(((points[near] - query) ** 2).sum(axis=1))
+        held, current = [], None
+        for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
+            if row["slice"] != current:
+                held, current = [], row["slice"]
+            n = row["size"]
+            values = np.frombuffer(row["vectors"]).reshape(-1, n)
+            if not row["asked"]:
+                codes = np.frombuffer(row["codes"], np.uint8).reshape(len(values), -1)
+                held.append((values, row["ids"], codes, np.frombuffer(row["length"]), np.frombuffer(row["match"])))
+                continue
+            best: list[list[tuple[float, int]]] = [[] for _ in values]
+            for points, ids, codes, length, match in (part for part in held if part[0].shape[1] == n):
+                low, high = distance_bounds(codes, length, match, values, centres.get(n, np.zeros(n)))
+                reach = np.partition(high, k, axis=1)[:, k] if len(points) > k else np.full(len(values), np.inf)
+                for q, (own,) in enumerate(row["ids"]):
+                    known = best[q][-1][0] ** 2 * (1 + 1e-9) if len(best[q]) == k else np.inf
+                    near = np.flatnonzero(low[q] <= min(reach[q], known))
+                    exact = np.sqrt(((points[near] - values[q]) ** 2).sum(axis=1))
                     if len(near) > k:
                         kept = exact <= np.partition(exact, k)[k]
                         near, exact = near[kept], exact[kept]
-                    found += [(q, i, d) for d, i in sorted((d, i) for d, at in zip(exact.tolist(), near) for i in row["ids"][at] if i != q)[:k]]
-                ids = np.array([f[:2] for f in found], np.int64).reshape(-1, 2)
-                yield pa.record_batch({"query_id": ids[:, 0], "id": ids[:, 1], "score": np.array([f[2] for f in found], np.float64)})
+                    best[q] = sorted(best[q] + [(d, i) for d, at in zip(exact.tolist(), near) for i in ids[at] if i != own])[:k]
+            found = [(own, i, d) for (own,), some in zip(row["ids"], best) for d, i in some]
+            yield pa.record_batch({"query_id": pa.array([f[0] for f in found], pa.int64()), "id": pa.array([f[1] for f in found], pa.int64()),
+                                   "score": pa.array([f[2] for f in found], pa.float64())})
 
     blocks = queries.count() // QUERY_ROWS + 1
     asked = named(queries).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).groupBy("block").applyInArrow(
-        gather, "block long, query_size long, query_ids binary, queries binary")
-    built = points.mapInArrow(index, "size long, codes binary, length binary, match binary, vectors binary, ids array<array<long>>")
-    met = built.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).join(
-        asked, "block").where("size = query_size").drop("block", "query_size")
-    found = met.mapInArrow(search, "query_id long, id long, score double")
+        gather, "size long, vectors binary, ids array<array<long>>")
+    # The id counts up inside a partition, so a slice is a few neighbouring blocks.
+    built = saved(points.mapInArrow(index, "size long, codes binary, length binary, match binary, vectors binary, ids array<array<long>>").withColumn(
+        "slice", F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)), "vector-index")
+    slices = built.select("slice").distinct()  # one number for many megabytes of vectors
+    met = built.withColumn("asked", F.lit(False)).unionByName(
+        asked.crossJoin(F.broadcast(slices)).withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    found = met.repartition("slice").sortWithinPartitions("slice", "asked").mapInArrow(search, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_col), "score")

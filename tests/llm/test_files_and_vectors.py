@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from demandlens.llm import nearest_vectors
 from demandlens.llm.nearest_vectors import nearest
 from demandlens.llm.tables import saved
 from demandlens.llm.token_files import VOCABULARY, CachedTokenizer, read_token_files, write_token_files
@@ -73,7 +74,10 @@ def test_token_files_of_the_pipeline_mix_sources_grouped_by_id(spark):
     assert 150 < placed.where("doc_id < 500").count() < 350
 
 
-def test_nearest_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("index_rows, query_rows", [(nearest_vectors.INDEX_ROWS, nearest_vectors.QUERY_ROWS), (25, 10)])
+def test_nearest_vectors_match_brute_force(spark, monkeypatch, index_rows, query_rows):
+    monkeypatch.setattr(nearest_vectors, "INDEX_ROWS", index_rows)
+    monkeypatch.setattr(nearest_vectors, "QUERY_ROWS", query_rows)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(5, 24))
     vectors = {i: (centres[i % 5] + rng.normal(size=24) * 0.5).astype(np.float32).tolist() for i in range(600)}
