@@ -60,9 +60,12 @@ def batch_path(base: str, batch_id: int) -> str:
 
 
 def newest_attempts(rows: DataFrame) -> DataFrame:
-    """Rows of the newest attempt of every batch (partition columns dropped)."""
+    """Rows of the newest attempt of every batch (partition columns dropped).
+
+    There is one choice per batch. It is broadcast, as a shuffle by batch would put all rows of a batch into one task.
+    """
     chosen = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return rows.join(chosen, on=["batch", "attempt"], how="left_semi")
+    return rows.join(F.broadcast(chosen), on=["batch", "attempt"], how="left_semi")
 
 
 def run_sales_ingest(spark: SparkSession, source: str, table_dir: str, quarantine_dir: str,
