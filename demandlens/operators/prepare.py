@@ -18,6 +18,7 @@ from demandlens.functions.expressions import (
     nan_to_null,
     parse_day_first_date,
 )
+from demandlens.session import by_store as deal_by_store
 from demandlens.sources.schemas import EXPORT_COLUMNS, MARKDOWN_COLUMNS
 
 SALES_FLAG = "IsHoliday_sales"
@@ -99,7 +100,7 @@ def join_stores(df: DataFrame, stores: DataFrame) -> DataFrame:
 
 def build_retail(raw_sales: DataFrame, raw_features: DataFrame, raw_stores: DataFrame,
                  with_stores: bool = True, keep_sales_flag: bool = False,
-                 fill_markdowns: bool = False) -> DataFrame:
+                 fill_markdowns: bool = False, by_store: bool = False) -> DataFrame:
     """The merged weekly table: the 16 export columns in export order.
 
     ``with_stores=False`` skips the store join for analyses that never read
@@ -107,8 +108,13 @@ def build_retail(raw_sales: DataFrame, raw_features: DataFrame, raw_stores: Data
     change the row count, so those analyses see the same rows.
     ``keep_sales_flag`` also returns the sales-side flag as
     ``IsHoliday_sales``; ``fill_markdowns`` writes absent markdowns as 0.
+    ``by_store`` is for analyses of single series: both exports are dealt out by
+    Store, so that the join and all later groups of a series need no other shuffle.
     """
-    merged = join_sales_features(valid_sales(raw_sales), parse_features(raw_features))
+    sales, features = valid_sales(raw_sales), parse_features(raw_features)
+    if by_store:
+        sales, features = deal_by_store(sales), deal_by_store(features)
+    merged = join_sales_features(sales, features)
     cols = list(EXPORT_COLUMNS)
     if with_stores:
         merged = join_stores(merged, raw_stores.select("Store", "Type", "Size"))

@@ -48,15 +48,18 @@ def prebuilt(data_dir: str) -> DataFrame | None:
 
 
 def merged_rows(spark: SparkSession, data_dir: str, with_stores: bool = True,
-                keep_sales_flag: bool = False, fmt: str = "parquet") -> DataFrame:
-    """The merged weekly rows built from the exports in ``data_dir``."""
+                keep_sales_flag: bool = False, fmt: str = "parquet", by_store: bool = False) -> DataFrame:
+    """The merged weekly rows built from the exports in ``data_dir``.
+
+    With ``by_store``, all rows of a store lie in one partition, as analyses of single series need them.
+    """
     prebuilt = _PREBUILT.get(data_dir)
     if prebuilt is not None and not keep_sales_flag:
         cols = [c for c in prebuilt.columns if with_stores or c not in ("Type", "Size")]
-        return prebuilt.select(*cols)
+        return prebuilt.select(*cols).repartition("Store") if by_store else prebuilt.select(*cols)
     t = raw_tables(spark, data_dir, fmt)
     return build_retail(t["dept_sales"], t["store_features"], t["stores"],
-                        with_stores=with_stores, keep_sales_flag=keep_sales_flag)
+                        with_stores=with_stores, keep_sales_flag=keep_sales_flag, by_store=by_store)
 
 
 def merged_stores(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -127,19 +127,19 @@ def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged rows repeating a (Store, Dept, Date) key beyond its first row."""
-    merged = merged_rows(spark, data_dir, with_stores=False)
+    merged = merged_rows(spark, data_dir, with_stores=False, by_store=True)
     return _duplicates(merged, ["Store", "Dept", "Date"])
 
 
 def gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each day distance occurs between consecutive series rows."""
-    merged = merged_rows(spark, data_dir, with_stores=False)
+    merged = merged_rows(spark, data_dir, with_stores=False, by_store=True)
     return gap_counts(merged, PAIR_KEYS)
 
 
 def abnormal_gaps(spark: SparkSession, data_dir: str, expected: int = 7, k: int = 10) -> DataFrame:
     """The ``k`` most frequent (pair, gap length) combinations with gap != 7."""
-    merged = merged_rows(spark, data_dir, with_stores=False)
+    merged = merged_rows(spark, data_dir, with_stores=False, by_store=True)
     counts = gap_counts(merged, PAIR_KEYS, by_series=True).where(F.col("gap_days") != expected)
     order = [F.col("n").desc(), F.col("Store").asc(), F.col("Dept").asc(), F.col("gap_days").asc()]
     return ranked_top(counts, order, k).select("rank", "Store", "Dept", "gap_days", "n")
@@ -147,7 +147,7 @@ def abnormal_gaps(spark: SparkSession, data_dir: str, expected: int = 7, k: int
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merged row with the days since the previous week of its series."""
-    merged = merged_rows(spark, data_dir, with_stores=False)
+    merged = merged_rows(spark, data_dir, with_stores=False, by_store=True)
     return date_gaps(merged, PAIR_KEYS).select("Store", "Dept", "Date", "gap_days")
 
 
@@ -155,7 +155,7 @@ def pair_cadence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store-department series: first and last week, weeks present, weeks
     missing inside the span and the longest gap, to rank series by how usable
     they are for forecasting."""
-    merged = merged_rows(spark, data_dir, with_stores=False)
+    merged = merged_rows(spark, data_dir, with_stores=False, by_store=True)
     return cadence_summary(merged, PAIR_KEYS)
 
 

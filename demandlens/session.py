@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for every job in the package: adaptive execution
 # (runtime coalescing and skew-join splitting), UTC day arithmetic and no UI.
@@ -54,6 +54,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def by_store(df: DataFrame) -> DataFrame:
+    """Deal out rows by Store, for joins and groups that all have Store among their keys.
+
+    By default Spark would shuffle again for a join on more keys than Store; the setting lets it
+    use what is there. It changes no results.
+    """
+    df.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    return df.repartition("Store")
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for tables written by the jobs when no output path is given.
 
