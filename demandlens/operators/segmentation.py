@@ -22,7 +22,7 @@ from demandlens.operators.quantiles import (
     exact_quantiles,
     join_by_keys,
 )
-from demandlens.operators.stats import group_stats, share_of_total
+from demandlens.operators.stats import group_stats, series_stats, share_of_total
 from demandlens.session import fresh_dir
 
 PAIR = ["Store", "Dept"]
@@ -60,7 +60,10 @@ def entity_stats(df: DataFrame, keys: Sequence[str], x: str = "Weekly_Sales",
     if total:
         stats[total] = "sum"
     q = {median: 0.5} if median else {}
-    out = group_stats(rows, x, keys, stats=stats, quantiles=q, approx=approx_median)
+    if set(PAIR) <= set(keys) and q and not approx_median:
+        out = series_stats(rows, x, keys, stats, q)
+    else:
+        out = group_stats(rows, x, keys, stats=stats, quantiles=q, approx=approx_median)
     out = out.withColumn(cv, safe_ratio(F.col(std), F.col(mean)))
     cols = [*keys, count, mean] + ([median] if median else []) + [std]
     cols += ([total] if total else []) + [cv]

@@ -67,6 +67,29 @@ def group_stats(df: DataFrame, x: str, by: Sequence[str] = (),
     return join_by_keys(base, q, by)
 
 
+def series_stats(df: DataFrame, x: str, by: Sequence[str], stats: Mapping[str, str],
+                 quantiles: Mapping[str, float]) -> DataFrame:
+    """As :func:`group_stats`, for any number of groups that each hold one series.
+
+    Each group is sorted by value in one task, and the wanted ranks are picked from there.
+    Rows that are already dealt out by some of ``by`` are not shuffled again.
+    """
+    group = Window.partitionBy(*by)
+    value = F.when(~F.isnan(x), F.col(x).cast("double"))
+    rows = df.select(*by, x, value.alias("_v"))
+    ranked = rows.select("*", (F.row_number().over(group.orderBy(F.col("_v").asc_nulls_last())) - 1).alias("_r"),
+                         F.count("_v").over(group).alias("_n"))
+    aggs, outs = [], []
+    for i, (name, p) in enumerate(quantiles.items()):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        aggs += [F.max(F.when(F.col("_r") == F.floor(pos), F.col("_v"))).alias(f"_low_{i}"),
+                 F.max(F.when(F.col("_r") == F.ceil(pos), F.col("_v"))).alias(f"_high_{i}")]
+        low, high = F.col(f"_low_{i}"), F.col(f"_high_{i}")
+        outs.append(F.when(F.floor(pos) == F.ceil(pos), low).otherwise(low + (high - low) * (pos - F.floor(pos))).alias(name))
+    found = ranked.groupBy(*by).agg(*[_stat(kind, F.col(x)).alias(name) for name, kind in stats.items()], F.max("_n").alias("_n"), *aggs)
+    return found.select(*by, *stats, *outs)
+
+
 def standard_stats(df: DataFrame, x: str, by: Sequence[str] = (),
                    count: str = "count", mean: str = "mean_sales",
                    median: str | None = "median_sales", std: str = "std_sales",

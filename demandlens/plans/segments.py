@@ -149,16 +149,16 @@ def dept_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store-department series: weeks, mean, median, std, total, cv."""
-    return pair_table(merged_rows(spark, data_dir, with_stores=False))
+    return pair_table(merged_rows(spark, data_dir, with_stores=False, by_store=True))
 
 
 def pair_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """As pair_stats with a sketch-based median."""
-    return pair_table(merged_rows(spark, data_dir, with_stores=False), approx_median=True)
+    return pair_table(merged_rows(spark, data_dir, with_stores=False, by_store=True), approx_median=True)
 
 
 def _pairs_once(spark: SparkSession, data_dir: str, median: bool = False) -> DataFrame:
-    merged = merged_rows(spark, data_dir, with_stores=False)
+    merged = merged_rows(spark, data_dir, with_stores=False, by_store=True)
     stats = entity_stats(merged, ["Store", "Dept"], median="median_sales" if median else None)
     return materialize(stats)
 
@@ -188,8 +188,7 @@ def representative_pair_series(spark: SparkSession, data_dir: str) -> DataFrame:
     pair list is broadcast to filter the fact rows.
     """
     merged = merged_rows(spark, data_dir, with_stores=False)
-    stats = materialize(entity_stats(merged, ["Store", "Dept"], median=None))
-    reps = representative_table(quadrant_table(stats)).select("Store", "Dept", "quadrant")
+    reps = representative_table(quadrant_table(_pairs_once(spark, data_dir))).select("Store", "Dept", "quadrant")
     rows = merged.join(F.broadcast(reps), on=["Store", "Dept"], how="inner")
     weekly = rows.groupBy("Store", "Dept", "quadrant", "Date").agg(
         F.coalesce(F.sum(X), F.lit(0.0)).alias(X))
