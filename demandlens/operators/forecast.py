@@ -7,9 +7,10 @@ index of all departments. Recent weeks weigh more in a pair's level.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandlens.operators.segmentation import materialize
 from demandlens.sources.schemas import PAIR_KEYS
 
 #: Rows of a department's own week that weigh as much as the index of all departments.
@@ -19,48 +20,49 @@ LEAD_WEEKS, SAFETY_FACTOR = 2, 1.645
 LEAST_ORDER = 0.01
 
 
-def fit_levels(history: DataFrame, shrink_rows: int = SHRINK_ROWS,
+def fit_levels(series: DataFrame, shrink_rows: int = SHRINK_ROWS,
                half_life_weeks: int = HALF_LIFE_WEEKS) -> tuple[DataFrame, DataFrame]:
-    """Fit the model on rows with Store, Dept, Date and Weekly_Sales (no NULL sales).
+    """Fit the model on pairs with ``weeks``, an array of Date and Weekly_Sales (no NULL sales).
 
     Returns ``level`` per pair and ``season`` per department and ISO week; the rows
     without a Dept hold the index of all departments (at most 53). Pairs whose mean is not positive
-    have a level but no say in the seasons.
+    have a level but no say in the seasons. Both tables are saved, as forecasts read them several times.
     """
-    pair = Window.partitionBy(*PAIR_KEYS)  # at most one row per calendar week
-    rows = history.select(*PAIR_KEYS, "Date", F.weekofyear("Date").alias("week"), F.col("Weekly_Sales").alias("y"),
-                          F.avg("Weekly_Sales").over(pair).alias("mean"), F.max("Date").over(pair).alias("last"))
-    weeks = rows.where("mean > 0").groupBy("Dept", "week").agg(F.sum("y").alias("y"), F.sum("mean").alias("mean"), F.count("*").alias("n"))
+    total = F.aggregate("weeks", F.lit(0.0), lambda s, w: s + w["Weekly_Sales"])
+    rows = series.where(F.size("weeks") > 0).select(
+        *PAIR_KEYS, (total / F.size("weeks")).alias("mean"), F.array_max("weeks.Date").alias("last"), F.inline("weeks")).select(
+        *PAIR_KEYS, "mean", "last", "Date", F.weekofyear("Date").alias("week"), F.col("Weekly_Sales").alias("y"))
+    weeks = materialize(rows.where("mean > 0").groupBy("Dept", "week").agg(F.sum("y").alias("y"), F.sum("mean").alias("mean"), F.count("*").alias("n")))
     chain = weeks.groupBy("week").agg((F.sum("y") / F.sum("mean")).alias("chain"))
     prior = shrink_rows * F.col("mean") / F.col("n")
     seasons = weeks.join(chain, "week").select("Dept", "week", ((F.col("y") + prior * F.col("chain")) / (F.col("mean") + prior)).alias("season"))
-    seasons = seasons.unionByName(chain.select(F.lit(None).cast("int").alias("Dept"), "week", F.col("chain").alias("season")))
+    seasons = materialize(seasons.unionByName(chain.select(F.lit(None).cast("int").alias("Dept"), "week", F.col("chain").alias("season"))))
     age = F.datediff("last", "Date") / 7
     weighted = with_season(rows.select("*", F.pow(F.lit(0.5), age / half_life_weeks).alias("weight")), seasons)
     levels = weighted.groupBy(*PAIR_KEYS).agg(F.coalesce(
         F.try_divide(F.sum(F.col("y") * F.col("weight")), F.sum(F.col("season") * F.col("weight"))), F.avg("y")).alias("level"))
-    return levels, seasons
+    return materialize(levels), seasons
 
 
 def with_season(rows: DataFrame, seasons: DataFrame) -> DataFrame:
     """Add the ``season`` of each row's Dept and ``week``: that of all departments, or 1, where it has none."""
-    own = seasons.where("Dept is not null")
+    own = seasons.where("Dept is not null")  # at most 53 rows per department
     chain = seasons.where("Dept is null").select("week", F.col("season").alias("chain"))  # at most 53 rows
-    return rows.join(own, ["Dept", "week"], "left").join(F.broadcast(chain), "week", "left").withColumn(
+    return rows.join(F.broadcast(own), ["Dept", "week"], "left").join(F.broadcast(chain), "week", "left").withColumn(
         "season", F.coalesce("season", "chain", F.lit(1.0))).drop("chain")
 
 
-def forecast(weeks: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``forecast`` to rows with Store, Dept and Date, learned from ``history`` only.
+def forecast(weeks: DataFrame, series: DataFrame) -> DataFrame:
+    """Add ``forecast`` to rows with Store, Dept and Date, learned from ``series`` only (see :func:`fit_levels`).
 
     A pair without history takes the mean level of its department, or else of all pairs.
     """
-    levels, seasons = fit_levels(history)
+    levels, seasons = fit_levels(series)
     dept = levels.groupBy("Dept").agg(F.avg("level").alias("dept_level"))
     every = levels.agg(F.avg("level").alias("any_level"))
     rows = with_season(weeks.withColumn("week", F.weekofyear("Date")), seasons)
     level = F.coalesce("level", "dept_level", "any_level", F.lit(0.0))
-    return rows.join(levels, PAIR_KEYS, "left").join(dept, "Dept", "left").crossJoin(F.broadcast(every)).select(
+    return rows.join(levels, PAIR_KEYS, "left").join(F.broadcast(dept), "Dept", "left").crossJoin(F.broadcast(every)).select(
         *weeks.columns, (level * F.col("season")).alias("forecast"))
 
 

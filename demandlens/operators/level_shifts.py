@@ -20,42 +20,65 @@ LEAST_RUN = 13
 
 
 def run_costs(values: np.ndarray, least: int = LEAST_RUN) -> np.ndarray:
-    """Cost of every run ``[i, j)``: the sum of distances to its median; infinite for runs under ``least``."""
-    n = len(values)
-    cost = np.full((n + 1, n + 1), np.inf)
+    """Cost of every run ``[i, j)`` of each row: the sum of distances to its median; infinite for runs under ``least``."""
+    rows, n = values.shape
+    cost = np.full((rows, n + 1, n + 1), np.inf)
     for length in range(least, n + 1):
-        runs = np.lib.stride_tricks.sliding_window_view(values, length)
+        runs = np.lib.stride_tricks.sliding_window_view(values, length, axis=1)
         half = length // 2
-        parted = np.partition(runs, half, axis=1) if length % 2 else np.partition(runs, (half - 1, half), axis=1)
+        parted = np.partition(runs, half, axis=2) if length % 2 else np.partition(runs, (half - 1, half), axis=2)
         start = np.arange(n - length + 1)
-        cost[start, start + length] = parted[:, length - half:].sum(axis=1) - parted[:, :half].sum(axis=1)
+        cost[:, start, start + length] = parted[:, :, length - half:].sum(axis=2) - parted[:, :, :half].sum(axis=2)
     return cost
 
 
-def best_cuts(values: np.ndarray, least: int = LEAST_RUN) -> list[int]:
-    """Positions of the first values after the cuts of the cheapest split.
+def best_splits(values: np.ndarray, least: int = LEAST_RUN) -> list[list[int]]:
+    """Per row of ``values``, the positions of the first values after the cuts of the cheapest split.
 
     A cut costs 2 a ln(n), with ``a`` the mean distance of neighbouring values. Equal costs go to fewer
-    cuts, then to earlier ones.
+    cuts, then to earlier ones. Series of one length are searched together, as most are short.
     """
-    n = len(values)
+    rows, n = values.shape
     if n < 2 * least:
-        return []
-    cost = run_costs(values - np.median(values), least)
-    price = 2 * np.abs(np.diff(values)).mean() * np.log(n)
-    equal = 1e-9 * (cost[0, n] + price)
-    best, cuts, then = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.full(n + 1, n)
-    for i in range(n - least, -1, -1):  # the best split of values[i:]
-        total = cost[i] + price + best
-        total[n] = cost[i, n]
-        near = np.flatnonzero(total <= total.min() + equal)
-        number = np.where(near == n, 0, 1 + cuts[near])
-        then[i] = near[number == number.min()][0]
-        best[i], cuts[i] = total[then[i]], number.min()
-    found, at = [], then[0]
-    while at < n:
-        found.append(int(at))
-        at = then[at]
+        return [[] for _ in range(rows)]
+    cost = run_costs(values - np.median(values, axis=1, keepdims=True), least)
+    price = 2 * np.abs(np.diff(values, axis=1)).mean(axis=1) * np.log(n)
+    equal = 1e-9 * (cost[:, 0, n] + price)
+    best, cuts, then = np.full((rows, n + 1), np.inf), np.zeros((rows, n + 1), int), np.full((rows, n + 1), n)
+    each = np.arange(rows)
+    for i in range(n - least, -1, -1):  # the best split of values[:, i:]
+        total = cost[:, i] + price[:, None] + best
+        total[:, n] = cost[:, i, n]
+        number = cuts + 1
+        number[:, n] = 0
+        number[total > (total.min(axis=1) + equal)[:, None]] = n + 1
+        then[:, i] = number.argmin(axis=1)  # the first of the fewest
+        best[:, i], cuts[:, i] = total[each, then[:, i]], number[each, then[:, i]]
+    found = []
+    for row in then:
+        found.append([])
+        at = row[0]
+        while at < n:
+            found[-1].append(int(at))
+            at = row[at]
+    return found
+
+
+def best_cuts(values: np.ndarray, least: int = LEAST_RUN) -> list[int]:
+    """:func:`best_splits` of one series."""
+    return best_splits(values[None], least)[0]
+
+
+def batch_cuts(series: list[np.ndarray], least: int = LEAST_RUN) -> list[list[int]]:
+    """Cuts of each series. Those of one length go together, up to some megabytes of costs at a time."""
+    lengths = np.array([len(values) for values in series])
+    found: list[list[int]] = [[] for _ in series]
+    for n in np.unique(lengths):
+        same, size = np.flatnonzero(lengths == n), max(1, 500_000 // int(n) ** 2)
+        for at in range(0, len(same), size):
+            part = same[at:at + size]
+            for row, cuts in zip(part, best_splits(np.stack([series[k] for k in part]), least)):
+                found[row] = cuts
     return found
 
 
@@ -72,9 +95,14 @@ def level_shifts(rows: DataFrame, date: str = "Date", x: str = "Weekly_Sales", l
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = {k: [] for k in ("row", "date", "before", "after", "n_before", "n_after")}
-            for row, weeks in enumerate(batch["weeks"]):
-                dates, values = weeks.values.field("date"), weeks.values.field("value").to_numpy()
-                edges = [0, *best_cuts(values, least), len(values)]
+            arrays = batch["weeks"]
+            ends, every = arrays.offsets.to_numpy(), arrays.values.field("value").to_numpy()
+            series = [every[a:b] for a, b in zip(ends, ends[1:])]
+            for row, cuts in enumerate(batch_cuts(series, least)):
+                if not cuts:
+                    continue
+                dates, values = arrays[row].values.field("date"), series[row]
+                edges = [0, *cuts, len(values)]
                 for a, b, c in zip(edges, edges[1:], edges[2:]):
                     for key, value in zip(out, (row, dates[b], np.median(values[a:b]), np.median(values[b:c]), b - a, c - b)):
                         out[key].append(value)

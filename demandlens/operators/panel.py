@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.expressions import markdown_active_count, markdown_total
 from demandlens.operators.prepare import parse_features, valid_sales
+from demandlens.session import by_store
 from demandlens.sources.schemas import EXPORT_COLUMNS, GRAIN_KEYS, MARKDOWN_COLUMNS, PAIR_KEYS
 
 PANEL_COLUMNS = [*EXPORT_COLUMNS, "n_rows", "is_restated"]
@@ -33,11 +34,21 @@ def sales_weeks(sales: DataFrame) -> DataFrame:
         (F.count_distinct("Weekly_Sales") > 1).alias("is_restated"))
 
 
+def _mean(values: str) -> Column:
+    """Mean of an array of distinct values; NULL if it is empty. Sorting makes the sum independent of arrival."""
+    total = F.aggregate(F.array_sort(values), F.lit(0.0), lambda s, v: s + v)
+    return F.try_divide(total, F.size(values))
+
+
 def context_weeks(features: DataFrame) -> DataFrame:
-    """Parsed context rows brought to one row per store and week, each column by itself."""
+    """Parsed context rows brought to one row per store and week, each column by itself.
+
+    A week has few distinct values, so they are collected; nine distinct means would copy every row ten times.
+    """
     return features.groupBy("Store", "Date").agg(
         F.max("IsHoliday").alias("IsHoliday"), F.count(F.lit(1)).alias("n_context"),
-        *[F.expr(f"avg(DISTINCT {c})").alias(c) for c in CONTEXT_MEANS])
+        *[F.collect_set(F.col(c) + 0.0).alias(c) for c in CONTEXT_MEANS]).select(  # -0.0 and 0.0 are one value
+        "Store", "Date", "IsHoliday", "n_context", *[_mean(c).alias(c) for c in CONTEXT_MEANS])
 
 
 def join_weeks(sales: DataFrame, context: DataFrame, stores: DataFrame) -> DataFrame:
@@ -53,7 +64,16 @@ def join_weeks(sales: DataFrame, context: DataFrame, stores: DataFrame) -> DataF
 
 def weekly_panel(raw_sales: DataFrame, raw_features: DataFrame, raw_stores: DataFrame) -> DataFrame:
     """The panel of the three raw exports; weeks without sales rows are not filled in."""
-    return join_weeks(sales_weeks(valid_sales(raw_sales)), context_weeks(parse_features(raw_features)), raw_stores)
+    return panel_of(valid_sales(raw_sales), parse_features(raw_features), raw_stores)
+
+
+def panel_of(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
+    """The panel of parsed exports.
+
+    Both are dealt out by Store first. All that follows, here and in windows or groups over
+    a pair's weeks, stays within a store and needs no other shuffle.
+    """
+    return join_weeks(sales_weeks(by_store(sales)), context_weeks(by_store(features)), stores)
 
 
 def days_back(first: int, last: int) -> Window:
@@ -81,12 +101,17 @@ def with_features(panel: DataFrame, lags: Mapping[str, int] | None = None, means
         *[F.avg("Weekly_Sales").over(days_back(days, 1)).alias(name) for name, days in means.items()])
 
 
-def split_by_time(rows: DataFrame, train_percent: int = 80) -> DataFrame:
-    """Add ``split``: train up to the earliest date that has ``train_percent`` of all rows on or before it, then test."""
+def last_train_date(rows: DataFrame, train_percent: int = 80) -> DataFrame:
+    """One row with ``_cut``, the earliest date that has ``train_percent`` of all rows on or before it."""
     dates = rows.groupBy("Date").agg(F.count(F.lit(1)).alias("n"))  # one row per calendar week
     upto = F.sum("n").over(Window.orderBy("Date"))
     total = F.sum("n").over(Window.partitionBy())
-    cut = dates.select("Date", upto.alias("upto"), total.alias("total")).where(
+    return dates.select("Date", upto.alias("upto"), total.alias("total")).where(
         F.col("upto") * 100 >= F.col("total") * train_percent).agg(F.min("Date").alias("_cut"))
+
+
+def split_by_time(rows: DataFrame, cut: DataFrame | None = None) -> DataFrame:
+    """Add ``split``: train up to the :func:`last_train_date` of ``rows``, or up to ``cut``, then test."""
+    cut = last_train_date(rows) if cut is None else cut
     return rows.crossJoin(F.broadcast(cut)).withColumn(  # the cut is one row
         "split", F.when(F.col("Date") <= F.col("_cut"), "train").otherwise("test")).drop("_cut")

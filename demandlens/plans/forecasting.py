@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.operators.forecast import forecast, simulate_stock, stock_policy
-from demandlens.operators.panel import PANEL_COLUMNS, split_by_time, weekly_panel, with_features
-from demandlens.operators.prepare import parse_features
+from demandlens.operators.panel import PANEL_COLUMNS, last_train_date, sales_weeks, split_by_time, weekly_panel, with_features
+from demandlens.operators.prepare import parse_features, valid_sales
 from demandlens.operators.segmentation import materialize
 from demandlens.plans.inputs import raw_tables, with_merged
 from demandlens.plans.segments import stability_tiers
-from demandlens.session import join_path, output_root
-from demandlens.sources.schemas import PAIR_KEYS
+from demandlens.session import by_store, join_path, output_root
+from demandlens.sources.schemas import GRAIN_KEYS, PAIR_KEYS
 from demandlens.sources.writers import write_parquet
 
 FEATURE_COLUMNS = ["Store", "Dept", "Date", "Weekly_Sales", "IsHoliday", "Temperature", "Fuel_Price", "CPI", "Unemployment", "Type", "Size",
@@ -38,36 +38,52 @@ def weekly_demand_panel(spark: SparkSession, data_dir: str, output_dir: str | No
     return spark.read.parquet(write_parquet(panel_rows(spark, data_dir), path)).select(*PANEL_COLUMNS)
 
 
-def _features(panel: DataFrame) -> DataFrame:
-    return split_by_time(with_features(panel)).select(*FEATURE_COLUMNS)
+def panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, department and week of every panel row, from the sales export alone."""
+    return by_store(valid_sales(raw_tables(spark, data_dir)["dept_sales"])).select(*GRAIN_KEYS).distinct()
 
 
 def forecast_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past sales, trailing means, calendar, markdowns and context per panel row, split by time."""
-    return _features(saved_panel(spark, data_dir))
+    cut = last_train_date(panel_keys(spark, data_dir))
+    return split_by_time(with_features(panel_rows(spark, data_dir)), cut).select(*FEATURE_COLUMNS)
+
+
+def saved_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of the panel with its ``weeks``, an array of Date and Weekly_Sales, saved once.
+
+    A series is bounded by the calendar. As one row it needs no further shuffle.
+    """
+    weeks = sales_weeks(by_store(valid_sales(raw_tables(spark, data_dir)["dept_sales"])))
+    return materialize(weeks.groupBy(*PAIR_KEYS).agg(F.collect_list(F.struct("Date", "Weekly_Sales")).alias("weeks")))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the held-out weeks, learned before them, and of the coming weeks with known context."""
-    panel = saved_panel(spark, data_dir)
-    sold = split_by_time(panel.select(*PAIR_KEYS, "Date", "Weekly_Sales")).where("Weekly_Sales is not null")
-    held_out = forecast(sold.where("split = 'test'").drop("split"), sold.where("split = 'train'"))
-    last = panel.where("IsHoliday is not null").agg(F.max("Date").alias("last"))
-    coming = parse_features(raw_tables(spark, data_dir)["store_features"]).select("Store", "Date").distinct().join(
-        F.broadcast(last), F.col("Date") > F.col("last")).drop("last")  # one row
-    weeks = panel.select(*PAIR_KEYS).distinct().join(coming, "Store").select(*PAIR_KEYS, "Date", F.lit(None).cast("double").alias("Weekly_Sales"))
-    both = held_out.withColumn("part", F.lit("test")).unionByName(forecast(weeks, sold).withColumn("part", F.lit("future")))
+    series = saved_series(spark, data_dir)
+    split = series.crossJoin(F.broadcast(last_train_date(series.select(F.explode("weeks.Date").alias("Date")))))  # one row
+    sold = lambda seen: F.filter("weeks", lambda w: w["Weekly_Sales"].isNotNull() & seen(w["Date"])).alias("weeks")
+    test = split.select(*PAIR_KEYS, sold(lambda d: d > F.col("_cut"))).select(*PAIR_KEYS, F.inline("weeks"))
+    held_out = forecast(test, split.select(*PAIR_KEYS, sold(lambda d: d <= F.col("_cut"))))
+    last = panel_rows(spark, data_dir).where("IsHoliday is not null").agg(F.max("Date").alias("last"))
+    coming = parse_features(raw_tables(spark, data_dir)["store_features"]).select("Store", "Date").join(
+        F.broadcast(last), F.col("Date") > F.col("last")).drop("last").distinct()  # one row
+    weeks = series.select(*PAIR_KEYS).join(coming, "Store").select(*PAIR_KEYS, "Date", F.lit(None).cast("double").alias("Weekly_Sales"))
+    future = forecast(weeks, series.select(*PAIR_KEYS, sold(lambda d: F.lit(True))))
+    both = held_out.withColumn("part", F.lit("test")).unionByName(future.withColumn("part", F.lit("future")))
     return both.select(*PAIR_KEYS, "Date", "part", "Weekly_Sales", "forecast")
 
 
 def coherent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of pairs, departments, stores and the chain that add up: each is the sum of its pairs' forecasts."""
+    pairs = materialize(demand_forecast(spark, data_dir))
     store, dept = F.col("Store"), F.col("Dept")
     node = lambda level, s=F.lit(None), d=F.lit(None): F.struct(F.lit(level).alias("level"), s.cast("long").alias("Store"), d.cast("int").alias("Dept"))
-    nodes = F.explode(F.array(node("pair", store, dept), node("department", d=dept), node("store", s=store), node("total")))
-    rows = demand_forecast(spark, data_dir).select(nodes.alias("node"), "Date", "part", "Weekly_Sales", "forecast")
-    return rows.groupBy("node", "Date", "part").agg(F.sum("Weekly_Sales").alias("Weekly_Sales"), F.sum("forecast").alias("forecast")).select(
-        "node.*", "Date", "part", "Weekly_Sales", "forecast")
+    nodes = F.explode(F.array(node("department", d=dept), node("store", s=store), node("total")))
+    sums = pairs.select(nodes.alias("node"), "Date", "part", "Weekly_Sales", "forecast").groupBy("node", "Date", "part").agg(
+        F.sum("Weekly_Sales").alias("Weekly_Sales"), F.sum("forecast").alias("forecast"))
+    # A pair has one row per date and part, which is its own sum.
+    return pairs.select(F.lit("pair").alias("level"), "*").unionByName(sums.select("node.*", "Date", "part", "Weekly_Sales", "forecast"))
 
 
 def forecast_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +91,8 @@ def forecast_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One pass sums the errors per tier; the rows for all tiers add up those sums.
     """
-    test = _features(saved_panel(spark, data_dir)).where("split = 'test' and Weekly_Sales is not null")
-    tiers = stability_tiers(spark, data_dir).select(*PAIR_KEYS, "stability_tier")
+    test = forecast_feature_table(spark, data_dir).where("split = 'test' and Weekly_Sales is not null")
+    tiers = stability_tiers(spark, data_dir).select(*PAIR_KEYS, "stability_tier").repartition("Store")  # as the panel is
     guesses = F.explode(F.array(*[F.struct(F.lit(m).alias("method"), F.col(c).alias("guess")) for m, c in BASELINES.items()]))
     rows = test.join(tiers, PAIR_KEYS, "left").select(F.coalesce("stability_tier", F.lit("Unknown")).alias("stability_tier"), "Weekly_Sales", guesses.alias("g"))
     error = F.col("g.guess") - F.col("Weekly_Sales")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.expressions import markdown_total
 from demandlens.operators.level_shifts import level_shifts
-from demandlens.operators.panel import days_back, lagged
+from demandlens.operators.panel import days_back, lagged, sales_weeks
+from demandlens.operators.prepare import valid_sales
 from demandlens.operators.shapes import group_shapes, year_shapes
 from demandlens.plans.forecasting import FEATURES_CTE, PANEL_CTE, panel_rows
-from demandlens.plans.inputs import with_merged
+from demandlens.plans.inputs import raw_tables, with_merged
+from demandlens.session import by_store
 from demandlens.sources.schemas import MARKDOWN_COLUMNS, PAIR_KEYS
 
 X = "Weekly_Sales"
@@ -44,7 +46,7 @@ def dept_driver_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     r = F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy"))
     known = sums.select("Dept", "driver", "n", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("r"), r.isNotNull().alias("known"))
     # A department of the panel without any sales still has its six rows.
-    depts = panel_rows(spark, data_dir).select("Dept").distinct().select("Dept", F.explode(F.array(*map(F.lit, DRIVERS))).alias("driver"))
+    depts = valid_sales(raw_tables(spark, data_dir)["dept_sales"]).select("Dept").distinct().select("Dept", F.explode(F.array(*map(F.lit, DRIVERS))).alias("driver"))
     return depts.join(known, ["Dept", "driver"], "left").select(
         "Dept", "driver", F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.when(F.col("known"), F.col("r")).alias("correlation"))
 
@@ -79,7 +81,7 @@ def demand_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the sales level of a pair changed for good, with its level on both sides."""
-    return level_shifts(panel_rows(spark, data_dir))
+    return level_shifts(sales_weeks(by_store(valid_sales(raw_tables(spark, data_dir)["dept_sales"]))))
 
 
 def demand_shape_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,16 @@
 """Keep the weekly demand panel current while both exports arrive as files.
 
-Each export has a stream of its own that keeps its weeks in the state store: the distinct
-values of every column and the number of rows. A batch writes the weeks that it changed, whole, so the
-newest row of a week replaces the earlier ones. No week is ever too late, as nothing is
-dropped from the state. The panel joins both sides when it is written, so it makes no
-difference which export arrives first.
+Each export has a stream of its own that appends its parsed rows to a table; a batch that
+is replayed after a stop replaces its earlier attempt. The panel is built from both tables
+when it is written. So no week is ever too late, it makes no difference which export arrives
+first, and nothing grows in the memory of a stream.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from demandlens.operators.panel import CONTEXT_MEANS, join_weeks
+from demandlens.operators.panel import panel_of
 from demandlens.operators.prepare import parse_features, valid_sales
 from demandlens.plans.inputs import raw_tables
 from demandlens.session import join_path
@@ -21,39 +19,14 @@ from demandlens.sources.writers import write_parquet
 from demandlens.streaming.ingest import FILES_PER_BATCH, batch_path, file_stream, newest_attempts, progress_dir
 
 
-def _mean(values: str) -> Column:
-    """Mean of an array of distinct values; NULL if it is empty. Sorting makes the sum independent of arrival."""
-    total = F.aggregate(F.array_sort(values), F.lit(0.0), lambda s, v: s + v)
-    return F.try_divide(total, F.size(values))
-
-
-def changed_sales_weeks(sales: DataFrame) -> DataFrame:
-    """As ``sales_weeks``, in the form that a stream can keep up to date."""
-    return sales.groupBy(*GRAIN_KEYS).agg(F.collect_set("Weekly_Sales").alias("v"), F.count(F.lit(1)).alias("n_sales")).select(
-        *GRAIN_KEYS, _mean("v").alias("Weekly_Sales"), "n_sales", (F.size("v") > 1).alias("is_restated"))
-
-
-def changed_context_weeks(features: DataFrame) -> DataFrame:
-    """As ``context_weeks``, in the form that a stream can keep up to date."""
-    return features.groupBy("Store", "Date").agg(
-        F.max("IsHoliday").alias("IsHoliday"), F.count(F.lit(1)).alias("n_context"), *[F.collect_set(c).alias(c) for c in CONTEXT_MEANS]).select(
-        "Store", "Date", "IsHoliday", "n_context", *[_mean(c).alias(c) for c in CONTEXT_MEANS])
-
-
-def _follow(weeks: DataFrame, folder: str) -> None:
-    """Process the files that are new since the last call, and write the changed weeks."""
+def _follow(rows: DataFrame, folder: str) -> DataFrame:
+    """Append the rows of files that are new since the last call; return all rows so far."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(batch_path(join_path(folder, "weeks"), batch_id))
+        batch.write.mode("errorifexists").parquet(batch_path(join_path(folder, "rows"), batch_id))
 
-    weeks.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", join_path(folder, "checkpoint")).trigger(
+    rows.writeStream.foreachBatch(write).option("checkpointLocation", join_path(folder, "rows-checkpoint")).trigger(
         availableNow=True).start().awaitTermination()
-
-
-def _current(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """The newest row of every week."""
-    rows = newest_attempts(spark.read.parquet(join_path(folder, "weeks"))).drop("attempt")
-    values = [c for c in rows.columns if c not in (*keys, "batch")]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("row")).select(*keys, "row.*")
+    return newest_attempts(rows.sparkSession.read.parquet(join_path(folder, "rows"))).select(*rows.columns)
 
 
 def update_panel(spark: SparkSession, sales_files: str, context_files: str, stores: DataFrame, base: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -63,9 +36,7 @@ def update_panel(spark: SparkSession, sales_files: str, context_files: str, stor
     """
     sales = valid_sales(file_stream(spark, sales_files, DEPT_SALES_SCHEMA, max_files_per_trigger=files_per_batch))
     context = parse_features(file_stream(spark, context_files, STORE_FEATURES_SCHEMA, max_files_per_trigger=files_per_batch))
-    _follow(changed_sales_weeks(sales), join_path(base, "sales"))
-    _follow(changed_context_weeks(context), join_path(base, "context"))
-    panel = join_weeks(_current(spark, join_path(base, "sales"), GRAIN_KEYS), _current(spark, join_path(base, "context"), ["Store", "Date"]), stores)
+    panel = panel_of(_follow(sales.select(*GRAIN_KEYS, "Weekly_Sales"), join_path(base, "sales")), _follow(context, join_path(base, "context")), stores)
     return spark.read.parquet(write_parquet(panel, join_path(base, "panel")))
 
 

@@ -196,3 +196,4 @@ def test_streamed_panel_equals_the_batch_panel_in_any_order(spark, tmp_path):
     assert_rows_match(got.drop("n_rows").collect(), panel.drop("n_rows").collect())
     assert got.selectExpr("sum(n_rows)").first()[0] == panel.selectExpr("sum(n_rows)").first()[0]
     assert update().count() == panel.count()
+    assert not list((tmp_path / "base").glob("*/*checkpoint/state"))  # no week is held in a stream's memory
