@@ -8,6 +8,7 @@ import pytest
 from demandlens.operators.distribution import box_stats
 from demandlens.operators.level_shifts import batch_cuts, best_cuts
 from demandlens.plans import forecasting, monitoring, quality, segments
+from demandlens.plans.inputs import merged_rows, prebuilt_merged
 from demandlens.streaming.ingest import newest_attempts
 from sql_checks import data_dir
 
@@ -49,3 +50,14 @@ def test_series_searched_together_have_the_cuts_of_each_alone():
     series = [rng.normal(0, 1, n) + 9 * (np.arange(n) > n // 2) * (k % 2) for k, n in enumerate([5, 30, 40, 30, 40, 26] * 4)]
     found = batch_cuts(series)
     assert found == [best_cuts(values) for values in series] and any(found)
+
+
+def test_a_run_computes_pair_statistics_once(spark, monkeypatch):
+    folder, saved = data_dir("sf0.001"), []
+    keep = segments.materialize
+    monkeypatch.setattr(segments, "materialize", lambda df: saved.append(1) or keep(df))
+    alone = segments.quadrant_counts(spark, folder).collect()
+    with prebuilt_merged(folder, merged_rows(spark, folder)):
+        assert sorted(segments.quadrant_counts(spark, folder).collect()) == sorted(alone)
+        segments.stability_tiers(spark, folder)
+    assert len(saved) == 2
