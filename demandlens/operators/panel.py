@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.expressions import markdown_active_count, markdown_total
 from demandlens.operators.prepare import parse_features, valid_sales
-from demandlens.session import by_store
+from demandlens.session import by_store, store_parts
 from demandlens.sources.schemas import EXPORT_COLUMNS, GRAIN_KEYS, MARKDOWN_COLUMNS, PAIR_KEYS
 
 PANEL_COLUMNS = [*EXPORT_COLUMNS, "n_rows", "is_restated"]
@@ -64,16 +64,16 @@ def join_weeks(sales: DataFrame, context: DataFrame, stores: DataFrame) -> DataF
 
 def weekly_panel(raw_sales: DataFrame, raw_features: DataFrame, raw_stores: DataFrame) -> DataFrame:
     """The panel of the three raw exports; weeks without sales rows are not filled in."""
-    return panel_of(valid_sales(raw_sales), parse_features(raw_features), raw_stores)
+    return panel_of(valid_sales(raw_sales), parse_features(raw_features), raw_stores, store_parts(raw_sales))
 
 
-def panel_of(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
+def panel_of(sales: DataFrame, features: DataFrame, stores: DataFrame, parts: int | None) -> DataFrame:
     """The panel of parsed exports.
 
-    Both are dealt out by Store first. All that follows, here and in windows or groups over
+    Both are dealt out by Store first, into so many ``parts``. All that follows, here and in windows or groups over
     a pair's weeks, stays within a store and needs no other shuffle.
     """
-    return join_weeks(sales_weeks(by_store(sales)), context_weeks(by_store(features)), stores)
+    return join_weeks(sales_weeks(by_store(sales, parts)), context_weeks(by_store(features, parts)), stores)
 
 
 def days_back(first: int, last: int) -> Window:

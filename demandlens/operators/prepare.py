@@ -18,7 +18,7 @@ from demandlens.functions.expressions import (
     nan_to_null,
     parse_day_first_date,
 )
-from demandlens.session import by_store as deal_by_store
+from demandlens.session import by_store as deal_by_store, store_parts
 from demandlens.sources.schemas import EXPORT_COLUMNS, MARKDOWN_COLUMNS
 
 SALES_FLAG = "IsHoliday_sales"
@@ -113,7 +113,8 @@ def build_retail(raw_sales: DataFrame, raw_features: DataFrame, raw_stores: Data
     """
     sales, features = valid_sales(raw_sales), parse_features(raw_features)
     if by_store:
-        sales, features = deal_by_store(sales), deal_by_store(features)
+        parts = store_parts(raw_sales)
+        sales, features = deal_by_store(sales, parts), deal_by_store(features, parts)
     merged = join_sales_features(sales, features)
     cols = list(EXPORT_COLUMNS)
     if with_stores:

@@ -11,7 +11,7 @@ from demandlens.operators.prepare import parse_features, valid_sales
 from demandlens.operators.segmentation import materialize
 from demandlens.plans.inputs import raw_tables, with_merged
 from demandlens.plans.segments import stability_tiers
-from demandlens.session import by_store, join_path, output_root
+from demandlens.session import by_store, join_path, output_root, store_parts
 from demandlens.sources.schemas import GRAIN_KEYS, PAIR_KEYS
 from demandlens.sources.writers import write_parquet
 
@@ -40,7 +40,8 @@ def weekly_demand_panel(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, department and week of every panel row, from the sales export alone."""
-    return by_store(valid_sales(raw_tables(spark, data_dir)["dept_sales"])).select(*GRAIN_KEYS).distinct()
+    sales = raw_tables(spark, data_dir)["dept_sales"]
+    return by_store(valid_sales(sales), store_parts(sales)).select(*GRAIN_KEYS).distinct()
 
 
 def forecast_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def saved_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A series is bounded by the calendar. As one row it needs no further shuffle.
     """
-    weeks = sales_weeks(by_store(valid_sales(raw_tables(spark, data_dir)["dept_sales"])))
+    sales = raw_tables(spark, data_dir)["dept_sales"]
+    weeks = sales_weeks(by_store(valid_sales(sales), store_parts(sales)))
     return materialize(weeks.groupBy(*PAIR_KEYS).agg(F.collect_list(F.struct("Date", "Weekly_Sales")).alias("weeks")))
 
 
@@ -92,7 +94,8 @@ def forecast_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass sums the errors per tier; the rows for all tiers add up those sums.
     """
     test = forecast_feature_table(spark, data_dir).where("split = 'test' and Weekly_Sales is not null")
-    tiers = stability_tiers(spark, data_dir).select(*PAIR_KEYS, "stability_tier").repartition("Store")  # as the panel is
+    parts = store_parts(raw_tables(spark, data_dir)["dept_sales"])
+    tiers = by_store(stability_tiers(spark, data_dir).select(*PAIR_KEYS, "stability_tier"), parts)  # as the panel is
     guesses = F.explode(F.array(*[F.struct(F.lit(m).alias("method"), F.col(c).alias("guess")) for m, c in BASELINES.items()]))
     rows = test.join(tiers, PAIR_KEYS, "left").select(F.coalesce("stability_tier", F.lit("Unknown")).alias("stability_tier"), "Weekly_Sales", guesses.alias("g"))
     error = F.col("g.guess") - F.col("Weekly_Sales")

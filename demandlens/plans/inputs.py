@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.operators.prepare import build_retail, parse_sales, valid_sales
+from demandlens.session import by_store as deal_by_store, store_parts
 from demandlens.sources.readers import load_raw_tables
 
 
@@ -68,7 +69,7 @@ def merged_rows(spark: SparkSession, data_dir: str, with_stores: bool = True,
     prebuilt = _PREBUILT.get(data_dir)
     if prebuilt is not None and not keep_sales_flag:
         cols = [c for c in prebuilt.columns if with_stores or c not in ("Type", "Size")]
-        return prebuilt.select(*cols).repartition("Store") if by_store else prebuilt.select(*cols)
+        return deal_by_store(prebuilt.select(*cols), store_parts(prebuilt)) if by_store else prebuilt.select(*cols)
     t = raw_tables(spark, data_dir, fmt)
     return build_retail(t["dept_sales"], t["store_features"], t["stores"],
                         with_stores=with_stores, keep_sales_flag=keep_sales_flag, by_store=by_store)

@@ -12,7 +12,7 @@ from demandlens.operators.prepare import valid_sales
 from demandlens.operators.shapes import group_shapes, year_shapes
 from demandlens.plans.forecasting import FEATURES_CTE, PANEL_CTE, panel_rows
 from demandlens.plans.inputs import raw_tables, with_merged
-from demandlens.session import by_store
+from demandlens.session import by_store, store_parts
 from demandlens.sources.schemas import MARKDOWN_COLUMNS, PAIR_KEYS
 
 X = "Weekly_Sales"
@@ -81,7 +81,8 @@ def demand_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the sales level of a pair changed for good, with its level on both sides."""
-    return level_shifts(sales_weeks(by_store(valid_sales(raw_tables(spark, data_dir)["dept_sales"]))))
+    sales = raw_tables(spark, data_dir)["dept_sales"]
+    return level_shifts(sales_weeks(by_store(valid_sales(sales), store_parts(sales))))
 
 
 def demand_shape_groups(spark: SparkSession, data_dir: str) -> DataFrame:

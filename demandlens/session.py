@@ -54,14 +54,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def by_store(df: DataFrame) -> DataFrame:
+#: Sales rows that one task sorts and groups.
+ROWS_PER_PART = 250_000
+
+
+def store_parts(sales: DataFrame) -> int | None:
+    """Into how many parts :func:`by_store` deals an export: more for a larger one, so that no task needs more memory or spills.
+
+    None leaves the number to Spark, which merges parts until there is about one per core; that suits small exports.
+    This only counts rows, which Parquet files state in their footers.
+    """
+    spark, parts = sales.sparkSession, -(-sales.count() // ROWS_PER_PART)
+    if parts <= spark.sparkContext.defaultParallelism:
+        return None
+    # With fewer parts than this, Spark would deal out the rows anew for a join.
+    return max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def by_store(df: DataFrame, parts: int | None) -> DataFrame:
     """Deal out rows by Store, for joins and groups that all have Store among their keys.
 
-    By default Spark would shuffle again for a join on more keys than Store; the setting lets it
+    Tables that are joined need the same number of ``parts`` (see :func:`store_parts`). By default Spark would shuffle again for a join on more keys than Store; the setting lets it
     use what is there. It changes no results.
     """
     df.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-    return df.repartition("Store")
+    return df.repartition(parts, "Store") if parts else df.repartition("Store")
 
 
 def output_root(spark: SparkSession) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlens.operators.panel import panel_of
 from demandlens.operators.prepare import parse_features, valid_sales
 from demandlens.plans.inputs import raw_tables
-from demandlens.session import join_path
+from demandlens.session import join_path, store_parts
 from demandlens.sources.schemas import DEPT_SALES_SCHEMA, GRAIN_KEYS, STORE_FEATURES_SCHEMA
 from demandlens.sources.writers import write_parquet
 from demandlens.streaming.ingest import FILES_PER_BATCH, batch_path, file_stream, newest_attempts, progress_dir
@@ -36,7 +36,8 @@ def update_panel(spark: SparkSession, sales_files: str, context_files: str, stor
     """
     sales = valid_sales(file_stream(spark, sales_files, DEPT_SALES_SCHEMA, max_files_per_trigger=files_per_batch))
     context = parse_features(file_stream(spark, context_files, STORE_FEATURES_SCHEMA, max_files_per_trigger=files_per_batch))
-    panel = panel_of(_follow(sales.select(*GRAIN_KEYS, "Weekly_Sales"), join_path(base, "sales")), _follow(context, join_path(base, "context")), stores)
+    sold = _follow(sales.select(*GRAIN_KEYS, "Weekly_Sales"), join_path(base, "sales"))
+    panel = panel_of(sold, _follow(context, join_path(base, "context")), stores, store_parts(sold))
     return spark.read.parquet(write_parquet(panel, join_path(base, "panel")))
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
 from demandlens.operators.distribution import box_stats
+from demandlens import session
 from demandlens.operators.level_shifts import batch_cuts, best_cuts
 from demandlens.plans import forecasting, monitoring, quality, segments
-from demandlens.plans.inputs import merged_rows, prebuilt_merged
+from demandlens.plans.inputs import merged_rows, prebuilt_merged, raw_tables
 from demandlens.streaming.ingest import newest_attempts
 from sql_checks import data_dir
 
@@ -34,6 +37,13 @@ def test_series_are_dealt_out_once(large, analysis, shuffles):
     assert plan(analysis(large, data_dir("sf0.001"))).count("Exchange hashpartitioning") == shuffles
 
 
+@pytest.mark.parametrize("analysis", [quality.duplicate_key_count, quality.series_gaps, segments.pair_stats, forecasting.forecast_feature_table])
+def test_larger_exports_are_dealt_into_more_parts(large, monkeypatch, analysis):
+    monkeypatch.setattr(session, "ROWS_PER_PART", 400)
+    parts = session.store_parts(raw_tables(large, data_dir("sf0.001"))["dept_sales"])
+    assert parts > 20 and re.search(rf"hashpartitioning\(Store#\d+L, {parts}\), REPARTITION_BY_NUM", plan(analysis(large, data_dir("sf0.001"))))
+
+
 def test_panel_rows_are_not_copied_per_column(large):
     text = plan(forecasting.panel_rows(large, data_dir("sf0.001")))
     assert "Expand" not in text and text.count("Exchange hashpartitioning") == 3  # sales, context and stores
