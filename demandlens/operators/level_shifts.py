@@ -19,48 +19,40 @@ from demandlens.sources.schemas import PAIR_KEYS
 LEAST_RUN = 13
 
 
-def run_costs(values: np.ndarray, least: int = LEAST_RUN) -> np.ndarray:
-    """Cost of every run ``[i, j)`` of each row: the sum of distances to its median; infinite for runs under ``least``."""
-    rows, n = values.shape
-    cost = np.full((rows, n + 1, n + 1), np.inf)
-    for length in range(least, n + 1):
-        runs = np.lib.stride_tricks.sliding_window_view(values, length, axis=1)
-        half = length // 2
-        parted = np.partition(runs, half, axis=2) if length % 2 else np.partition(runs, (half - 1, half), axis=2)
-        start = np.arange(n - length + 1)
-        cost[:, start, start + length] = parted[:, :, length - half:].sum(axis=2) - parted[:, :, :half].sum(axis=2)
-    return cost
-
-
 def best_splits(values: np.ndarray, least: int = LEAST_RUN) -> list[list[int]]:
     """Per row of ``values``, the positions of the first values after the cuts of the cheapest split.
 
     A cut costs 2 a ln(n), with ``a`` the mean distance of neighbouring values. Equal costs go to fewer
     cuts, then to earlier ones. Series of one length are searched together, as most are short.
+
+    A run's median is one of the series' values, so a run costs the least, over these n levels, of its distances
+    to one level. The search keeps the best split per level and takes n steps of n levels.
     """
     rows, n = values.shape
     if n < 2 * least:
         return [[] for _ in range(rows)]
-    cost = run_costs(values - np.median(values, axis=1, keepdims=True), least)
+    values = values - np.median(values, axis=1, keepdims=True)
+    upto = np.zeros((n + 1, rows, n))  # distances of all values before a position to each level
+    np.cumsum(np.abs(values.T[:, :, None] - values[None]), axis=0, out=upto[1:])
     price = 2 * np.abs(np.diff(values, axis=1)).mean(axis=1) * np.log(n)
-    equal = 1e-9 * (cost[:, 0, n] + price)
-    best, cuts, then = np.full((rows, n + 1), np.inf), np.zeros((rows, n + 1), int), np.full((rows, n + 1), n)
-    each = np.arange(rows)
-    for i in range(n - least, -1, -1):  # the best split of values[:, i:]
-        total = cost[:, i] + price[:, None] + best
-        total[:, n] = cost[:, i, n]
-        number = cuts + 1
-        number[:, n] = 0
-        number[total > (total.min(axis=1) + equal)[:, None]] = n + 1
-        then[:, i] = number.argmin(axis=1)  # the first of the fewest
-        best[:, i], cuts[:, i] = total[each, then[:, i]], number[each, then[:, i]]
-    found = []
-    for row in then:
-        found.append([])
-        at = row[0]
+    equal = 1e-9 * (upto[n].min(axis=1) + price)
+    price = price + equal  # of equal costs, those with fewer cuts are the least
+    rest = np.full((n + 1, rows), np.inf)  # cost of the best split from a position on, with the price of its cut
+    rest[n] = 0
+    level = upto[n].copy()
+    for i in range(n - least, -1, -1):
+        if i + least <= n - least:
+            np.minimum(level, upto[i + least] + rest[i + least][:, None], out=level)
+        rest[i] = (level - upto[i]).min(axis=1) + price
+    found: list[list[int]] = [[] for _ in range(rows)]
+    for row in np.flatnonzero(rest[0] - price < upto[n].min(axis=1) - equal / 2):
+        at = 0
         while at < n:
-            found[-1].append(int(at))
-            at = row[at]
+            ends = np.arange(at + least, n + 1)
+            total = (upto[ends, row] - upto[at, row]).min(axis=1) + rest[ends, row]
+            at = int(ends[np.argmax(total <= total.min() + equal[row] / 2)])  # the first of the cheapest
+            if at < n:
+                found[row].append(at)
     return found
 
 
@@ -70,7 +62,7 @@ def best_cuts(values: np.ndarray, least: int = LEAST_RUN) -> list[int]:
 
 
 def batch_cuts(series: list[np.ndarray], least: int = LEAST_RUN) -> list[list[int]]:
-    """Cuts of each series. Those of one length go together, up to some megabytes of costs at a time."""
+    """Cuts of each series. Those of one length go together, up to some megabytes of distances at a time."""
     lengths = np.array([len(values) for values in series])
     found: list[list[int]] = [[] for _ in series]
     for n in np.unique(lengths):
@@ -87,9 +79,7 @@ def level_shifts(rows: DataFrame, date: str = "Date", x: str = "Weekly_Sales", l
 
     ``rows`` has one row per pair and date; NULL values are skipped. Series under twice ``least`` values have no cuts.
     """
-    # A fixed number of partitions: the search takes far longer than the small arrays suggest.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    series = rows.where(F.col(x).isNotNull()).repartition(tasks, *PAIR_KEYS).groupBy(*PAIR_KEYS).agg(F.array_sort(F.collect_list(F.struct(
+    series = rows.where(F.col(x).isNotNull()).groupBy(*PAIR_KEYS).agg(F.array_sort(F.collect_list(F.struct(
         F.col(date).alias("date"), F.col(x).alias("value")))).alias("weeks")).where(F.size("weeks") >= 2 * least)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
