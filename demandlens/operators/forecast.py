@@ -24,46 +24,55 @@ def fit_levels(series: DataFrame, shrink_rows: int = SHRINK_ROWS,
                half_life_weeks: int = HALF_LIFE_WEEKS) -> tuple[DataFrame, DataFrame]:
     """Fit the model on pairs with ``weeks``, an array of Date and Weekly_Sales (no NULL sales).
 
-    Returns ``level`` per pair and ``season`` per department and ISO week; the rows
-    without a Dept hold the index of all departments (at most 53). Pairs whose mean is not positive
-    have a level but no say in the seasons. Both tables are saved, as forecasts read them several times.
+    Returns ``series`` with a ``level`` instead of ``weeks``, and the ``season`` of each department: an array with the
+    index of every ISO week. The row without a Dept is for departments without an own index. Pairs whose mean is not
+    positive have a level but no say in the seasons. A pair without weeks takes the mean level of its department, or else of all
+    pairs. Series stay whole, so they are never shuffled. Both tables are saved, as forecasts read them several times.
     """
     total = F.aggregate("weeks", F.lit(0.0), lambda s, w: s + w["Weekly_Sales"])
-    rows = series.where(F.size("weeks") > 0).select(
-        *PAIR_KEYS, (total / F.size("weeks")).alias("mean"), F.array_max("weeks.Date").alias("last"), F.inline("weeks")).select(
-        *PAIR_KEYS, "mean", "last", "Date", F.weekofyear("Date").alias("week"), F.col("Weekly_Sales").alias("y"))
-    weeks = materialize(rows.where("mean > 0").groupBy("Dept", "week").agg(F.sum("y").alias("y"), F.sum("mean").alias("mean"), F.count("*").alias("n")))
-    chain = weeks.groupBy("week").agg((F.sum("y") / F.sum("mean")).alias("chain"))
+    mean = total / F.size("weeks")
+    rows = series.where(F.size("weeks") > 0).select("Dept", mean.alias("mean"), F.inline("weeks")).where("mean > 0")
+    weeks = materialize(rows.groupBy("Dept", F.weekofyear("Date").alias("week")).agg(
+        F.sum("Weekly_Sales").alias("y"), F.sum("mean").alias("mean"), F.count("*").alias("n")))
+    every = weeks.groupBy("week").agg((F.sum("y") / F.sum("mean")).alias("chain"))
     prior = shrink_rows * F.col("mean") / F.col("n")
-    seasons = weeks.join(chain, "week").select("Dept", "week", ((F.col("y") + prior * F.col("chain")) / (F.col("mean") + prior)).alias("season"))
-    seasons = materialize(seasons.unionByName(chain.select(F.lit(None).cast("int").alias("Dept"), "week", F.col("chain").alias("season"))))
-    age = F.datediff("last", "Date") / 7
-    weighted = with_season(rows.select("*", F.pow(F.lit(0.5), age / half_life_weeks).alias("weight")), seasons)
-    levels = weighted.groupBy(*PAIR_KEYS).agg(F.coalesce(
-        F.try_divide(F.sum(F.col("y") * F.col("weight")), F.sum(F.col("season") * F.col("weight"))), F.avg("y")).alias("level"))
-    return materialize(levels), seasons
+    own = weeks.join(every, "week").select("Dept", "week", ((F.col("y") + prior * F.col("chain")) / (F.col("mean") + prior)).alias("season"))
+    by_week = lambda value: F.map_from_entries(F.collect_list(F.struct("week", value)))  # at most 53 entries
+    chain = every.agg(by_week("chain").alias("chain"))
+    depts = own.groupBy("Dept").agg(by_week("season").alias("own")).unionByName(
+        series.sparkSession.range(1).select(F.lit(None).cast("int").alias("Dept"), F.lit(None).cast("map<int,double>").alias("own")))
+    season = F.transform(F.sequence(F.lit(1), F.lit(53)), lambda w: F.coalesce(F.try_element_at("own", w), F.try_element_at("chain", w), F.lit(1.0)))
+    seasons = materialize(depts.crossJoin(F.broadcast(chain)).select("Dept", season.alias("season")).coalesce(1))
+
+    last = F.array_max("weeks.Date")
+    weight = lambda w: F.pow(F.lit(0.5), F.datediff("last", w["Date"]) / 7 / half_life_weeks)
+    sums = F.aggregate("weeks", F.struct(F.lit(0.0).alias("y"), F.lit(0.0).alias("season")), lambda s, w: F.struct(
+        (s["y"] + w["Weekly_Sales"] * weight(w)).alias("y"), (s["season"] + season_of(w["Date"]) * weight(w)).alias("season")))
+    kept = [c for c in series.columns if c != "weeks"]
+    levels = materialize(with_season(series.withColumn("last", last), seasons).select(*kept, F.when(F.size("weeks") > 0, F.struct(
+        sums.alias("sums"), mean.alias("mean"))).alias("fit")).select(*kept, F.coalesce(F.try_divide("fit.sums.y", "fit.sums.season"), "fit.mean").alias("level")))
+    dept = levels.groupBy("Dept").agg(F.avg("level").alias("dept_level"))
+    whole = levels.agg(F.avg("level").alias("any_level"))
+    return levels.join(F.broadcast(dept), "Dept", "left").crossJoin(F.broadcast(whole)).select(
+        *kept, F.coalesce("level", "dept_level", "any_level", F.lit(0.0)).alias("level")), seasons
 
 
 def with_season(rows: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Add the ``season`` of each row's Dept and ``week``: that of all departments, or 1, where it has none."""
-    own = seasons.where("Dept is not null")  # at most 53 rows per department
-    chain = seasons.where("Dept is null").select("week", F.col("season").alias("chain"))  # at most 53 rows
-    return rows.join(F.broadcast(own), ["Dept", "week"], "left").join(F.broadcast(chain), "week", "left").withColumn(
-        "season", F.coalesce("season", "chain", F.lit(1.0))).drop("chain")
+    """Add the ``season`` of each row's Dept, from a table of one row per department."""
+    chain = seasons.where("Dept is null").select(F.col("season").alias("chain"))
+    return rows.join(F.broadcast(seasons.where("Dept is not null")), "Dept", "left").crossJoin(F.broadcast(chain)).withColumn(
+        "season", F.coalesce("season", "chain")).drop("chain")
 
 
-def forecast(weeks: DataFrame, series: DataFrame) -> DataFrame:
-    """Add ``forecast`` to rows with Store, Dept and Date, learned from ``series`` only (see :func:`fit_levels`).
+def season_of(date: Column) -> Column:
+    """The index of a date's ISO week in the column ``season``."""
+    return F.get("season", F.weekofyear(date) - 1)
 
-    A pair without history takes the mean level of its department, or else of all pairs.
-    """
-    levels, seasons = fit_levels(series)
-    dept = levels.groupBy("Dept").agg(F.avg("level").alias("dept_level"))
-    every = levels.agg(F.avg("level").alias("any_level"))
-    rows = with_season(weeks.withColumn("week", F.weekofyear("Date")), seasons)
-    level = F.coalesce("level", "dept_level", "any_level", F.lit(0.0))
-    return rows.join(levels, PAIR_KEYS, "left").join(F.broadcast(dept), "Dept", "left").crossJoin(F.broadcast(every)).select(
-        *weeks.columns, (level * F.col("season")).alias("forecast"))
+
+def forecast(levels: DataFrame, seasons: DataFrame) -> DataFrame:
+    """One row with ``forecast`` per week of ``ahead``, an array of Date and Weekly_Sales that each pair of ``levels`` has."""
+    weeks = with_season(levels, seasons).select(*PAIR_KEYS, "level", "season", F.inline("ahead"))
+    return weeks.select(*PAIR_KEYS, "Date", "Weekly_Sales", (F.col("level") * season_of(F.col("Date"))).alias("forecast"))
 
 
 def demand(sales: Column | str = "Weekly_Sales") -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.operators.forecast import forecast, simulate_stock, stock_policy
+from demandlens.operators.forecast import fit_levels, forecast, simulate_stock, stock_policy
 from demandlens.operators.panel import PANEL_COLUMNS, last_train_date, sales_weeks, split_by_time, weekly_panel, with_features
 from demandlens.operators.prepare import parse_features, valid_sales
 from demandlens.operators.segmentation import materialize
@@ -63,15 +63,18 @@ def saved_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the held-out weeks, learned before them, and of the coming weeks with known context."""
     series = saved_series(spark, data_dir)
-    split = series.crossJoin(F.broadcast(last_train_date(series.select(F.explode("weeks.Date").alias("Date")))))  # one row
-    sold = lambda seen: F.filter("weeks", lambda w: w["Weekly_Sales"].isNotNull() & seen(w["Date"])).alias("weeks")
-    test = split.select(*PAIR_KEYS, sold(lambda d: d > F.col("_cut"))).select(*PAIR_KEYS, F.inline("weeks"))
-    held_out = forecast(test, split.select(*PAIR_KEYS, sold(lambda d: d <= F.col("_cut"))))
-    last = panel_rows(spark, data_dir).where("IsHoliday is not null").agg(F.max("Date").alias("last"))
-    coming = parse_features(raw_tables(spark, data_dir)["store_features"]).select("Store", "Date").join(
-        F.broadcast(last), F.col("Date") > F.col("last")).drop("last").distinct()  # one row
-    weeks = series.select(*PAIR_KEYS).join(coming, "Store").select(*PAIR_KEYS, "Date", F.lit(None).cast("double").alias("Weekly_Sales"))
-    future = forecast(weeks, series.select(*PAIR_KEYS, sold(lambda d: F.lit(True))))
+    dates = series.select("Store", F.explode("weeks.Date").alias("Date"))
+    sold = series.select(*PAIR_KEYS, F.filter("weeks", lambda w: w["Weekly_Sales"].isNotNull()).alias("weeks"))
+    part = lambda seen: F.filter("weeks", lambda w: seen(w["Date"]))
+    split = sold.crossJoin(F.broadcast(last_train_date(dates))).select(  # one row
+        *PAIR_KEYS, part(lambda d: d <= F.col("_cut")).alias("weeks"), part(lambda d: d > F.col("_cut")).alias("ahead"))
+    held_out = forecast(*fit_levels(split))
+    context = parse_features(raw_tables(spark, data_dir)["store_features"]).select("Store", "Date", "IsHoliday")
+    last = dates.distinct().join(context.where("IsHoliday is not null"), ["Store", "Date"]).agg(F.max("Date").alias("last"))
+    coming = context.join(F.broadcast(last), F.col("Date") > F.col("last")).groupBy("Store").agg(F.collect_set("Date").alias("dates"))  # one row
+    levels, seasons = fit_levels(sold)
+    ahead = F.transform("dates", lambda d: F.struct(d.alias("Date"), F.lit(None).cast("double").alias("Weekly_Sales")))
+    future = forecast(levels.join(coming, "Store").withColumn("ahead", ahead), seasons)
     both = held_out.withColumn("part", F.lit("test")).unionByName(future.withColumn("part", F.lit("future")))
     return both.select(*PAIR_KEYS, "Date", "part", "Weekly_Sales", "forecast")
 

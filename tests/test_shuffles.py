@@ -9,6 +9,7 @@ import pytest
 
 from demandlens.operators.distribution import box_stats
 from demandlens import session
+from demandlens.operators.forecast import fit_levels, forecast
 from demandlens.operators.level_shifts import batch_cuts, best_cuts
 from demandlens.plans import forecasting, monitoring, quality, segments
 from demandlens.plans.inputs import merged_rows, prebuilt_merged, raw_tables
@@ -44,6 +45,13 @@ def test_larger_exports_are_dealt_into_more_parts(large, monkeypatch, analysis):
     assert parts > 20 and re.search(rf"hashpartitioning\(Store#\d+L, {parts}\), REPARTITION_BY_NUM", plan(analysis(large, data_dir("sf0.001"))))
 
 
+def test_series_stay_whole_in_a_forecast(large):
+    weeks = "array(struct(date'2021-01-01' as Date, 5D as Weekly_Sales), struct(date'2021-01-08' as Date, 7D as Weekly_Sales))"
+    series = large.range(3).selectExpr("id as Store", "1 as Dept", f"{weeks} as weeks", f"{weeks} as ahead")
+    rows = forecast(*fit_levels(series))
+    assert "hashpartitioning(Store" not in plan(rows) and rows.count() == 6
+
+
 def test_panel_rows_are_not_copied_per_column(large):
     text = plan(forecasting.panel_rows(large, data_dir("sf0.001")))
     assert "Expand" not in text and text.count("Exchange hashpartitioning") == 3  # sales, context and stores
