@@ -100,7 +100,8 @@ def join_stores(df: DataFrame, stores: DataFrame) -> DataFrame:
 
 def build_retail(raw_sales: DataFrame, raw_features: DataFrame, raw_stores: DataFrame,
                  with_stores: bool = True, keep_sales_flag: bool = False,
-                 fill_markdowns: bool = False, by_store: bool = False) -> DataFrame:
+                 fill_markdowns: bool = False, by_store: bool = False,
+                 pairs: DataFrame | None = None) -> DataFrame:
     """The merged weekly table: the 16 export columns in export order.
 
     ``with_stores=False`` skips the store join for analyses that never read
@@ -110,8 +111,12 @@ def build_retail(raw_sales: DataFrame, raw_features: DataFrame, raw_stores: Data
     ``IsHoliday_sales``; ``fill_markdowns`` writes absent markdowns as 0.
     ``by_store`` is for analyses of single series: both exports are dealt out by
     Store, so that the join and all later groups of a series need no other shuffle.
+    ``pairs`` keeps the rows of a few (Store, Dept) only, before any join.
     """
     sales, features = valid_sales(raw_sales), parse_features(raw_features)
+    if pairs is not None:
+        sales = sales.join(F.broadcast(pairs), ["Store", "Dept"], "left_semi")
+        features = features.join(F.broadcast(pairs), "Store", "left_semi")
     if by_store:
         parts = store_parts(raw_sales)
         sales, features = deal_by_store(sales, parts), deal_by_store(features, parts)

@@ -61,18 +61,22 @@ def prebuilt(data_dir: str) -> DataFrame | None:
 
 
 def merged_rows(spark: SparkSession, data_dir: str, with_stores: bool = True,
-                keep_sales_flag: bool = False, fmt: str = "parquet", by_store: bool = False) -> DataFrame:
+                keep_sales_flag: bool = False, fmt: str = "parquet", by_store: bool = False,
+                pairs: DataFrame | None = None) -> DataFrame:
     """The merged weekly rows built from the exports in ``data_dir``.
 
     With ``by_store``, all rows of a store lie in one partition, as analyses of single series need them.
+    ``pairs`` keeps the rows of a few (Store, Dept) only.
     """
     prebuilt = _PREBUILT.get(data_dir)
     if prebuilt is not None and not keep_sales_flag:
+        if pairs is not None:
+            prebuilt = prebuilt.join(F.broadcast(pairs), ["Store", "Dept"], "left_semi")
         cols = [c for c in prebuilt.columns if with_stores or c not in ("Type", "Size")]
         return deal_by_store(prebuilt.select(*cols), store_parts(prebuilt)) if by_store else prebuilt.select(*cols)
     t = raw_tables(spark, data_dir, fmt)
     return build_retail(t["dept_sales"], t["store_features"], t["stores"],
-                        with_stores=with_stores, keep_sales_flag=keep_sales_flag, by_store=by_store)
+                        with_stores=with_stores, keep_sales_flag=keep_sales_flag, by_store=by_store, pairs=pairs)
 
 
 def merged_stores(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:

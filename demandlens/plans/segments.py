@@ -188,10 +188,10 @@ def representative_pair_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly series of the representative pairs, raw and over the pair mean.
 
     There is one representative per quadrant (at most four pairs), so the
-    pair list is broadcast to filter the fact rows.
+    pair list is broadcast to filter the fact rows before they are joined.
     """
-    merged = merged_rows(spark, data_dir, with_stores=False)
-    reps = representative_table(quadrant_table(_pairs_once(spark, data_dir))).select("Store", "Dept", "quadrant")
+    reps = materialize(representative_table(quadrant_table(_pairs_once(spark, data_dir))).select("Store", "Dept", "quadrant"))
+    merged = merged_rows(spark, data_dir, with_stores=False, pairs=reps.select("Store", "Dept"))
     rows = merged.join(F.broadcast(reps), on=["Store", "Dept"], how="inner")
     weekly = rows.groupBy("Store", "Dept", "quadrant", "Date").agg(
         F.coalesce(F.sum(X), F.lit(0.0)).alias(X))

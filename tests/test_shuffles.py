@@ -52,6 +52,11 @@ def test_series_stay_whole_in_a_forecast(large):
     assert "hashpartitioning(Store" not in plan(rows) and rows.count() == 6
 
 
+def test_only_representative_pairs_are_joined_to_context(large):
+    text = plan(segments.representative_pair_series(large, data_dir("sf0.001")))
+    assert text.count("LeftSemi") == 2  # sales and context
+
+
 def test_panel_rows_are_not_copied_per_column(large):
     text = plan(forecasting.panel_rows(large, data_dir("sf0.001")))
     assert "Expand" not in text and text.count("Exchange hashpartitioning") == 3  # sales, context and stores
