@@ -154,9 +154,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
 GRID = 400
 
 
-def approx_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
-                     by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
-    """Approximate interpolated quantiles from one mergeable sketch per group.
+def sketched_quantiles(value: str, probs: Mapping[str, float], accuracy: int = 10000) -> tuple[list[Column], list[Column]]:
+    """Aggregates of one mergeable sketch per group, and the interpolated quantiles to read from them.
 
     ``percentile_approx`` is asked once for an even grid of quantiles. With ``n``
     values in a group, the value at 0-based rank ``r`` is the grid entry
@@ -164,24 +163,28 @@ def approx_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     around ``p * (n - 1)`` as the exact form does. The rule is the same for every
     group size, and a group's memory is bounded by ``accuracy``.
     """
-    by = list(by)
     x = F.col(value).cast("double")
-    rows = df.select(*[F.col(b) for b in by], x.alias(_V)).where(
-        F.col(_V).isNotNull() & ~F.isnan(F.col(_V)))
-    sketch = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_q_n"),
-        F.percentile_approx(_V, [i / GRID for i in range(GRID + 1)], accuracy).alias("_q_grid"))
+    x = F.when(~F.isnan(x), x)
+    sketch = [F.count(x).alias("_q_n"), F.percentile_approx(x, [i / GRID for i in range(GRID + 1)], accuracy).alias("_q_grid")]
     n = F.col("_q_n")
 
     def at(rank: Column) -> Column:
-        return F.get("_q_grid", F.least(F.ceil((rank + 0.5) * GRID / n), F.lit(GRID)).cast("int"))
+        return F.get("_q_grid", F.least(F.ceil(F.try_divide((rank + 0.5) * GRID, n)), F.lit(GRID)).cast("int"))
 
     outs = []
     for name, p in probs.items():
         pos = F.lit(float(p)) * (n - 1)
         low, high = at(F.floor(pos)), at(F.ceil(pos))
         outs.append((low + (high - low) * (pos - F.floor(pos))).alias(name))
-    return sketch.select(*by, *outs)
+    return sketch, outs
+
+
+def approx_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
+                     by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
+    """Approximate interpolated quantiles per group that has values (see :func:`sketched_quantiles`)."""
+    sketch, outs = sketched_quantiles(value, probs, accuracy)
+    found = df.groupBy(*by).agg(*sketch)
+    return (found.where("_q_n > 0") if by else found).select(*by, *outs)
 
 
 def attach_row(df: DataFrame, one_row: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.expressions import safe_ratio
-from demandlens.operators.quantiles import approx_quantiles, exact_quantiles, join_by_keys
+from demandlens.operators.quantiles import exact_quantiles, join_by_keys, sketched_quantiles
 
 
 def _stat(kind: str, x: Column) -> Column:
@@ -57,14 +57,12 @@ def group_stats(df: DataFrame, x: str, by: Sequence[str] = (),
     stats = dict(stats or {})
     quantiles = dict(quantiles or {})
     xc = F.col(x)
-    base = df.groupBy(*by).agg(*[_stat(kind, xc).alias(name) for name, kind in stats.items()])
-    if not quantiles:
-        return base
-    if approx:
-        q = approx_quantiles(df, x, quantiles, by, accuracy=accuracy)
-    else:
-        q = exact_quantiles(df, x, quantiles, by)
-    return join_by_keys(base, q, by)
+    aggs = [_stat(kind, xc).alias(name) for name, kind in stats.items()]
+    if quantiles and approx:  # one pass for both
+        sketch, outs = sketched_quantiles(x, quantiles, accuracy)
+        return df.groupBy(*by).agg(*aggs, *sketch).select(*by, *stats, *outs)
+    base = df.groupBy(*by).agg(*aggs)
+    return join_by_keys(base, exact_quantiles(df, x, quantiles, by), by) if quantiles else base
 
 
 def series_stats(df: DataFrame, x: str, by: Sequence[str], stats: Mapping[str, str],

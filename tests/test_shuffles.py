@@ -32,7 +32,7 @@ def plan(df) -> str:
 
 @pytest.mark.parametrize("analysis, shuffles", [
     (segments.pair_stats, 2), (quality.pair_cadence_summary, 2),  # sales and context
-    (monitoring.demand_level_shifts, 1),  # sales only
+    (segments.pair_stats_approx, 2), (monitoring.demand_level_shifts, 1),  # sales only
 ])
 def test_series_are_dealt_out_once(large, analysis, shuffles):
     assert plan(analysis(large, data_dir("sf0.001"))).count("Exchange hashpartitioning") == shuffles
