@@ -31,7 +31,8 @@ def fit_levels(series: DataFrame, shrink_rows: int = SHRINK_ROWS,
     """
     total = F.aggregate("weeks", F.lit(0.0), lambda s, w: s + w["Weekly_Sales"])
     mean = total / F.size("weeks")
-    rows = series.where(F.size("weeks") > 0).select("Dept", mean.alias("mean"), F.inline("weeks")).where("mean > 0")
+    # A mean beside inline() would be computed anew for every week.
+    rows = series.where(F.size("weeks") > 0).select("Dept", "weeks", mean.alias("mean")).where("mean > 0").select("Dept", "mean", F.inline("weeks"))
     weeks = materialize(rows.groupBy("Dept", F.weekofyear("Date").alias("week")).agg(
         F.sum("Weekly_Sales").alias("y"), F.sum("mean").alias("mean"), F.count("*").alias("n")))
     every = weeks.groupBy("week").agg((F.sum("y") / F.sum("mean")).alias("chain"))
