@@ -29,6 +29,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 RANGE_BYTES = 32 << 20
 SHARD_TOKENS = 4 << 20
+#: Bytes of text encoded at once. The tokenizer and the table of known pieces need about 40 times as much memory.
+ENCODED_BYTES = 1 << 20
 #: Texts whose pieces are letter runs, single digits and runs of other signs: ASCII without
 #: apostrophes (they can begin a piece such as 's) and the letters of Latin-1.
 PLAIN = re.compile(r"[\t-\r -&(-~À-ÖØ-öø-ÿ]*")
@@ -126,6 +128,13 @@ def _tokenizer(path: str) -> CachedTokenizer:
     return CachedTokenizer(path)
 
 
+def encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
+    """Ids, lengths and tokens of the rows of all batches, for a little text at a time."""
+    for rows in slices(batches, "text", ENCODED_BYTES):
+        tokens, length = _tokenizer(vocabulary).encode(rows["text"])
+        yield rows["id"].to_pylist(), length, tokens
+
+
 def _filesystem(uri: str):
     """The Arrow file system of a folder, and the folder's path in it."""
     from pyarrow import fs
@@ -161,9 +170,8 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
                 part.clear()
             return row
 
-        for rows in slices(batches, "text"):
-            found, length = _tokenizer(vocabulary).encode(rows["text"])
-            ids += rows["id"].to_pylist()
+        for some, length, found in encoded(batches, vocabulary):
+            ids += some
             lengths.append(length)
             tokens.append(found)
             if sum(map(len, tokens)) >= SHARD_TOKENS:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = 0xD1342543DE82EF95
@@ -118,7 +118,7 @@ def scan(texts: pa.Array, alphabet: Alphabet = ANY_WORD) -> Words:
         edges = np.concatenate([[0], np.flatnonzero(change) + 1])
         words = np.flatnonzero(kind[edges])  # never the last run: a piece ends outside words
         start, end = edges[words], edges[words + 1] if len(words) else edges[:0]
-        up, down = _powers(1 << max(20, (len(piece) - 1).bit_length()))
+        up, down = _powers(max(PIECE_BYTES, 1 << (len(piece) - 1).bit_length()))
         total = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(alphabet.codes[piece] * up[:len(piece)], out=total[1:])
         parts.append((start + at, end + at, mix((total[end] - total[start]) * down[start])))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import corpus_pipeline
 from demandlens.llm import nearest_vectors
 from demandlens.llm.nearest_vectors import nearest
 from demandlens.llm.tables import saved
-from demandlens.llm.token_files import VOCABULARY, CachedTokenizer, read_token_files, write_token_files
+from demandlens.llm.token_files import VOCABULARY, CachedTokenizer, encoded, read_token_files, write_token_files
 from demandlens.session import checkpoint_dir
 from demandlens.llm.wavelet import WaveletMatrix, read_shard, write_shard
 
@@ -38,6 +39,17 @@ def test_wavelet_matrix_answers_like_the_list(n):
         assert matrix.locate(value).tolist() == np.flatnonzero(values == value).tolist()
 
 
+def test_long_batches_are_encoded_in_little_memory():
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    texts = pa.record_batch({"id": range(40), "text": ["some plain words 12 " * 5000] * 40})  # 4 MB
+    list(encoded(iter([texts.slice(0, 1)]), vocabulary))
+    tracemalloc.start()
+    rows = sum(len(ids) for ids, _, _ in encoded(iter([texts]), vocabulary))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 40 and most < 60 << 20
+
+
 def test_cached_pieces_encode_like_whole_texts(tokenizer):
     cached = CachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     texts = [None, "", "it's 'the 12 34ab!?c", "É à Ünder œuvre ß", "<|endoftext|> x", "日本語 テスト", "x\x00y\x1fz", "ﬁ Å á", "q" * 100,
