@@ -34,21 +34,23 @@ def sales_weeks(sales: DataFrame) -> DataFrame:
         (F.count_distinct("Weekly_Sales") > 1).alias("is_restated"))
 
 
-def _mean(values: str) -> Column:
-    """Mean of an array of distinct values; NULL if it is empty. Sorting makes the sum independent of arrival."""
+def _mean(rows: str, name: str) -> Column:
+    """Mean of the distinct values of a field in an array of rows; NULL if there is none. Sorting makes the sum independent of arrival."""
+    values = F.array_distinct(F.filter(F.transform(rows, lambda r: r[name]), lambda v: v.isNotNull()))
     total = F.aggregate(F.array_sort(values), F.lit(0.0), lambda s, v: s + v)
-    return F.try_divide(total, F.size(values))
+    return F.when(F.size(rows) == 1, F.get(rows, F.lit(0))[name]).otherwise(F.try_divide(total, F.size(values)))
 
 
 def context_weeks(features: DataFrame) -> DataFrame:
     """Parsed context rows brought to one row per store and week, each column by itself.
 
-    A week has few distinct values, so they are collected; nine distinct means would copy every row ten times.
+    A week has few distinct rows, mostly one, so they are collected whole: a set per column would take most of the time, and
+    nine distinct means would copy every row ten times.
     """
+    values = F.struct(*[(F.col(c) + 0.0).alias(c) for c in CONTEXT_MEANS])  # -0.0 and 0.0 are one value
     return features.groupBy("Store", "Date").agg(
-        F.max("IsHoliday").alias("IsHoliday"), F.count(F.lit(1)).alias("n_context"),
-        *[F.collect_set(F.col(c) + 0.0).alias(c) for c in CONTEXT_MEANS]).select(  # -0.0 and 0.0 are one value
-        "Store", "Date", "IsHoliday", "n_context", *[_mean(c).alias(c) for c in CONTEXT_MEANS])
+        F.max("IsHoliday").alias("IsHoliday"), F.count(F.lit(1)).alias("n_context"), F.collect_set(values).alias("_rows")).select(
+        "Store", "Date", "IsHoliday", "n_context", *[_mean("_rows", c).alias(c) for c in CONTEXT_MEANS])
 
 
 def join_weeks(sales: DataFrame, context: DataFrame, stores: DataFrame) -> DataFrame:

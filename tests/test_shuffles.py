@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import numpy as np
@@ -11,6 +12,7 @@ from demandlens.operators.distribution import box_stats
 from demandlens import session
 from demandlens.operators.forecast import fit_levels, forecast
 from demandlens.operators.level_shifts import batch_cuts, best_cuts
+from demandlens.operators.panel import CONTEXT_MEANS, context_weeks
 from demandlens.plans import forecasting, monitoring, quality, segments
 from demandlens.plans.inputs import merged_rows, prebuilt_merged, raw_tables
 from demandlens.streaming.ingest import newest_attempts
@@ -62,6 +64,15 @@ def test_panel_rows_are_not_copied_per_column(large):
     assert "Expand" not in text and text.count("Exchange hashpartitioning") == 3  # sales, context and stores
 
 
+def test_context_of_a_week_is_collected_once(spark):
+    columns = ", ".join(f"{c} double" for c in CONTEXT_MEANS)
+    day = dt.date(2021, 1, 1)
+    rows = [(1, day, True, *[x] * 9) for x in (1.0, 1.0, 2.0, 6.0, None)] + [(2, day, False, 0.5, *[None] * 8)]
+    weeks = context_weeks(spark.createDataFrame(rows, f"Store long, Date date, IsHoliday boolean, {columns}"))
+    assert plan(weeks).count("collect_set(") == 2  # in each task, then for the whole week
+    assert sorted(weeks.collect()) == [(1, day, True, 5, *[3.0] * 9), (2, day, False, 1, 0.5, *[None] * 8)]
+
+
 def test_few_large_groups_are_never_joined_by_shuffle(large):
     rows = large.range(100).selectExpr("id % 2 = 0 as flag", "cast(id as double) as x")
     assert "SortMergeJoin" not in plan(box_stats(rows, "x", ["flag"]))
