@@ -41,7 +41,7 @@ def test_series_are_dealt_out_once(large, analysis, shuffles):
 
 
 @pytest.mark.parametrize("analysis", [quality.duplicate_key_count, quality.gap_distribution, quality.pair_cadence_summary, quality.series_gaps,
-                                      segments.pair_stats, forecasting.forecast_feature_table])
+                                      segments.pair_stats, forecasting.forecast_feature_table, forecasting.forecast_baseline_backtest])
 def test_larger_exports_are_dealt_into_more_parts(large, monkeypatch, analysis):
     monkeypatch.setattr(session, "ROWS_PER_PART", 400)
     parts = session.store_parts(raw_tables(large, data_dir("sf0.001"))["dept_sales"])
