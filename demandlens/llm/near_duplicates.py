@@ -135,9 +135,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         return pa.table({"a": pa.array(links, pa.int64()), "b": pa.array([key[0].as_py()] * len(links), pa.int64())})
 
     pairs = saved(pairs, "pairs")
-    counts = pairs.groupBy("b").agg(F.count("*").alias("n"))
-    chunked = join_counted(pairs, counts, "b", "n", pairs.count()).withColumn(
-        "chunk", F.pmod(F.xxhash64("a"), F.ceil(F.col("n") / CHUNK)))
+    counts = saved(pairs.groupBy("b").agg(F.count("*").alias("n")), "counts")
+    chunked = saved(join_counted(pairs, counts, "b", "n", pairs.count()).select(
+        "a", "b", F.pmod(F.xxhash64("a"), F.ceil(F.col("n") / CHUNK)).alias("chunk")), "chunks")
     needed = chunked.select("b", "chunk", F.col("a").alias("id")).union(
         chunked.select("b", "chunk", F.col("b").alias("id")).distinct())
     return needed.join(texts, "id").select("b", "chunk", "id", "text").groupBy("b", "chunk").applyInArrow(
@@ -152,14 +152,15 @@ def _leader_pairs(members: DataFrame, sketches: DataFrame, rows: int, least: lis
             yield batch.select(["a", "b"]).take(pa.array(may_be_similar(a, b, least)))
 
     links = members.groupBy("id").agg(F.sum("n").alias("links"))
-    leaders = members.join(links, "id").groupBy("bucket").agg(
-        F.max(F.struct("links", -F.col("id"))).alias("top"), F.first("n").alias("size"))
-    led = join_counted(members.select("bucket", "id"), leaders.select("bucket", (-F.col("top.col2")).alias("b"), "size"),
-                       "bucket", "size", rows)
+    leaders = saved(members.join(links, "id").groupBy("bucket").agg(
+        F.max(F.struct("links", -F.col("id"))).alias("top"), F.first("n").alias("size")).select(
+        "bucket", (-F.col("top.col2")).alias("b"), "size"), "leaders")
+    led = join_counted(members.select("bucket", "id"), leaders, "bucket", "size", rows)
     pairs = saved(led.where("id <> b").select(F.col("id").alias("a"), "b").distinct(), "pairs")
     counts = pairs.groupBy("b").agg(F.count("*").alias("n"))
     signs = sketches.select("id", "signature")
-    with_b = join_counted(pairs, counts.join(signs.toDF("b", "sign_b"), "b"), "b", "n", pairs.count())
+    signed = saved(counts.join(signs.toDF("b", "sign_b"), "b"), "leaders")
+    with_b = join_counted(pairs, signed, "b", "n", pairs.count())
     return with_b.join(signs.toDF("a", "sign_a"), "a").select("a", "b", "sign_a", "sign_b").mapInArrow(prune, "a long, b long")
 
 
@@ -236,7 +237,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     n = sketches.count()
     banded = sketches.join(classes.select("set_key", "id"), ["set_key", "id"], "left_semi").select(
         "id", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = saved(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "counts")
     members = saved(join_counted(banded, buckets, "bucket", "n", n * BANDS), "buckets")
     texts = saved(rows.join(members.select("id").distinct(), "id", "left_semi"), "candidates")
 
@@ -246,7 +247,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not more.isEmpty():
         linked = connected_components(linked.toDF("a", "b").union(more))
 
-    named = classes.join(linked, "id", "left").select("set_key", "n", F.coalesce("component", "id").alias("component_id"))
+    named = saved(classes.join(linked, "id", "left").select("set_key", "n", F.coalesce("component", "id").alias("component_id")), "named")
     columns = ["id", "n_shingles", "component_id"]
     out = join_counted(sketches.where("n_shingles > 0").select("id", "n_shingles", "set_key"), named, "set_key", "n", n).select(
         *columns).union(sketches.where("n_shingles = 0").select("id", "n_shingles", "id").toDF(*columns))

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from demandlens.llm import components as components_of
 from demandlens.llm import near_duplicates as near
 from demandlens.llm import secret_scan
 from demandlens.llm.language import best_labels, document_languages, held_out, identify, train
@@ -57,6 +58,20 @@ def test_near_duplicates_match_all_pairs(documents, texts, size, percent):
     assert len(got) == len(texts)
 
 
+def test_components_are_found_in_small_steps(spark, monkeypatch):
+    joins, write = [], components_of.saved
+
+    def counted(df, name):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return write(df, name)
+
+    monkeypatch.setattr(components_of, "saved", counted)
+    links = spark.createDataFrame([(i, i + 1) for i in range(20) if i != 9], "a long, b long")
+    got = components_of.connected_components(links)
+    assert {(r.id, r.component) for r in got.collect()} == {(i, 0 if i < 10 else 10) for i in range(21) if i not in (0, 10)}
+    assert max(joins) <= 4  # frequent keys, all others, and the choice between them in links of both directions
+
+
 def test_near_duplicates_link_copies_around_one_original(spark, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", 64)  # several block pairs in one bucket
     rng = random.Random(3)
