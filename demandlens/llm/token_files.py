@@ -28,9 +28,10 @@ from demandlens.session import fresh_dir, join_path
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 RANGE_BYTES = 32 << 20
-SHARD_TOKENS = 4 << 20
+#: Tokens of one file. Whoever writes or reads a file holds all its tokens several times.
+SHARD_TOKENS = 1 << 20
 #: Bytes of text encoded at once. The tokenizer and the table of known pieces need about 40 times as much memory.
-ENCODED_BYTES = 1 << 20
+ENCODED_BYTES = 1 << 18
 #: Texts whose pieces are letter runs, single digits and runs of other signs: ASCII without
 #: apostrophes (they can begin a piece such as 's) and the letters of Latin-1.
 PLAIN = re.compile(r"[\t-\r -&(-~À-ÖØ-öø-ÿ]*")
@@ -46,7 +47,8 @@ class CachedTokenizer:
     go through the tokenizer in bulk. Other texts go through it whole.
     """
 
-    SLOTS, WIDTH = 1 << 20, 12
+    SLOT_BITS, WIDTH = 18, 12
+    SLOTS = 1 << SLOT_BITS
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -71,7 +73,7 @@ class CachedTokenizer:
 
     def _encode_plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = scan(texts, PIECES)
-        slot = (words.hash >> np.uint64(44)).astype(np.int64)
+        slot = (words.hash >> np.uint64(64 - self.SLOT_BITS)).astype(np.int64)
         length = np.where(self.keys[slot] == words.hash, self.length[slot], 0).astype(np.int64)
         missed = np.flatnonzero(length == 0)
         rows = self.tokens[slot]
@@ -88,7 +90,7 @@ class CachedTokenizer:
             inside = (at < size[:, None]) & small[:, None]
             row[inside] = tokens[(begin[:, None] + at)[inside]]
             rows[missed] = row[which]
-            place = (new >> np.uint64(44)).astype(np.int64)
+            place = (new >> np.uint64(64 - self.SLOT_BITS)).astype(np.int64)
             free = small & (self.length[place] == 0)
             self.keys[place[free]], self.length[place[free]], self.tokens[place[free]] = new[free], size[free], row[free]
             # Two new pieces can share a free slot: keep only whole entries.

@@ -71,6 +71,12 @@ def test_token_files_round_trip(documents, texts, tokenizer, tmp_path):
         start += len(want)
 
 
+def test_token_files_stay_small(spark, tmp_path):
+    docs = spark.range(20).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a b "), 60_000).alias("text"))
+    sizes = [r.tokens for r in write_token_files(docs, str(tmp_path / "tokens")).collect()]
+    assert sum(sizes) == 20 * 120_001 and max(sizes) < 1_300_000
+
+
 def test_token_files_without_rows_and_with_odd_ids(spark, no_documents, tmp_path):
     files = write_token_files(no_documents, str(tmp_path / "none"))
     assert files.collect() == [] and read_token_files(files, str(tmp_path / "none")).collect() == []
